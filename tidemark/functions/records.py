@@ -14,9 +14,13 @@ def parse_json(text: str | Column, schema: StructType | str) -> Column:
 
     Field names are matched case-sensitively and extra fields are ignored.  A
     missing or mistyped field is null while the others keep their values; text
-    that is not one complete object gives a struct of nulls, never an error.
+    that is not one complete object (truncated, trailing text, an array, a
+    tombstone) gives nulls, never an error.  Blanks around the object are
+    allowed.
     """
-    return F.from_json(as_col(text), schema, {"mode": "PERMISSIVE"})
+    c = as_col(text)
+    parsed = F.from_json(c, schema, {"mode": "PERMISSIVE"})
+    return F.when(c.rlike(r"(?s)^\s*\{.*\}\s*$"), parsed)
 
 
 def format_json(value: str | Column, timestamp_format: str | None = None) -> Column:

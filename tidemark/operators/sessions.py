@@ -72,10 +72,15 @@ def sessionize(
         .withColumn("_e", F.col("_t") + _gap_micros(gap))
         .where(F.col("_t").isNotNull() & (F.col("_e") > F.col("_t")))
         .withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_us)))
+        # Stated here so that both uses of the rows plan alike and share one
+        # shuffle (the join below would otherwise add it to one side only).
+        .where(F.col("_c").isNotNull())
     )
     in_chunk = Window.partitionBy(*keys, "_c").orderBy("_t")
     before = in_chunk.rowsBetween(_UNBOUNDED, -1)
-    so_far = in_chunk.rowsBetween(_UNBOUNDED, 0)
+    # A range frame takes in every row with the same time, so repeated rows
+    # agree on their session whatever order the sort left them in.
+    so_far = in_chunk.rangeBetween(_UNBOUNDED, Window.currentRow)
     reach = F.max("_e").over(before)
     rows = rows.withColumn("_new", reach.isNull() | (F.col("_t") > reach))
     # The local session start is the time of the latest row that opened one.
