@@ -62,12 +62,12 @@ def tag_partition(df: DataFrame, name: str = "partition_id", partitions: int | N
     return df.withColumn(name, F.spark_partition_id())
 
 
-def decode_messages(df: DataFrame, keep_topic: bool = False) -> DataFrame:
+def decode_messages(df: DataFrame, keep_topic: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Broker records as text: partition and offset as stored, key and value
     decoded as UTF-8 with U+FFFD for invalid bytes, null kept.
 
     The connector's timestamp and timestamp type are dropped, and so is the
-    topic unless ``keep_topic``.
+    topic unless ``keep_topic``; ``keep`` names columns to carry at the end.
     """
     cols = [F.col("topic")] if keep_topic else []
     cols += [
@@ -76,7 +76,7 @@ def decode_messages(df: DataFrame, keep_topic: bool = False) -> DataFrame:
         to_text("key").alias("key"),
         to_text("value").alias("value"),
     ]
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def encode_messages(

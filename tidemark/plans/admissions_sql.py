@@ -187,3 +187,18 @@ FROM admissions a LEFT JOIN departments d ON a.DID = d.DID
 WHERE NOT coalesce(a.DNom = d.DNom, false)
 GROUP BY a.DID, a.DNom, d.DNom
 """
+
+ADMISSION_ROWS = "SELECT NSS, Nom, DID, DNom, Fecha, src_file FROM admissions"
+
+LIVE_TABLE_SQL = "SELECT DID, count(*) AS n FROM admissions GROUP BY DID"
+
+VALIDATE_QUARANTINE = f"""
+SELECT NSS, Nom, DID, DNom, Fecha, src_file,
+       CASE WHEN reason IS NULL THEN make_timestamp(t) END AS event_time, reason
+FROM (
+  SELECT a.*, {FECHA_US} AS t,
+         CASE WHEN NSS IS NULL OR Nom IS NULL OR DID IS NULL OR DNom IS NULL OR Fecha IS NULL THEN 'missing_field'
+              WHEN DID NOT IN (SELECT DID FROM departments) THEN 'unknown_department'
+              WHEN {FECHA_US} IS NULL THEN 'bad_time' END AS reason
+  FROM admissions a)
+"""

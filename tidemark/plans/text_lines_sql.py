@@ -56,3 +56,8 @@ s AS (
 SELECT make_timestamp(min(t)) AS session_start, make_timestamp(max(z)) AS session_end, DID, count(*) AS count
 FROM s GROUP BY DID, sid
 """
+
+SOCKET_ADMISSIONS_TO_FILES = f"""
+SELECT * FROM ({_PARSED})
+WHERE NSS IS NOT NULL OR Nom IS NOT NULL OR DID IS NOT NULL OR DNom IS NOT NULL OR Fecha IS NOT NULL
+"""

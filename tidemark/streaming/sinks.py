@@ -58,7 +58,18 @@ def sink_foreach(
     df: DataFrame, writer, checkpoint: str, mode: str = APPEND, trigger: dict | None = None
 ) -> StreamingQuery:
     """Hand every row to user ``writer`` code on the executors (see
-    :mod:`tidemark.streaming.writers`).  Delivery is at least once."""
+    :mod:`tidemark.streaming.writers`).  Delivery is at least once.
+
+    The writer's class is shipped with the task by value, so executors need
+    not have this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(type(writer).__module__)
+    if module is not None and module.__name__.startswith("tidemark."):
+        cloudpickle.register_pickle_by_value(module)
     w = df.writeStream.foreach(writer).outputMode(mode).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
 
