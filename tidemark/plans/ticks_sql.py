@@ -6,4 +6,4 @@ SELECT value::VARCHAR AS key,
 FROM ticks
 """
 
-RATE_LIVE_TABLE_QUERY = "SELECT timestamp, value FROM ticks"
+ALL_TICKS = "SELECT timestamp, value FROM ticks"
