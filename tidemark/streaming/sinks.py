@@ -60,16 +60,17 @@ def sink_foreach(
     """Hand every row to user ``writer`` code on the executors (see
     :mod:`tidemark.streaming.writers`).  Delivery is at least once.
 
-    The writer's class is shipped with the task by value, so executors need
-    not have this package installed.
+    The writer's classes are shipped with the task by value, so executors
+    need neither this package nor the module that defines the writer.
     """
     import sys
 
     from pyspark import cloudpickle
 
-    module = sys.modules.get(type(writer).__module__)
-    if module is not None and module.__name__.startswith("tidemark."):
-        cloudpickle.register_pickle_by_value(module)
+    for cls in type(writer).__mro__:
+        module = sys.modules.get(cls.__module__)
+        if module is not None and cls.__module__ not in ("builtins", "__main__") and not cls.__module__.startswith("pyspark"):
+            cloudpickle.register_pickle_by_value(module)
     w = df.writeStream.foreach(writer).outputMode(mode).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
 
