@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative standard deviation of Spark's HyperLogLog++ estimator used for
-# approximate distinct counts.
-APPROX_RSD = 0.05
+# approximate distinct counts.  At 5% a small group (a dozen values) can land
+# more than 15% off through register collisions; 1% keeps every group well
+# inside that bound for about 12 KB of state per group.
+APPROX_RSD = 0.01
 
 
 def count_all(df: DataFrame, name: str = "count") -> DataFrame:
