@@ -32,7 +32,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -60,7 +60,7 @@ def _rough(v):
 
 def _close(x, y) -> bool:
     if isinstance(x, float) and isinstance(y, (int, float)) or isinstance(y, float) and isinstance(x, (int, float)):
-        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
     if isinstance(x, tuple) and isinstance(y, tuple):
         return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
     return x == y
