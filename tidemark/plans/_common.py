@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from tidemark.functions._cols import evaluate_once
 from tidemark.functions.times import parse_admission_time, parse_device_time
 from tidemark.operators.records import conform_schema
 from tidemark.schemas import ADMISSION_FILE_ROW, DEVICE_ACTION_TEXT
@@ -26,7 +27,7 @@ def admissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def timed_admissions(df: DataFrame, name: str = "event_time") -> DataFrame:
     """Admissions whose Fecha is a strict admission time, with it in ``name``."""
-    return df.withColumn(name, parse_admission_time("Fecha")).where(F.col(name).isNotNull())
+    return evaluate_once(df, name, parse_admission_time("Fecha")).where(F.col(name).isNotNull())
 
 
 def device_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def device_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timed_actions(df: DataFrame, name: str = "event_time") -> DataFrame:
-    return df.withColumn(name, parse_device_time("ts")).where(F.col(name).isNotNull())
+    return evaluate_once(df, name, parse_device_time("ts")).where(F.col(name).isNotNull())
 
 
 def departments(spark: SparkSession, folder: str) -> DataFrame:

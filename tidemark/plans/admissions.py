@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions._cols import evaluate_once
 from tidemark.functions.conditional import gap_for_patient
+from tidemark.functions.times import parse_admission_time
 from tidemark.functions.durations import to_micros
 from tidemark.operators import aggregates as agg
 from tidemark.operators.lateness import drop_late, final_watermark_us, mark_late, window_end_us
@@ -94,9 +96,7 @@ def department_sessions_dynamic_gap(spark: SparkSession, folder: str) -> DataFra
 
 
 def _watermarked(df: DataFrame, gap_us, files_per_batch: int = 1, newest_first: bool = False) -> DataFrame:
-    from tidemark.functions.times import parse_admission_time
-
-    rows = df.withColumn("event_time", parse_admission_time("Fecha"))
+    rows = evaluate_once(df, "event_time", parse_admission_time("Fecha"))
     lateness = F.unix_micros("event_time") + gap_us
     kept = drop_late(
         rows, "event_time", lateness, delay=WATERMARK_DELAY,
@@ -155,9 +155,7 @@ def latest_first_sessions(spark: SparkSession, folder: str, files_per_batch: int
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per arriving file: rows the 30-second watermark drops for 10-second
     department sessions, next to its timed rows; files with a late row only."""
-    from tidemark.functions.times import parse_admission_time
-
-    rows = admissions(spark, folder).withColumn("event_time", parse_admission_time("Fecha"))
+    rows = evaluate_once(admissions(spark, folder), "event_time", parse_admission_time("Fecha"))
     lateness = F.unix_micros("event_time") + F.lit(to_micros(SESSION_GAP))
     marked = mark_late(rows, "event_time", lateness, delay=WATERMARK_DELAY).where(
         F.col("event_time").isNotNull()

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions._cols import evaluate_once
 from tidemark.functions.times import parse_device_time
 from tidemark.operators import aggregates as agg
 from tidemark.operators.lateness import drop_late, final_watermark_us, window_end_us
@@ -41,7 +42,7 @@ def action_sliding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _kept(df: DataFrame, lateness_us) -> DataFrame:
-    rows = df.withColumn("event_time", parse_device_time("ts"))
+    rows = evaluate_once(df, "event_time", parse_device_time("ts"))
     kept = drop_late(rows, "event_time", lateness_us(), delay=WATERMARK_DELAY)
     return kept.where(F.col("event_time").isNotNull())
 

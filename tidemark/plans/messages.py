@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.functions._cols import evaluate_once
 from tidemark.functions.records import parse_json, to_text
 from tidemark.functions.times import parse_admission_time, parse_device_time, parse_event_time
 from tidemark.operators import aggregates as agg
@@ -106,13 +107,14 @@ def topic_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ward_admissions(spark: SparkSession, folder: str, select) -> DataFrame:
     recs = select(records(spark, folder))
-    return recs.select("topic", parse_json(to_text("value"), ADMISSION).alias("r")).select("topic", "r.*")
+    parsed = evaluate_once(recs.select("topic", "value"), "r", parse_json(to_text("value"), ADMISSION))
+    return parsed.select("topic", "r.*")
 
 
 def admission_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Admissions from the admissions topic per department per 10-minute window."""
     rows = _ward_admissions(spark, folder, lambda r: broker.subscribe(r, ADMISSIONS_TOPIC))
-    rows = rows.withColumn("event_time", parse_admission_time("Fecha")).where(F.col("event_time").isNotNull())
+    rows = evaluate_once(rows, "event_time", parse_admission_time("Fecha")).where(F.col("event_time").isNotNull())
     return tumbling_counts(rows, "event_time", "10 minutes", keys=["DID"])
 
 
@@ -125,6 +127,6 @@ def ward_department_counts(spark: SparkSession, folder: str) -> DataFrame:
 def device_action_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Device actions from the device-actions topic per action per 10-minute window."""
     recs = broker.subscribe(records(spark, folder), DEVICE_TOPIC)
-    rows = recs.select(parse_json(to_text("value"), DEVICE_ACTION_TEXT).alias("a")).select("a.*")
-    rows = rows.withColumn("event_time", parse_device_time("ts")).where(F.col("event_time").isNotNull())
+    rows = evaluate_once(recs.select("value"), "a", parse_json(to_text("value"), DEVICE_ACTION_TEXT)).select("a.*")
+    rows = evaluate_once(rows, "event_time", parse_device_time("ts")).where(F.col("event_time").isNotNull())
     return tumbling_counts(rows, "event_time", "10 minutes", keys=["action"])

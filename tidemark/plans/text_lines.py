@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions._cols import evaluate_once
 from tidemark.functions.records import parse_json
 from tidemark.functions.times import parse_admission_time
 from tidemark.operators import aggregates as agg
@@ -33,7 +34,8 @@ def lines(spark: SparkSession, folder: str, port: int) -> DataFrame:
 def parse_admission_lines(df: DataFrame) -> DataFrame:
     """Each line as the five admission fields; junk lines give all nulls.
     Checked against the declared record type when the plan is built."""
-    parsed = flatten_struct(df.select(parse_json("value", ADMISSION).alias("record")), "record")
+    record = evaluate_once(df.select("value"), "record", parse_json("value", ADMISSION))
+    parsed = flatten_struct(record, "record")
     return conform_schema(parsed, ADMISSION)
 
 
@@ -64,8 +66,7 @@ def socket_admission_department_counts(spark: SparkSession, folder: str) -> Data
 
 def socket_admission_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """10-second department sessions over the parsed admission lines."""
-    rows = socket_admission_records(spark, folder).withColumn(
-        "event_time", parse_admission_time("Fecha")
-    ).where(F.col("event_time").isNotNull())
+    rows = evaluate_once(socket_admission_records(spark, folder), "event_time", parse_admission_time("Fecha"))
+    rows = rows.where(F.col("event_time").isNotNull())
     out = sessions(rows, "event_time", "10 seconds", ["DID"])
     return out.select("session_start", "session_end", "DID", "count")
