@@ -37,31 +37,61 @@ def count_non_null(df: DataFrame, keys: Sequence[str], column: str, name: str) -
     return df.groupBy(*keys).agg(F.count(F.col(column)).alias(name))
 
 
+def _sorted_repeats(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Per key, every non-null value of ``column`` with its repeats, sorted,
+    plus the key's row count ``_rows``.
+
+    Rows are first counted per (key, value), so the shuffle carries one
+    partial row per distinct value and task, not one per input row; the list
+    is expanded from (value, occurrences) pairs only in the final row.
+    """
+    pairs = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
+    entry = F.when(F.col(column).isNotNull(), F.struct(F.col(column).alias("v"), F.col("_n").alias("n")))
+    grouped = pairs.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(entry)).alias("_vc"), F.sum("_n").alias("_rows")
+    )
+    expanded = F.flatten(F.transform("_vc", lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
+    return grouped.select(*keys, expanded.alias(name), "_rows")
+
+
 def group_stats(
     df: DataFrame,
     keys: Sequence[str],
     measure: str,
     with_list: bool = True,
 ) -> DataFrame:
-    """Six measures of ``measure`` per key in one pass.
+    """Six measures of ``measure`` per key.
 
     ``count<m>`` counts all rows; over the non-null values: ``sum<m>``,
     ``mean<m>``, ``stddev<m>`` (sample deviation, null for fewer than two),
     ``distinct<m>`` (HyperLogLog++ estimate) and ``collect_list<m>`` (every
-    value with repeats, sorted).  The list grows with the group; leave it out
-    with ``with_list=False`` for unbounded groups.
+    value with repeats, sorted).  The five scalar measures come from one
+    aggregate pass; the list, built from (value, occurrences) pairs, is joined
+    on the key.  Leave the list out with ``with_list=False``: it grows with
+    the group.
     """
     m = F.col(measure)
-    aggs = [
+    scalar = [
         F.count(F.lit(1)).alias(f"count{measure}"),
         F.sum(m).alias(f"sum{measure}"),
         F.avg(m).alias(f"mean{measure}"),
         F.stddev_samp(m).alias(f"stddev{measure}"),
         F.approx_count_distinct(m, APPROX_RSD).alias(f"distinct{measure}"),
     ]
-    if with_list:
-        aggs.append(F.sort_array(F.collect_list(m)).alias(f"collect_list{measure}"))
-    return df.groupBy(*keys).agg(*aggs)
+    if df.isStreaming:
+        # A stream allows one aggregation: keep the list in the same state.
+        if with_list:
+            scalar.append(F.sort_array(F.collect_list(m)).alias(f"collect_list{measure}"))
+        return df.groupBy(*keys).agg(*scalar)
+    stats = df.groupBy(*keys).agg(*scalar)
+    if not with_list:
+        return stats
+    lists = _sorted_repeats(df, keys, measure, f"collect_list{measure}").select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], f"collect_list{measure}"
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    joined = stats.join(lists, cond, "inner")
+    return joined.drop(*[f"_key{i}" for i in range(len(keys))])
 
 
 def approx_distinct(
@@ -82,10 +112,11 @@ def approx_distinct(
 def collect_values(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Every non-null value of ``column`` per key, repeats kept, sorted
     ascending, plus the row count ``count``."""
-    return df.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.col(column))).alias(name),
-        F.count(F.lit(1)).alias("count"),
-    )
+    if df.isStreaming:
+        return df.groupBy(*keys).agg(
+            F.sort_array(F.collect_list(F.col(column))).alias(name), F.count(F.lit(1)).alias("count")
+        )
+    return _sorted_repeats(df, keys, column, name).withColumnRenamed("_rows", "count")
 
 
 def rank_by(df: DataFrame, by: str, descending: bool = True) -> DataFrame:

@@ -80,6 +80,9 @@ def file_cutoffs(
         F.col("_fmax").alias("max_time_us"),
         F.greatest(F.col("_prev"), F.col("_pmax")).alias("_upto"),
     )
+    # One row per file, read twice below: written once to the shared
+    # folder, so the rows are scanned and shuffled for it only once.
+    files = _materialise(files, "file-positions")
     # The cut-off of a batch is read at the last file of batch (b - lag).
     earlier = files.select(
         F.col("seq").alias("_seq"), (F.col("_upto") - F.lit(delay_us)).alias("cutoff_us")
@@ -90,6 +93,16 @@ def file_cutoffs(
     )
 
 
+def _materialise(df: DataFrame, name: str) -> DataFrame:
+    """Write a small derived table below ``spark.checkpoint.dir`` and read it
+    back, cutting its lineage."""
+    from tidemark.settings import fresh_folder
+
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def final_watermark_us(rows: DataFrame, time: str, delay: str = "30 seconds") -> DataFrame:
     """One row, ``watermark_us``: latest event time of all rows minus ``delay``."""
     return rows.agg((F.max(F.unix_micros(F.col(time))) - F.lit(to_micros(delay))).alias("watermark_us"))
