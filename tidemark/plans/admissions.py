@@ -28,6 +28,11 @@ SESSION_GAP = "10 seconds"
 WATERMARK_DELAY = "30 seconds"
 SESSION_COLUMNS = ["session_start", "session_end", "DID", "count"]
 
+# Time span one task sessionizes for one department.  A few departments hold
+# most admissions, so spans are short: the (department, minute) summary stays
+# small (departments x minutes) while a hot department spreads over many tasks.
+DEPARTMENT_CHUNK = "1 minute"
+
 
 def counts_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per department id and department name exactly as typed."""
@@ -80,7 +85,7 @@ def sliding_counts_by_department(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _department_sessions(rows: DataFrame, gap) -> DataFrame:
-    return sessions(rows, "event_time", gap, ["DID"]).select(*SESSION_COLUMNS)
+    return sessions(rows, "event_time", gap, ["DID"], chunk=DEPARTMENT_CHUNK).select(*SESSION_COLUMNS)
 
 
 def department_sessions(spark: SparkSession, folder: str) -> DataFrame:

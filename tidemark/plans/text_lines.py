@@ -68,5 +68,5 @@ def socket_admission_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """10-second department sessions over the parsed admission lines."""
     rows = evaluate_once(socket_admission_records(spark, folder), "event_time", parse_admission_time("Fecha"))
     rows = rows.where(F.col("event_time").isNotNull())
-    out = sessions(rows, "event_time", "10 seconds", ["DID"])
+    out = sessions(rows, "event_time", "10 seconds", ["DID"], chunk="1 minute")
     return out.select("session_start", "session_end", "DID", "count")
