@@ -23,6 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.durations import to_micros
+from tidemark.settings import small_side
+
+# Largest per-file table that is broadcast to every task.
+MAX_BROADCAST_FILES = 500_000
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -127,9 +131,9 @@ def mark_late(
     """
     cut = file_cutoffs(
         rows, time, file, arrival, delay, files_per_batch=files_per_batch, newest_first=newest_first
-    ).select(
-        F.col(file).alias("_file"), "cutoff_us"
-    )
+    ).select(F.col(file).alias("_file"), "cutoff_us")
+    # One row per file: broadcast when a count proves it small, else shuffle.
+    cut = small_side(cut, MAX_BROADCAST_FILES)
     out = rows.join(cut, rows[file] == cut["_file"], "left")
     late = F.coalesce(
         F.col("cutoff_us").isNotNull() & (lateness_us <= F.col("cutoff_us")), F.lit(False)

@@ -42,6 +42,18 @@ def _gap_duration(gap: str | int | float | Column) -> str | Column:
     return gap
 
 
+def _default_of(data_type) -> Column:
+    from pyspark.sql.types import BooleanType, NumericType, StringType
+
+    if isinstance(data_type, NumericType):
+        return F.lit(0).cast(data_type)
+    if isinstance(data_type, StringType):
+        return F.lit("")
+    if isinstance(data_type, BooleanType):
+        return F.lit(False)
+    return F.lit(None).cast(data_type)
+
+
 def sessionize(
     df: DataFrame,
     time: str,
@@ -60,15 +72,25 @@ def sessionize(
     aggregates.  ``chunk`` bounds the time span one task sorts for one key.
 
     Plan: one shuffle of the rows by (key, chunk) feeds two running windows
-    that mark local session starts; a (key, chunk) summary carries the reach
-    of earlier chunks forward; rows then learn their global session start
-    from it (a join on the same partitioning) and a final aggregate, combined
-    map-side, builds the sessions.
+    that mark local session starts; a (key, chunk) summary, aggregated on the
+    same partitioning, carries the reach of earlier chunks forward; rows then
+    learn their global session start from it through a join on that same
+    partitioning, and a final aggregate, combined map-side, builds the
+    sessions.  Null keys are carried as (value, is-null) pairs so that all
+    these steps share one hash partitioning.
     """
     keys = list(keys)
+    types = {f.name: f.dataType for f in df.schema.fields}
     chunk_us = to_micros(chunk)
+    part = []
+    rows = df
+    for i, k in enumerate(keys):
+        rows = rows.withColumn(f"_kv{i}", F.coalesce(F.col(k), _default_of(types[k]))).withColumn(
+            f"_kn{i}", F.col(k).isNull()
+        )
+        part += [f"_kv{i}", f"_kn{i}"]
     rows = (
-        df.withColumn("_t", F.unix_micros(F.col(time)))
+        rows.withColumn("_t", F.unix_micros(F.col(time)))
         .withColumn("_e", F.col("_t") + _gap_micros(gap))
         .where(F.col("_t").isNotNull() & (F.col("_e") > F.col("_t")))
         .withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_us)))
@@ -76,7 +98,7 @@ def sessionize(
         # shuffle (the join below would otherwise add it to one side only).
         .where(F.col("_c").isNotNull())
     )
-    in_chunk = Window.partitionBy(*keys, "_c").orderBy("_t")
+    in_chunk = Window.partitionBy(*part, "_c").orderBy("_t")
     before = in_chunk.rowsBetween(_UNBOUNDED, -1)
     # A range frame takes in every row with the same time, so repeated rows
     # agree on their session whatever order the sort left them in.
@@ -86,10 +108,8 @@ def sessionize(
     # The local session start is the time of the latest row that opened one.
     rows = rows.withColumn("_lo", F.max(F.when(F.col("_new"), F.col("_t"))).over(so_far))
 
-    chunks = rows.groupBy(*keys, "_c").agg(
-        F.max("_e").alias("_hi"), F.max("_lo").alias("_last_lo")
-    )
-    by_chunk = Window.partitionBy(*keys).orderBy("_c")
+    chunks = rows.groupBy(*part, "_c").agg(F.max("_e").alias("_hi"), F.max("_lo").alias("_last_lo"))
+    by_chunk = Window.partitionBy(*part).orderBy("_c")
     chunks = chunks.withColumn("_reach", F.max("_hi").over(by_chunk.rowsBetween(_UNBOUNDED, -1)))
     # A chunk's last session starts a chain unless earlier chunks reach it;
     # the chain reaching into a chunk starts where the latest such chain did.
@@ -99,26 +119,16 @@ def sessionize(
     chunks = chunks.withColumn("_chain", chain).withColumn(
         "_carry", F.last("_chain", ignorenulls=True).over(by_chunk.rowsBetween(_UNBOUNDED, -1))
     )
-    chunks = chunks.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-        F.col("_c").alias("_cc"),
-        "_reach",
-        "_carry",
-    )
+    chunks = chunks.select(*part, "_c", "_reach", "_carry")
 
-    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)] + [
-        F.col("_c") == F.col("_cc")
-    ]
-    joined = rows.join(chunks, cond, "inner")
+    joined = rows.join(chunks, [*part, "_c"], "inner")
     joined = joined.withColumn(
         "_gs",
         F.when(
             F.col("_reach").isNotNull() & (F.col("_lo") <= F.col("_reach")), F.col("_carry")
         ).otherwise(F.col("_lo")),
     )
-    out = joined.groupBy(*keys, "_gs").agg(
-        F.max("_e").alias("_ge"), *aggs
-    )
+    out = joined.groupBy(*keys, "_gs").agg(F.max("_e").alias("_ge"), *aggs)
     agg_names = [c for c in out.columns if c not in (*keys, "_gs", "_ge")]
     return out.select(
         *keys,
