@@ -134,3 +134,22 @@ def test_random_files_live_equals_replay(spark, scratch):
     assert _keys_and_counts(live, "session_start") == _keys_and_counts(
         _replay_sessions(table, False), "session_start"
     )
+
+
+def test_newest_first_batches_equal_replay(spark, scratch):
+    rnd = random.Random(5)
+    batches, clock = [], 0
+    for _ in range(14):
+        clock += rnd.randint(5, 30)
+        batches.append([(rnd.choice("xy"), clock - rnd.choice([0, 0, 3, 50])) for _ in range(rnd.randint(1, 3))])
+    rows = _stage(f"{scratch}/in", batches)
+    table = spark.createDataFrame(rows, SCHEMA)
+    stream = (spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 3).option("latestFirst", "true")
+              .json(f"{scratch}/in"))
+    live = sessions(stream.withWatermark("t", "30 seconds"), "t", "10 seconds", ["k"])
+    q = (live.writeStream.outputMode("complete").format("memory").queryName("late_newest")
+         .trigger(availableNow=True).start())
+    assert q.awaitTermination(300)
+    kept = drop_late(table, "t", F.unix_micros("t") + F.lit(10_000_000), files_per_batch=3, newest_first=True)
+    replay = sessions(kept, "t", "10 seconds", ["k"])
+    assert _keys_and_counts(spark.table("late_newest"), "session_start") == _keys_and_counts(replay, "session_start")
