@@ -170,3 +170,30 @@ def test_word_count_stream_equals_table(spark, scratch):
     table = spark.createDataFrame([(t,) for t in text], "value string")
     assert got == {r.word: r["count"] for r in word_count(table).collect()}
     assert got == {"a": 3, "": 3, "b": 1, "a\tb": 1, "Ba": 1, "ba": 2}
+
+
+def test_rocksdb_state_runs_a_stateful_stream(spark, scratch):
+    from pyspark.sql import SparkSession
+
+    from tidemark.settings import tune_for_scale, use_rocksdb_state
+
+    other = spark.newSession()
+    use_rocksdb_state(other)
+    tune_for_scale(other, 8)
+    src = f"{scratch}/in"
+    _land(src, 0, 9)
+    counts = agg.count_by_keys(source_json(other, src, SCHEMA, max_files=1).withColumn("g", F.col("id") % 3), ["g"])
+    drain(sink_snapshot(counts, f"{scratch}/snap", f"{scratch}/cp", trigger=AVAILABLE_NOW))
+    assert {r.g: r["count"] for r in other.read.parquet(f"{scratch}/snap").collect()} == {0: 3, 1: 3, 2: 3}
+    assert isinstance(other, SparkSession)
+
+
+def test_repeatable_rate_batches_tagged(spark, scratch):
+    from tidemark.operators.records import tag_partition
+    from tidemark.sources.rate import source_rate_batches
+
+    ticks = tag_partition(source_rate_batches(spark, rows_per_batch=10, partitions=2))
+    drain(sink_preview(ticks, f"{scratch}/pv", f"{scratch}/cp", rows=100, mode="update", trigger=AVAILABLE_NOW))
+    rows = read_batches(spark, f"{scratch}/pv").collect()
+    assert sorted(r.value for r in rows) == list(range(10))
+    assert {r.partition_id for r in rows} <= {0, 1}

@@ -16,6 +16,28 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def tune_for_scale(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Settings for large inputs: adaptive execution re-plans joins and
+    shuffle widths from measured sizes and splits skewed join partitions;
+    ``shuffle_partitions`` sets the width before coalescing (size it so one
+    partition holds roughly 100-200 MB of shuffled data)."""
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(shuffle_partitions)))
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state (open sessions, windows, running counts) in
+    RocksDB on local disk with checkpointed changes, instead of executor heap.
+    Set before a query first starts; its checkpoint records the provider."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
