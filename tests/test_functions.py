@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions import case_when, gap_for_patient, parse_admission_time, parse_device_time
 from tidemark.functions import parse_json, split_words, to_micros, to_text
