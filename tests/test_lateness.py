@@ -153,3 +153,29 @@ def test_newest_first_batches_equal_replay(spark, scratch):
     kept = drop_late(table, "t", F.unix_micros("t") + F.lit(10_000_000), files_per_batch=3, newest_first=True)
     replay = sessions(kept, "t", "10 seconds", ["k"])
     assert _keys_and_counts(spark.table("late_newest"), "session_start") == _keys_and_counts(replay, "session_start")
+
+
+def _run_live(spark, folder, checkpoint, name):
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).json(folder)
+    out = sessions(stream.withWatermark("t", "30 seconds"), "t", "10 seconds", ["k"])
+    q = (out.writeStream.outputMode("complete").format("memory").queryName(name)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    assert q.awaitTermination(300)
+    return spark.table(name)
+
+
+def test_stop_and_resume_equals_uninterrupted(spark, scratch):
+    rnd = random.Random(3)
+    batches, clock = [], 0
+    for _ in range(10):
+        clock += rnd.randint(5, 40)
+        batches.append([(rnd.choice("pq"), max(0, clock - rnd.choice([0, 0, 4, 60]))) for _ in range(rnd.randint(1, 3))])
+    rows = _stage(f"{scratch}/all", batches)
+    whole = _keys_and_counts(_run_live(spark, f"{scratch}/all", f"{scratch}/cp-all", "resume_whole"), "session_start")
+    _stage(f"{scratch}/part", batches[:4])
+    _run_live(spark, f"{scratch}/part", f"{scratch}/cp-part", "resume_first")
+    _stage(f"{scratch}/part", batches)
+    resumed = _keys_and_counts(_run_live(spark, f"{scratch}/part", f"{scratch}/cp-part", "resume_second"),
+                               "session_start")
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert resumed == whole == _keys_and_counts(_replay_sessions(table, False), "session_start")
