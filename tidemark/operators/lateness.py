@@ -19,6 +19,8 @@ day, so no task holds the whole file sequence.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,33 +114,64 @@ def final_watermark_us(rows: DataFrame, time: str, delay: str = "30 seconds") ->
     return rows.agg((F.max(F.unix_micros(F.col(time))) - F.lit(to_micros(delay))).alias("watermark_us"))
 
 
-def mark_late(
+@dataclass
+class Replay:
+    """The watermark replayed over recorded arrivals."""
+
+    rows: DataFrame
+    """The input rows with a boolean column ``late``."""
+    final_watermark_us: Column
+    """Scalar: the watermark after the last file, latest event time minus the
+    delay; append mode emits only windows and sessions ending at or before it."""
+
+    def kept(self) -> DataFrame:
+        """The rows the watermark keeps."""
+        return self.rows.where(~F.col("late")).drop("late")
+
+
+def replay(
     rows: DataFrame,
     time: str,
     lateness_us: Column,
     file: str = "src_file",
     arrival: str = "received",
     delay: str = "30 seconds",
-    name: str = "late",
     files_per_batch: int = 1,
     newest_first: bool = False,
-) -> DataFrame:
-    """Add ``name``: whether the watermark of the row's batch drops the row.
+) -> Replay:
+    """Mark the rows that the watermark of their micro-batch drops.
 
     ``lateness_us`` is the row's lateness time in microseconds, such as
-    ``unix_micros(t) + gap``.  Rows without a time are never late here; filter
-    them out first if they are not wanted.
+    ``unix_micros(t) + gap`` or a window end.  Rows without a time are never
+    late here; filter them out first if they are not wanted.
     """
-    cut = file_cutoffs(
+    files = file_cutoffs(
         rows, time, file, arrival, delay, files_per_batch=files_per_batch, newest_first=newest_first
-    ).select(F.col(file).alias("_file"), "cutoff_us")
+    )
+    final = files.agg((F.max("max_time_us") - F.lit(to_micros(delay))).alias("w")).scalar()
     # One row per file: broadcast when a count proves it small, else shuffle.
-    cut = small_side(cut, MAX_BROADCAST_FILES)
+    cut = small_side(files.select(F.col(file).alias("_file"), "cutoff_us"), MAX_BROADCAST_FILES)
     out = rows.join(cut, rows[file] == cut["_file"], "left")
     late = F.coalesce(
         F.col("cutoff_us").isNotNull() & (lateness_us <= F.col("cutoff_us")), F.lit(False)
     )
-    return out.withColumn(name, late).drop("_file", "cutoff_us")
+    return Replay(out.withColumn("late", late).drop("_file", "cutoff_us"), final)
+
+
+def mark_late(
+    rows: DataFrame,
+    time: str,
+    lateness_us: Column,
+    file: str = "src_file",
+    arrival: str = "received",
+    delay: str = "30 seconds",
+    name: str = "late",
+    files_per_batch: int = 1,
+    newest_first: bool = False,
+) -> DataFrame:
+    """Add ``name``: whether the watermark of the row's batch drops the row."""
+    marked = replay(rows, time, lateness_us, file, arrival, delay, files_per_batch, newest_first).rows
+    return marked.withColumnRenamed("late", name) if name != "late" else marked
 
 
 def drop_late(
@@ -151,11 +184,8 @@ def drop_late(
     files_per_batch: int = 1,
     newest_first: bool = False,
 ) -> DataFrame:
-    """The rows that the watermark keeps (see :func:`mark_late`)."""
-    marked = mark_late(
-        rows, time, lateness_us, file, arrival, delay, "_late", files_per_batch, newest_first
-    )
-    return marked.where(~F.col("_late")).drop("_late")
+    """The rows that the watermark keeps (see :func:`replay`)."""
+    return replay(rows, time, lateness_us, file, arrival, delay, files_per_batch, newest_first).kept()
 
 
 def window_end_us(time: str, size: str) -> Column:

@@ -17,7 +17,7 @@ from tidemark.functions.conditional import gap_for_patient
 from tidemark.functions.times import parse_admission_time
 from tidemark.functions.durations import to_micros
 from tidemark.operators import aggregates as agg
-from tidemark.operators.lateness import drop_late, final_watermark_us, mark_late, window_end_us
+from tidemark.operators.lateness import mark_late, replay, window_end_us
 from tidemark.operators.records import encode_messages
 from tidemark.operators.sessions import sessions
 from tidemark.operators.validation import department_mismatches
@@ -100,20 +100,22 @@ def department_sessions_dynamic_gap(spark: SparkSession, folder: str) -> DataFra
     return _department_sessions(rows, F.col("gap"))
 
 
-def _watermarked(df: DataFrame, gap_us, files_per_batch: int = 1, newest_first: bool = False) -> DataFrame:
+def _watermarked(df: DataFrame, gap_us, files_per_batch: int = 1, newest_first: bool = False):
+    """Timed admissions the 30-second watermark keeps when files arrive
+    ``files_per_batch`` at a time, and the final watermark (a scalar)."""
     rows = evaluate_once(df, "event_time", parse_admission_time("Fecha"))
     lateness = F.unix_micros("event_time") + gap_us
-    kept = drop_late(
+    result = replay(
         rows, "event_time", lateness, delay=WATERMARK_DELAY,
         files_per_batch=files_per_batch, newest_first=newest_first,
     )
-    return kept.where(F.col("event_time").isNotNull())
+    return result.kept().where(F.col("event_time").isNotNull()), result.final_watermark_us
 
 
 def sessions_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """10-second department sessions under a 30-second watermark, complete
     mode: late rows dropped, every session kept."""
-    kept = _watermarked(admissions(spark, folder), F.lit(to_micros(SESSION_GAP)))
+    kept, _ = _watermarked(admissions(spark, folder), F.lit(to_micros(SESSION_GAP)))
     return _department_sessions(kept, SESSION_GAP)
 
 
@@ -124,25 +126,22 @@ def sessions_restart(spark: SparkSession, folder: str) -> DataFrame:
     return sessions_watermarked(spark, folder)
 
 
-def _final_only(sessions_df: DataFrame, rows: DataFrame, end: str) -> DataFrame:
-    wm = final_watermark_us(rows, "event_time", WATERMARK_DELAY).scalar()
-    return sessions_df.where(F.unix_micros(F.col(end)) <= wm)
+def _final_only(result: DataFrame, final_watermark_us, end: str) -> DataFrame:
+    return result.where(F.unix_micros(F.col(end)) <= final_watermark_us)
 
 
 def sessions_finalized(spark: SparkSession, folder: str) -> DataFrame:
     """Watermarked department sessions in append mode: only sessions the final
     watermark has passed, each once."""
-    df = admissions(spark, folder)
-    kept = _watermarked(df, F.lit(to_micros(SESSION_GAP)))
-    out = _department_sessions(kept, SESSION_GAP)
-    return _final_only(out, timed_admissions(df), "session_end")
+    kept, final = _watermarked(admissions(spark, folder), F.lit(to_micros(SESSION_GAP)))
+    return _final_only(_department_sessions(kept, SESSION_GAP), final, "session_end")
 
 
 def dynamic_sessions_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Per-patient-gap department sessions under a 30-second watermark,
     complete mode."""
     df = admissions(spark, folder).withColumn("gap", gap_for_patient("NSS"))
-    kept = _watermarked(df, F.col("gap").cast("long") * F.lit(1_000_000))
+    kept, _ = _watermarked(df, F.col("gap").cast("long") * F.lit(1_000_000))
     return _department_sessions(kept, F.col("gap"))
 
 
@@ -150,7 +149,7 @@ def latest_first_sessions(spark: SparkSession, folder: str, files_per_batch: int
     """Watermarked 10-second department sessions when the newest files are
     admitted first, ``files_per_batch`` at a time: older files then arrive
     behind the watermark and most of their rows are dropped."""
-    kept = _watermarked(
+    kept, _ = _watermarked(
         admissions(spark, folder), F.lit(to_micros(SESSION_GAP)),
         files_per_batch=files_per_batch, newest_first=True,
     )
@@ -177,15 +176,14 @@ def window_counts_append(spark: SparkSession, folder: str) -> DataFrame:
     """10-second admission counts under a 30-second watermark, append mode:
     each window once, when the final watermark has closed it."""
     df = admissions(spark, folder)
-    kept = _watermarked(df, window_end_us("event_time", "10 seconds") - F.unix_micros("event_time"))
-    out = tumbling_counts(kept, "event_time", "10 seconds")
-    return _final_only(out, timed_admissions(df), "window_end")
+    kept, final = _watermarked(df, window_end_us("event_time", "10 seconds") - F.unix_micros("event_time"))
+    return _final_only(tumbling_counts(kept, "event_time", "10 seconds"), final, "window_end")
 
 
 def window_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The table of 10-second counts per department that merging each batch's
     changed windows keeps current, open windows included."""
-    kept = _watermarked(
+    kept, _ = _watermarked(
         admissions(spark, folder), window_end_us("event_time", "10 seconds") - F.unix_micros("event_time")
     )
     return tumbling_counts(kept, "event_time", "10 seconds", keys=["DID"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions._cols import evaluate_once
 from tidemark.functions.times import parse_device_time
 from tidemark.operators import aggregates as agg
-from tidemark.operators.lateness import drop_late, final_watermark_us, window_end_us
+from tidemark.operators.lateness import replay, window_end_us
 from tidemark.operators.sessions import sessions
 from tidemark.operators.validation import validate_device_actions
 from tidemark.operators.windows import sliding_counts, tumbling_counts
@@ -41,24 +41,24 @@ def action_sliding(spark: SparkSession, folder: str) -> DataFrame:
     return sliding_counts(rows, "event_time", "10 minutes", "5 minutes", keys=["action"])
 
 
-def _kept(df: DataFrame, lateness_us) -> DataFrame:
+def _kept(df: DataFrame, lateness_us):
+    """Timed actions the 30-second watermark keeps, one file per batch, and
+    the final watermark (a scalar)."""
     rows = evaluate_once(df, "event_time", parse_device_time("ts"))
-    kept = drop_late(rows, "event_time", lateness_us(), delay=WATERMARK_DELAY)
-    return kept.where(F.col("event_time").isNotNull())
+    result = replay(rows, "event_time", lateness_us(), delay=WATERMARK_DELAY)
+    return result.kept().where(F.col("event_time").isNotNull()), result.final_watermark_us
 
 
-def _final_only(result: DataFrame, rows: DataFrame, end: str) -> DataFrame:
-    wm = final_watermark_us(rows, "event_time", WATERMARK_DELAY).scalar()
-    return result.where(F.unix_micros(F.col(end)) <= wm)
+def _final_only(result: DataFrame, final_watermark_us, end: str) -> DataFrame:
+    return result.where(F.unix_micros(F.col(end)) <= final_watermark_us)
 
 
 def action_windows_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """10-minute action counts under a 30-second watermark in append mode:
     windows the final watermark has closed, each once, late rows dropped."""
-    df = device_actions(spark, folder)
-    kept = _kept(df, lambda: window_end_us("event_time", "10 minutes"))
+    kept, final = _kept(device_actions(spark, folder), lambda: window_end_us("event_time", "10 minutes"))
     out = tumbling_counts(kept, "event_time", "10 minutes", keys=["action"])
-    return _final_only(out, timed_actions(df), "window_end")
+    return _final_only(out, final, "window_end")
 
 
 def approx_devices_per_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,10 +94,8 @@ def device_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def device_sessions_finalized(spark: SparkSession, folder: str) -> DataFrame:
     """Usage sessions under a 30-second watermark in append mode: only
     sessions the final watermark has passed, each once."""
-    df = device_actions(spark, folder)
-    kept = _kept(df, lambda: F.unix_micros("event_time") + F.lit(300_000_000))
-    out = _usage_sessions(kept, False)
-    return _final_only(out, timed_actions(df), "session_end")
+    kept, final = _kept(device_actions(spark, folder), lambda: F.unix_micros("event_time") + F.lit(300_000_000))
+    return _final_only(_usage_sessions(kept, False), final, "session_end")
 
 
 def validate(spark: SparkSession, folder: str) -> DataFrame:
