@@ -49,6 +49,7 @@ def test_parse_json_against_declared_schema(spark):
 
 
 def test_parse_json_admission_keeps_other_fields(spark):
+    # A made-up admission whose department id is mistyped as text.
     line = '{"NSS":"1009","Nom":"Ana","DID":"101","DNom":"Urgencias","Fecha":"2025-03-03T00:00:00.000Z"}'
     r = _one_col(spark, [line]).select(parse_json("v", ADMISSION).alias("r")).select("r.*").first()
     assert (r.NSS, r.DID, r.DNom) == ("1009", None, "Urgencias")

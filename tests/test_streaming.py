@@ -31,7 +31,8 @@ T0 = dt.datetime(2025, 3, 3, 12, 0, 0, 123456)
 
 
 def _land(folder, start, n, per_file=3):
-    """Write ids start..start+n-1 as JSON Lines files of ``per_file`` rows."""
+    """Write made-up rows with ids start..start+n-1 as JSON Lines files of
+    ``per_file`` rows."""
     os.makedirs(folder, exist_ok=True)
     for first in range(start, start + n, per_file):
         path = os.path.join(folder, f"part-{first:05d}.json")
