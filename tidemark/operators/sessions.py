@@ -128,10 +128,17 @@ def sessionize(
             F.col("_reach").isNotNull() & (F.col("_lo") <= F.col("_reach")), F.col("_carry")
         ).otherwise(F.col("_lo")),
     )
-    out = joined.groupBy(*keys, "_gs").agg(F.max("_e").alias("_ge"), *aggs)
-    agg_names = [c for c in out.columns if c not in (*keys, "_gs", "_ge")]
+    # Grouping by the carried key columns (not the originals) lets both uses
+    # of the rows need the same columns, so count-only sessions share one
+    # shuffle of the rows.
+    out = joined.groupBy(*part, "_gs").agg(F.max("_e").alias("_ge"), *aggs)
+    agg_names = [c for c in out.columns if c not in (*part, "_gs", "_ge")]
+    restored = [
+        F.when(F.col(f"_kn{i}"), F.lit(None)).otherwise(F.col(f"_kv{i}")).cast(types[k]).alias(k)
+        for i, k in enumerate(keys)
+    ]
     return out.select(
-        *keys,
+        *restored,
         F.timestamp_micros("_gs").alias(start),
         F.timestamp_micros("_ge").alias(end),
         *agg_names,
