@@ -13,8 +13,8 @@ final in append mode.
 This module computes the same cut-offs for a recorded table of arrivals, so a
 backfill over history gives what the live stream gave.  Files are ordered by
 arrival time, then by name.  The running maximum over files is a two-level
-scan: within each arrival day in parallel, then over a table of one row per
-day, so no task holds the whole file sequence.
+scan: within each arrival hour in parallel, then over a table of one row per
+hour, so no task holds the whole file sequence.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def file_cutoffs(
     arrival: str = "received",
     delay: str = "30 seconds",
     lag: int = 2,
-    bucket: str = "day",
+    bucket: str = "hour",
     files_per_batch: int = 1,
     newest_first: bool = False,
 ) -> DataFrame:
@@ -67,13 +67,13 @@ def file_cutoffs(
     files = files.withColumn("_rn", F.row_number().over(in_bucket)).withColumn(
         "_pmax", F.max("_fmax").over(in_bucket.rowsBetween(_UNBOUNDED, 0))
     )
-    # One row per arrival day: tiny whatever the data volume.
+    # One row per arrival hour: tiny whatever the data volume.
     buckets = files.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"), F.max("_fmax").alias("_bmax"))
-    days = Window.orderBy(bucket_order).rowsBetween(_UNBOUNDED, -1)
+    earlier_buckets = Window.orderBy(bucket_order).rowsBetween(_UNBOUNDED, -1)
     buckets = buckets.select(
         F.col("_b").alias("_bb"),
-        F.coalesce(F.sum("_n").over(days), F.lit(0)).alias("_off"),
-        F.max("_bmax").over(days).alias("_prev"),
+        F.coalesce(F.sum("_n").over(earlier_buckets), F.lit(0)).alias("_off"),
+        F.max("_bmax").over(earlier_buckets).alias("_prev"),
     )
     files = files.join(buckets, F.col("_b") == F.col("_bb"))
     seq = F.col("_off") + F.col("_rn")
