@@ -179,3 +179,36 @@ def test_stop_and_resume_equals_uninterrupted(spark, scratch):
                                "session_start")
     table = spark.createDataFrame(rows, SCHEMA)
     assert resumed == whole == _keys_and_counts(_replay_sessions(table, False), "session_start")
+
+
+@pytest.mark.parametrize("per_batch, newest", [(1, False), (3, False), (2, True)])
+def test_cutoffs_across_hour_buckets_equal_python(spark, per_batch, newest):
+    rnd = random.Random(per_batch * 10 + newest)
+    rows, files = [], []
+    for i in range(60):
+        received = EPOCH + dt.timedelta(minutes=rnd.randint(0, 600), seconds=i)
+        name = f"f-{i:03d}.json"
+        times = [None if rnd.random() < 0.1 else EPOCH + dt.timedelta(seconds=rnd.randint(0, 40000))
+                 for _ in range(rnd.randint(1, 3))]
+        files.append((received, name, times))
+        rows += [("k", t, name, received) for t in times]
+    table = spark.createDataFrame(rows, SCHEMA)
+    got = {r.src_file: (r.batch, r.cutoff_us) for r in
+           file_cutoffs(table, "t", files_per_batch=per_batch, newest_first=newest).collect()}
+
+    def micros(t):
+        return round(t.timestamp() * 1_000_000)
+
+    order = sorted(files, key=lambda f: (f[0], f[1]), reverse=newest)
+    want, upto = {}, []
+    running = None
+    for k, (_, name, times) in enumerate(order, start=1):
+        best = max((micros(t) for t in times if t is not None), default=None)
+        running = best if running is None else (running if best is None else max(running, best))
+        upto.append(running)
+    for k, (_, name, _) in enumerate(order, start=1):
+        batch = (k - 1) // per_batch + 1
+        target = (batch - 2) * per_batch
+        cut = upto[target - 1] - 30_000_000 if target >= 1 and upto[target - 1] is not None else None
+        want[name] = (batch, cut)
+    assert got == want
