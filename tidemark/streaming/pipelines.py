@@ -173,3 +173,25 @@ def watermarked_sessions(spark, path, preview, checkpoint, rows=20, trigger=None
     timed = _timed(_admissions(spark, path, max_files, latest_first)).withWatermark("Fecha_time", delay)
     mode = APPEND if finalized else COMPLETE
     return _preview(sessions(timed, "Fecha_time", "10 seconds", ["DID"]), preview, checkpoint, mode, rows, trigger)
+
+
+def watermarked_window_counts(spark, path, preview, checkpoint, rows=20, trigger=None, size="10 seconds",
+                              delay="30 seconds", keys=("DID",), max_files=1) -> StreamingQuery:
+    """Admission counts per tumbling window (and key) under a watermark in
+    append mode: each window is emitted once, when the watermark closes it."""
+    timed = _timed(_admissions(spark, path, max_files)).withWatermark("Fecha_time", delay)
+    counts = tumbling_counts(timed, "Fecha_time", size, keys=list(keys))
+    return _preview(counts, preview, checkpoint, APPEND, rows, trigger)
+
+
+def window_counts_upsert(spark, path, table, checkpoint, trigger=None, size="10 seconds", delay="30 seconds",
+                         keys=("DID",), max_files=1) -> StreamingQuery:
+    """Keep the table at ``table`` of admission counts per tumbling window and
+    key current: each batch merges the windows it changed (update mode), so
+    open windows are visible and closed ones stop changing.  Read it with
+    :func:`tidemark.streaming.sinks.read_upserted` on (window_start, keys)."""
+    from tidemark.streaming.sinks import sink_upsert
+
+    timed = _timed(_admissions(spark, path, max_files)).withWatermark("Fecha_time", delay)
+    counts = tumbling_counts(timed, "Fecha_time", size, keys=list(keys))
+    return sink_upsert(counts, table, checkpoint, trigger)
