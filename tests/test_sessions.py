@@ -108,3 +108,11 @@ def test_stream_sessions_equal_table_sessions(spark, scratch):
     got = _result(spark.table("sessions_live"))
     assert got == _result(sessionize(table, "t", "10 seconds", ["k"], aggs()))
     assert got == brute_force(rows)
+
+
+def test_timestamp_and_binary_keys_keep_nulls(spark):
+    rows = [(_ts(0), b"a", _ts(0)), (_ts(0), b"a", _ts(5)), (None, None, _ts(1)), (None, None, _ts(30))]
+    df = spark.createDataFrame(rows, "day timestamp, dev binary, t timestamp")
+    out = sessionize(df, "t", "10 seconds", ["day", "dev"], [F.count(F.lit(1)).alias("count")], chunk="7 seconds")
+    got = sorted((r.day is None, r["count"]) for r in out.collect())
+    assert got == [(False, 2), (True, 1), (True, 1)]

@@ -43,7 +43,16 @@ def _gap_duration(gap: str | int | float | Column) -> str | Column:
 
 
 def _default_of(data_type) -> Column:
-    from pyspark.sql.types import BooleanType, NumericType, StringType
+    """A non-null stand-in for a null key; the is-null flag keeps them apart."""
+    from pyspark.sql.types import (
+        BinaryType,
+        BooleanType,
+        DateType,
+        NumericType,
+        StringType,
+        TimestampNTZType,
+        TimestampType,
+    )
 
     if isinstance(data_type, NumericType):
         return F.lit(0).cast(data_type)
@@ -51,7 +60,11 @@ def _default_of(data_type) -> Column:
         return F.lit("")
     if isinstance(data_type, BooleanType):
         return F.lit(False)
-    return F.lit(None).cast(data_type)
+    if isinstance(data_type, (TimestampType, TimestampNTZType, DateType)):
+        return F.lit(0).cast("timestamp").cast(data_type)
+    if isinstance(data_type, BinaryType):
+        return F.lit("").cast("binary")
+    raise TypeError(f"session keys of type {data_type.simpleString()} are not supported")
 
 
 def sessionize(
