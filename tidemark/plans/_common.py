@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tidemark.functions._cols import evaluate_once
 from tidemark.functions.times import parse_admission_time, parse_device_time
@@ -15,7 +15,7 @@ RECEIVED = StructField("received", TimestampType())
 ADMISSION_ARRIVAL = StructType(ADMISSION_FILE_ROW.fields + [RECEIVED])
 DEVICE_ARRIVAL = StructType(
     DEVICE_ACTION_TEXT.fields
-    + [StructField("src_file", ADMISSION_FILE_ROW["src_file"].dataType), RECEIVED]
+    + [StructField("src_file", StringType()), RECEIVED]
 )
 
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+import uuid
+
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from tidemark.operators import aggregates as agg
 from tidemark.operators.records import conform_schema, decode_messages, tag_partition
@@ -37,9 +39,9 @@ from tidemark.streaming.writers import JsonLinesRowWriter
 
 TEXT_LINE_ARRIVAL = StructType(
     [
-        StructField("value", ADMISSION["NSS"].dataType),
-        StructField("port", ADMISSION["DID"].dataType),
-        StructField("received", ADMISSION_ARRIVAL["received"].dataType),
+        StructField("value", StringType()),
+        StructField("port", IntegerType()),
+        StructField("received", TimestampType()),
     ]
 )
 
@@ -48,8 +50,8 @@ ARCHIVED_RECORD = StructType(
         BROKER_RECORD["topic"],
         BROKER_RECORD["partition"],
         BROKER_RECORD["offset"],
-        StructField("key", ADMISSION["NSS"].dataType),
-        StructField("value", ADMISSION["NSS"].dataType),
+        StructField("key", StringType()),
+        StructField("value", StringType()),
         BROKER_RECORD["timestamp"],
     ]
 )
@@ -112,8 +114,6 @@ def rate_to_json_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _unique_table(prefix: str) -> str:
-    import uuid
-
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
