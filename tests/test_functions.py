@@ -116,3 +116,31 @@ def test_durations():
     assert to_micros(2.5) == 2_500_000
     with pytest.raises(ValueError):
         to_micros("ten seconds please")
+
+
+def _jvm_split(line):
+    """String.split(" ") on the JVM: split at every space, then drop
+    trailing empty tokens; an empty line stays one empty token."""
+    if line == "":
+        return [""]
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_split_words_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    lines = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.text(alphabet=["a", "B", " ", "\t", "\r", "é", "语"], max_size=12))
+    def collect(line):
+        lines.append(line)
+
+    collect()
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+    got = {r.i: r.t for r in df.select("i", split_words("v").alias("t")).collect()}
+    assert all(got[i] == _jvm_split(v) for i, v in enumerate(lines))
