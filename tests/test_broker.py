@@ -80,8 +80,9 @@ def test_encode_admission_escapes_and_drops_nulls(spark):
     assert r.value == '{"NSS":"1009","Nom":"Ana \\"Ñ\\"\\\\\\n","DNom":"Urgencias"}'
 
 
-def test_decoded_topic_matches_python_decoding(spark):
-    folder = os.path.join(data_dir(), "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_decoded_topic_matches_python_decoding(spark, scale):
+    folder = os.path.join(data_dir(), scale)
     table = pq.read_table(f"{folder}/messages.parquet").to_pylist()
     want = oracle.Counter(
         (r["partition"], r["offset"],
@@ -108,3 +109,49 @@ def test_topic_stats_exact_parts(spark):
         n, s, mn, mx, k = want[(r.topic, r.partition)]
         assert (r.records, r.bytes_sum, r.min_offset, r.max_offset) == (n, s, mn, mx)
         assert abs(r.distinct_keys - k) <= 0.15 * k
+
+
+def _payload(raw):
+    """A payload as Spark's declared-schema parse sees it: one complete JSON
+    object or nothing."""
+    if raw is None:
+        return {}
+    text = raw.decode("utf-8", errors="replace")
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return {}
+    return obj if isinstance(obj, dict) else {}
+
+
+def _int_field(obj, name):
+    v = obj.get(name)
+    return v if isinstance(v, int) and not isinstance(v, bool) and -2**31 <= v < 2**31 else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ward_department_counts_match_python(spark, scale):
+    folder = os.path.join(data_dir(), scale)
+    want = oracle.Counter()
+    for r in pq.read_table(f"{folder}/messages.parquet").to_pylist():
+        if r["topic"] in ("ward-admissions", "ward-transfers"):
+            want[(r["topic"], _int_field(_payload(r["value"]), "DID"))] += 1
+    got = {(r.topic, r.DID): r["count"] for r in M.ward_department_counts(spark, folder).collect()}
+    assert got == dict(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_admission_records_match_python(spark, scale):
+    folder = os.path.join(data_dir(), scale)
+    want = oracle.Counter()
+    for r in pq.read_table(f"{folder}/messages.parquet").to_pylist():
+        if r["topic"] != "ward-admissions":
+            continue
+        obj = _payload(r["value"])
+        text = [obj.get(k) if isinstance(obj.get(k), str) else None for k in ("NSS", "Nom", "DNom", "Fecha")]
+        want[(r["partition"], r["offset"], text[0], text[1], _int_field(obj, "DID"), text[2], text[3])] += 1
+    got = oracle.Counter(
+        (r.partition, r.offset, r.NSS, r.Nom, r.DID, r.DNom, r.Fecha)
+        for r in M.admission_records(spark, folder).collect()
+    )
+    assert got == want
