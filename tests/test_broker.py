@@ -155,3 +155,69 @@ def test_admission_records_match_python(spark, scale):
         for r in M.admission_records(spark, folder).collect()
     )
     assert got == want
+
+
+def _device_time(ts):
+    import datetime as dt
+    import re
+
+    if not isinstance(ts, str) or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?Z?", ts):
+        return None
+    bare = ts.rstrip("Z")
+    if len(bare) == 16:
+        bare += ":00"
+    whole, _, frac = bare.partition(".")
+    try:
+        t = dt.datetime.strptime(whole, "%Y-%m-%dT%H:%M:%S")
+    except ValueError:
+        return None
+    return t + dt.timedelta(microseconds=int((frac + "000000")[:6])) if frac else t
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_device_action_windows_match_python(spark, scale):
+    import datetime as dt
+
+    folder = os.path.join(data_dir(), scale)
+    want = oracle.Counter()
+    for r in pq.read_table(f"{folder}/messages.parquet").to_pylist():
+        if r["topic"] != "device-actions":
+            continue
+        obj = _payload(r["value"])
+        t = _device_time(obj.get("ts") if isinstance(obj.get("ts"), str) else None)
+        if t is None:
+            continue
+        action = obj.get("action") if isinstance(obj.get("action"), str) else None
+        start = t.replace(minute=t.minute - t.minute % 10, second=0, microsecond=0)
+        want[(start, action)] += 1
+    got = {(r.window_start, r.action): r["count"] for r in M.device_action_windows(spark, folder).collect()}
+    assert got == dict(want)
+    assert all(r.window_end - r.window_start == dt.timedelta(minutes=10)
+               for r in M.device_action_windows(spark, folder).collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_tick_records_match_python(spark, scale):
+    import datetime as dt
+    import re
+
+    folder = os.path.join(data_dir(), scale)
+    want = oracle.Counter()
+    for r in pq.read_table(f"{folder}/messages.parquet").to_pylist():
+        if r["topic"] != "rate-ticks":
+            continue
+        obj = _payload(r["value"])
+        text = obj.get("timestamp") if isinstance(obj.get("timestamp"), str) else None
+        tick = None
+        if text and re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z", text):
+            try:
+                tick = dt.datetime.strptime(text[:-1], "%Y-%m-%dT%H:%M:%S.%f")
+            except ValueError:
+                tick = None
+        key = None if r["key"] is None else r["key"].decode("utf-8", errors="replace")
+        value = obj.get("value")
+        value = value if isinstance(value, int) and not isinstance(value, bool) else None
+        want[(r["partition"], r["offset"], key, tick, value)] += 1
+    got = oracle.Counter((r.partition, r.offset, r.key, r.tick_time, r.value)
+                         for r in M.tick_records(spark, folder).collect())
+    assert got == want
