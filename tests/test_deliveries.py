@@ -91,3 +91,33 @@ def test_admission_topic_windows(spark):
         want[(t.replace(minute=t.minute - t.minute % 10, second=0, microsecond=0), did)] += 1
     got = {(r.window_start, r.DID): r["count"] for r in M.admission_window_counts(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_change_log_and_preview(spark):
+    folder = os.path.join(data_dir(), "sf0.01")
+    counts = Counter(r["DID"] for r in _table("sf0.01", "admissions"))
+    log = D.department_counts_change_log(spark, folder).collect()
+    latest = {}
+    for r in sorted(log, key=lambda r: r.batch_id):
+        latest[r.DID] = r["count"]
+    assert latest == dict(counts)
+    preview = D.admission_batch_preview(spark, folder).collect()
+    by_batch = Counter(r.batch_id for r in preview)
+    assert by_batch and max(by_batch.values()) <= 50
+    last = max(by_batch)
+    ranked = sorted(((c if d is not None else 0), d) for d, c in counts.items())
+    top = sorted(((r.Accumulated, r.DID) for r in preview if r.batch_id == last), key=str)
+    assert len(top) == min(50, len(ranked))
+    assert all(a == (counts[d] if d is not None else 0) for a, d in top)
+
+
+def test_subscriptions(spark):
+    folder = os.path.join(data_dir(), "sf0.01")
+    recs = _table("sf0.01", "messages")
+    by_topic = Counter(r["topic"] for r in recs)
+    topics = Counter(r.topic for r in M.subscribe_topics(spark, folder).collect())
+    assert topics == {t: by_topic[t] for t in ("ward-admissions", "ward-transfers")}
+    started = M.start_offsets(spark, folder).count()
+    assert started == by_topic["ward-admissions"]
+    late_start = M.start_offsets(spark, folder, offsets={p: 100 for p in range(6)})
+    assert late_start.count() == sum(1 for r in recs if r["topic"] == "ward-admissions" and r["offset"] >= 100)
