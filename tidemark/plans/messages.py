@@ -67,14 +67,13 @@ def start_offsets(
 ) -> DataFrame:
     """One topic from a starting offset per partition, decoded.
 
-    Without ``offsets`` every partition of the topic starts at the earliest
-    offset; the partition list is read from the records (one value per
-    partition, so the driver receives only that list).
+    Without ``offsets`` every partition starts at the earliest offset, which
+    is the whole topic; with a map, a record from a partition the map omits
+    fails the query.
     """
     recs = records(spark, folder)
     if offsets is None:
-        parts = broker.subscribe(recs, topic).select("partition").distinct().collect()
-        offsets = {r.partition: broker.EARLIEST for r in parts}
+        return decode_messages(broker.subscribe(recs, topic))
     return decode_messages(broker.from_offsets(recs, topic, offsets))
 
 
