@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.durations import to_micros
-from tidemark.settings import small_side
+from tidemark.settings import fresh_folder, small_side
 
 # Largest per-file table that is broadcast to every task.
 MAX_BROADCAST_FILES = 500_000
@@ -102,8 +102,6 @@ def file_cutoffs(
 def _materialise(df: DataFrame, name: str) -> DataFrame:
     """Write a small derived table below ``spark.checkpoint.dir`` and read it
     back, cutting its lineage."""
-    from tidemark.settings import fresh_folder
-
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
