@@ -1,4 +1,4 @@
-"""Continuous pipelines on admission files made up for the test: the live
+"""Continuous queries on admission files made up for the test: the live
 result equals the batch job over the same rows."""
 
 import datetime as dt
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.lateness import drop_late, final_watermark_us
 from tidemark.operators.sessions import sessions
-from tidemark.streaming import pipelines as P
+from tidemark.streaming import continuous as P
 from tidemark.streaming.run import AVAILABLE_NOW, drain
 from tidemark.streaming.sinks import read_batches
 
@@ -44,7 +44,7 @@ def _sessions_of(df):
     return sorted(((r.DID, r.session_start.isoformat(), r["count"]) for r in df.collect()), key=str)
 
 
-def test_ranked_counts_pipeline(spark, scratch):
+def test_ranked_counts_live(spark, scratch):
     _land(f"{scratch}/in")
     q = P.ranked_department_counts(spark, f"{scratch}/in", f"{scratch}/pv", f"{scratch}/cp", trigger=AVAILABLE_NOW,
                                    max_files=2)
@@ -54,7 +54,7 @@ def test_ranked_counts_pipeline(spark, scratch):
     assert [(r.DID, r.Accumulated) for r in final] == [(101, 5), (102, 3), (103, 2), (None, 0)]
 
 
-def test_watermarked_pipeline_equals_replay(spark, scratch):
+def test_watermarked_live_equals_replay(spark, scratch):
     rows = _land(f"{scratch}/in")
     table = spark.createDataFrame(rows, "NSS string, DID int, t timestamp, src_file string, received timestamp")
     for finalized in (False, True):
@@ -73,7 +73,7 @@ def test_watermarked_pipeline_equals_replay(spark, scratch):
         assert _sessions_of(live) == _sessions_of(replay)
 
 
-def test_dynamic_gap_pipeline(spark, scratch):
+def test_dynamic_gap_live(spark, scratch):
     _land(f"{scratch}/in")
     drain(P.department_sessions(spark, f"{scratch}/in", f"{scratch}/pv", f"{scratch}/cp", rows=1000,
                                 trigger=AVAILABLE_NOW, dynamic_gap=True))
@@ -87,7 +87,7 @@ def test_dynamic_gap_pipeline(spark, scratch):
     assert got == sorted(want, key=str)
 
 
-def test_department_stats_pipeline_equals_table(spark, scratch):
+def test_department_stats_live_equals_table(spark, scratch):
     from tidemark.operators.aggregates import group_stats
 
     rows = _land(f"{scratch}/in")
@@ -147,7 +147,7 @@ def _same(a, b):
     return sorted(map(str, a.collect())) == sorted(map(str, b.select(*a.columns).collect()))
 
 
-def test_more_pipelines_equal_table_jobs(spark, scratch):
+def test_more_live_queries_equal_table_jobs(spark, scratch):
     from tidemark.operators import aggregates as agg
     from tidemark.operators.text import word_count
     from tidemark.operators.windows import sliding_counts, tumbling_counts
@@ -183,7 +183,7 @@ def test_more_pipelines_equal_table_jobs(spark, scratch):
     assert _same(_final_batch(spark, f"{scratch}/p6"), parse_admission_lines(lines))
 
 
-def test_device_window_pipeline(spark, scratch):
+def test_device_window_live(spark, scratch):
     from tidemark.operators.windows import tumbling_counts
 
     os.makedirs(f"{scratch}/dev")

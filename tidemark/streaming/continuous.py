@@ -1,8 +1,8 @@
-"""Continuous pipelines: a source, operators and a sink wired together.
+"""Continuous queries: a source, operators and a sink wired together.
 
 Each function starts one streaming query and returns it without blocking.
 Results go to a per-batch preview table (the first ``rows`` rows of every
-batch's output, with the batch id) unless the pipeline's purpose is a sink
+batch's output, with the batch id) unless the query's purpose is a sink
 of its own.  Pass ``trigger=AVAILABLE_NOW`` and drain the query for a bounded
 run over what has arrived.
 """
