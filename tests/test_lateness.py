@@ -119,6 +119,9 @@ def test_live_stream_equals_replay(spark, scratch, kind, mode, want):
                   if p["stateOperators"])
     if kind == "session":
         assert dropped == 2
+    # Complete mode keeps every session in state; append mode evicts what it emitted.
+    state_rows = q.lastProgress["stateOperators"][0]["numRowsTotal"]
+    assert state_rows == {("session", "complete"): 5, ("session", "append"): 1, ("window", "append"): 1}[(kind, mode)]
 
 
 def test_random_files_live_equals_replay(spark, scratch):
