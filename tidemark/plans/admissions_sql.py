@@ -202,3 +202,21 @@ FROM (
               WHEN {FECHA_US} IS NULL THEN 'bad_time' END AS reason
   FROM admissions a)
 """
+
+# Newest files first, five per micro-batch: batch b is cut off at the latest
+# event time through batch b - 2.
+_NEWEST_FILES = f"""
+o AS (
+  SELECT src_file, row_number() OVER (ORDER BY rc DESC, src_file DESC) AS k,
+         max(fmax) OVER (ORDER BY rc DESC, src_file DESC ROWS UNBOUNDED PRECEDING) AS upto
+  FROM (SELECT src_file, min(received) AS rc, max({FECHA_US}) AS fmax FROM admissions GROUP BY src_file))
+"""
+
+LATEST_FIRST_SESSIONS = f"""
+WITH {_NEWEST_FILES},
+kept AS (
+  SELECT r.* FROM (SELECT *, t + 10000000 AS lt FROM ({_TIMED})) r
+  JOIN (SELECT a.src_file, b.upto - 30000000 AS cutoff
+        FROM o a LEFT JOIN o b ON b.k = ((a.k - 1) // 5 + 1 - 2) * 5) c USING (src_file)
+  WHERE r.t IS NOT NULL AND NOT coalesce(r.lt <= c.cutoff, false))
+""" + _sessions("SELECT DID, t, t + 10000000 AS z FROM kept", "DID").replace("WITH p AS", ", p AS", 1)
