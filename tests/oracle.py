@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "admissions", "departments", "device_actions", "text_lines", "ticks", "messages",
+    "admissions", "departments", "device_actions", "text_lines", "ticks", "messages", "events",
 )
 
 
