@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.sessions import sessions
 from tidemark.operators.windows import tumbling_counts
 from tidemark.settings import use_utc
 from tidemark.sources.tables import read_table
@@ -27,3 +28,15 @@ def type_windows(spark: SparkSession, folder: str) -> DataFrame:
         events(spark, folder), "ts", "10 minutes", keys=["event_type"],
         extra=[F.sum("value").alias("value_sum")],
     )
+
+
+def type_sessions(spark: SparkSession, folder: str, gap: str = "15 minutes") -> DataFrame:
+    """Bursts of activity per event type: sessions with a ``gap`` of
+    inactivity, with their event count and summed value.  A handful of types
+    carry every event, so each type is spread over one-minute chunks."""
+    out = sessions(
+        events(spark, folder), "ts", gap, ["event_type"],
+        aggs=[F.count(F.lit(1)).alias("count"), F.sum("value").alias("value_sum")],
+        chunk="1 minute",
+    )
+    return out.select("event_type", "session_start", "session_end", "count", "value_sum")
