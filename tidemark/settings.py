@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +44,14 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Sinks, checkpoints and lineage cuts go below it, so that every executor
-    and a restarted driver see the same files.
+    and a restarted driver see the same files.  Where none is set, a session
+    that runs on one machine gets a temporary folder; a cluster is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", context.master):
+        root = f"file://{tempfile.mkdtemp(prefix='tidemark-')}"
+        context.setCheckpointDir(root)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set: jobs need a shared folder for "
