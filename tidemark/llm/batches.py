@@ -15,6 +15,8 @@ from tidemark.settings import shared_root
 
 #: Bytes of text that one call of a batch function sees, unless one row holds more.
 SLICE_BYTES = 8 << 20
+#: Spark removes the shuffle files of a query once it has ended.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -73,8 +75,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     The rows survive lost executors, and Spark removes the files once the
     frame is no longer used (``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    The shuffle files behind them are no longer needed and go at once.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint()
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    before = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import cut_lineage, slices
 
 #: Bytes of the inner string that names a run.
-INNER = 64
+INNER = 96
 #: Suffixes of a text that are hashed at a time.
 SPAN = 1 << 20
 _RANDOM = np.random.default_rng(5)
