@@ -97,20 +97,22 @@ def runs(data: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray,
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each row of a sorted partition with the ones before and after.
 
-    Adds ``shared``, how many leading tokens a neighbour has in common;
-    ``branch``, whether a neighbour has the first but not the second; and
-    ``edge`` for the partition's first and last row, which may have equals in
-    the next partition.  Rows that are none of these are dropped.
+    ``repeated`` rows share both tokens with a neighbour.  ``opened`` ones
+    have a neighbour that shares the first token only.  The first and the last
+    row of a partition may have equals in the next one; they are opened too and
+    carry their tokens in ``border``.  Rows that are none of these are dropped.
     """
     names = ["one", "two", "doc", "start", "n"]
+    tokens = pa.struct([("one", pa.int64()), ("two", pa.int64())])
 
     def emit(rows, before, after, edges):
-        shared = np.maximum(before, after)
-        branch = (before == 1) | (after == 1)
-        kept = (shared > 0) | edges
+        repeated = np.maximum(before, after) == 2
+        opened = (before == 1) | (after == 1) | edges
+        kept = repeated | opened
+        border = pa.StructArray.from_arrays([pa.array(r[kept]) for r in rows[:2]], fields=list(tokens), mask=pa.array(~edges[kept]))
         return pa.RecordBatch.from_arrays(
-            [pa.array(r[kept]) for r in rows] + [pa.array(shared[kept]), pa.array(branch[kept]), pa.array(edges[kept])],
-            names + ["shared", "branch", "edge"])
+            [pa.array(r[kept]) for r in rows[2:]] + [pa.array(repeated[kept]), pa.array(opened[kept]), border],
+            names[2:] + ["repeated", "opened", "border"])
 
     held, held_before, begun = None, 0, False
     for batch in batches:
@@ -142,7 +144,7 @@ def _neighbours(rows: DataFrame) -> DataFrame:
     may spread over many partitions."""
     order = ["one", "two", "doc", "start"]
     found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        compare_neighbours, TOKENS + ", shared int, branch boolean, edge boolean")
+        compare_neighbours, "doc long, start long, n int, repeated boolean, opened boolean, border struct<one: bigint, two: bigint>")
     return cut_lineage(found)
 
 
@@ -170,7 +172,7 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
                               for found in runs(_bytes(t), size)], names)
 
     marked = _neighbours(texts.mapInArrow(as_runs, TOKENS))
-    opened = marked.where("branch or edge").groupBy("doc").agg(
+    opened = marked.where("opened").groupBy("doc").agg(
         F.collect_set(F.struct("start", "n")).alias("spans"))
 
     def as_suffixes(batches):
@@ -188,12 +190,12 @@ def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
                 yield _frame(rows, names)
 
     single = _neighbours(texts.join(opened, "doc").select("doc", "text", "spans").mapInArrow(as_suffixes, TOKENS))
-    border = single.where("edge")
-    twice = border.groupBy("one", "two").count().where("count > 1").select("one", "two")
+    border = single.where("border is not null")
+    twice = border.groupBy("border").count().where("count > 1").select("border")
     columns = ["doc", "start", "n"]
-    return (marked.where("shared = 2").select(*columns)
-            .union(single.where("shared = 2").select(*columns))
-            .union(border.join(twice, ["one", "two"]).select(*columns)))
+    return (marked.where("repeated").select(*columns)
+            .union(single.where("repeated").select(*columns))
+            .union(border.join(twice, "border").select(*columns)))
 
 
 def remove_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", text: str = "text") -> DataFrame:
