@@ -11,7 +11,7 @@ from tidemark.operators.lateness import drop_late, final_watermark_us
 from tidemark.operators.sessions import sessions
 from tidemark.streaming import continuous as P
 from tidemark.streaming.run import AVAILABLE_NOW, drain
-from tidemark.streaming.sinks import read_batches
+from tidemark.streaming.sinks import read_batches, read_snapshot
 
 EPOCH = dt.datetime(2025, 3, 3, 8, 0, tzinfo=dt.timezone.utc)
 
@@ -49,8 +49,7 @@ def test_ranked_counts_live(spark, scratch):
     q = P.ranked_department_counts(spark, f"{scratch}/in", f"{scratch}/pv", f"{scratch}/cp", trigger=AVAILABLE_NOW,
                                    max_files=2)
     drain(q)
-    last = read_batches(spark, f"{scratch}/pv")
-    final = last.where(F.col("batch_id") == last.agg(F.max("batch_id")).first()[0]).collect()
+    final = read_snapshot(spark, f"{scratch}/pv").orderBy(F.desc("Accumulated")).collect()
     assert [(r.DID, r.Accumulated) for r in final] == [(101, 5), (102, 3), (103, 2), (None, 0)]
 
 
@@ -188,13 +187,32 @@ def test_device_window_live(spark, scratch):
 
     os.makedirs(f"{scratch}/dev")
     # Made-up device actions.
-    acts = [("d1", "open", "2018-03-02T10:02:33"), ("d2", "open", "2018-03-02T10:03:35"),
-            ("d1", "close", "2018-03-02T10:04:35"), ("d2", "close", "2018-03-02T10:07:35"),
-            ("d3", "open", "2018-03-02T10:10:50"), ("d3", "OPEN", "2018-03-02T10:11:00")]
+    acts = [("tab-1", "open", "2024-09-11T21:40:05"), ("tab-2", "open", "2024-09-11T21:49:59"),
+            ("tab-2", "close", "2024-09-11T21:50:00"), ("tab-1", "close", "2024-09-11T21:58:12"),
+            ("tab-3", "Open", "2024-09-11T21:58:40")]
     with open(f"{scratch}/dev/a.json", "w") as f:
         for i, a, t in acts:
             f.write(json.dumps({"id": i, "action": a, "ts": t}) + "\n")
     drain(P.action_windows(spark, f"{scratch}/dev", f"{scratch}/pv", f"{scratch}/cp", rows=1000, trigger=AVAILABLE_NOW))
     got = sorted((str(r.window_start), r.action, r["count"]) for r in _final_batch(spark, f"{scratch}/pv").collect())
-    assert got == [("2018-03-02 10:00:00", "close", 2), ("2018-03-02 10:00:00", "open", 2),
-                   ("2018-03-02 10:10:00", "OPEN", 1), ("2018-03-02 10:10:00", "open", 1)]
+    assert got == [("2024-09-11 21:40:00", "open", 2), ("2024-09-11 21:50:00", "Open", 1),
+                   ("2024-09-11 21:50:00", "close", 2)]
+
+
+def test_live_results_keep_every_row(spark, scratch):
+    """Final sessions of one batch all stay, however many they are."""
+    os.makedirs(f"{scratch}/many")
+    start = dt.datetime(2024, 9, 11, 6, 0, tzinfo=dt.timezone.utc)
+    # Made-up admissions: 60 departments with one admission each, then two late in the day.
+    files = [[(d, d) for d in range(60)], [(900, 40_000)], [(901, 40_001)]]
+    for i, rows in enumerate(files):
+        with open(f"{scratch}/many/f{i}.json", "w") as f:
+            for did, second in rows:
+                at = (start + dt.timedelta(seconds=second)).strftime("%Y-%m-%dT%H:%M:%S.000Z")
+                f.write(json.dumps({"NSS": "4711", "Nom": "Ann Example", "DID": did, "DNom": "Ward", "Fecha": at}) + "\n")
+        os.utime(f"{scratch}/many/f{i}.json", (1_700_000_000 + i, 1_700_000_000 + i))
+    drain(P.watermarked_sessions(spark, f"{scratch}/many", f"{scratch}/final", f"{scratch}/cf", finalized=True, trigger=AVAILABLE_NOW))
+    final = read_batches(spark, f"{scratch}/final")
+    assert sorted(r.DID for r in final.collect()) == list(range(60))
+    drain(P.department_counts(spark, f"{scratch}/many", f"{scratch}/all", f"{scratch}/ca", trigger=AVAILABLE_NOW))
+    assert read_snapshot(spark, f"{scratch}/all").count() == 62

@@ -1,88 +1,58 @@
-"""Windows and sessions over a small admission sample whose results were
-worked out by hand.  The rows are made up for the test: times are seconds
-after the first event, 2023-02-23T00:00:00.002Z."""
+"""Windows and sessions over a few admissions whose results were worked out
+by hand.  The rows are made up for the test: times are whole seconds after
+2024-05-14T09:30:00.500Z."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidemark.functions.conditional import gap_for_patient
 from tidemark.functions.times import parse_admission_time
 from tidemark.operators.sessions import sessions
 from tidemark.operators.windows import sliding_counts, tumbling_counts
 
-FIRST = dt.datetime(2023, 2, 23, 0, 0, 0, 2000)
-TIMES = {
-    10: [0, 5, 6, 8, 12, 13, 14, 18, 18, 19, 19, 20, 20, 21, 25, 26, 27, 28, 36, 125],
-    20: [1, 7, 9, 15, 15, 22, 34, 35, 94, 120],
-    30: [2, 10, 16, 16, 23, 37, 130, 157],
-    40: [3],
-    50: [4, 11, 17, 17, 24, 29, 30, 31, 32, 33, 38, 90, 91, 92, 93, 140, 158],
-}
-NAMES = {10: "Cardio", 20: "Neuro", 30: "Endo", 40: "Gastro", 50: "Gineco"}
+FIRST = dt.datetime(2024, 5, 14, 9, 30, 0, 500_000)
+TIMES = {7: [0, 4, 15, 31, 40], 8: [3, 13, 60]}
+# Seconds that each row keeps its session open, where they differ by row.
+GAPS = {0: 20, 4: 5, 15: 17, 31: 1, 40: 5, 3: 9, 13: 48, 60: 2}
 
 
 def _rows(spark):
-    rows = []
-    for did, times in TIMES.items():
-        seen15 = 0
-        for sec in times:
-            nss = "0001"
-            if did == 20 and sec == 15:
-                nss = ["1009", "2001"][seen15]
-                seen15 += 1
-            if did == 50 and sec == 90:
-                nss = "5000"
-            t = FIRST + dt.timedelta(seconds=sec)
-            fecha = t.strftime("%Y-%m-%dT%H:%M:%S.") + f"{t.microsecond // 1000:03d}Z"
-            rows.append((nss, "Made Up", did, NAMES[did], fecha))
-    df = spark.createDataFrame(rows, "NSS string, Nom string, DID int, DNom string, Fecha string")
+    rows = [("7311", "Bo Example", did, f"Ward {did}", (FIRST + dt.timedelta(seconds=s)).isoformat(timespec="milliseconds") + "Z", GAPS[s])
+            for did, times in TIMES.items() for s in times]
+    df = spark.createDataFrame(rows, "NSS string, Nom string, DID int, DNom string, Fecha string, gap int")
     return df.withColumn("t", parse_admission_time("Fecha"))
 
 
-def _starts(df, col="Suma_x_Dpt"):
-    midnight = dt.datetime(2023, 2, 23)
-    return sorted((int((r.window_start - midnight).total_seconds()), r[col]) for r in df.collect())
+def _starts(df):
+    base = dt.datetime(2024, 5, 14, 9, 30)
+    return {int((r.window_start - base).total_seconds()): r["n"] for r in df.collect()}
 
 
 def _sessions(df):
-    out = {}
-    for r in df.collect():
-        start = round((r.session_start - FIRST).total_seconds())
-        end = round((r.session_end - FIRST).total_seconds())
-        out.setdefault(r.DID, []).append(f"{start}-{end}:{r['count']}")
-    return {k: sorted(v, key=lambda s: int(s.split("-")[0])) for k, v in out.items()}
+    seconds = lambda t: round((t - FIRST).total_seconds())
+    return sorted((r.DID, seconds(r.session_start), seconds(r.session_end), r["count"]) for r in df.collect())
 
 
 def test_tumbling_ten_seconds(spark):
-    got = _starts(tumbling_counts(_rows(spark), "t", "10 seconds", count_of="DNom", name="Suma_x_Dpt"))
-    assert got == [(0, 10), (10, 15), (20, 11), (30, 9), (90, 5), (120, 2), (130, 1), (140, 1), (150, 2)]
+    got = _starts(tumbling_counts(_rows(spark), "t", "10 seconds", count_of="DNom", name="n"))
+    assert got == {0: 3, 10: 2, 30: 1, 40: 1, 60: 1}
 
 
 def test_sliding_ten_by_five(spark):
-    got = _starts(sliding_counts(_rows(spark), "t", "10 seconds", "5 seconds", count_of="DID", name="Suma_x_Dpt"))
-    want = "-5:5 0:10 5:10 10:15 15:16 20:11 25:10 30:9 35:4 85:5 90:5 115:1 120:2 125:2 130:1 135:1 140:1 150:2 155:2"
-    assert got == [tuple(int(x) for x in w.split(":")) for w in want.split()]
+    got = _starts(sliding_counts(_rows(spark), "t", "10 seconds", "5 seconds", count_of="DID", name="n"))
+    assert got == {-5: 3, 0: 3, 5: 1, 10: 2, 15: 1, 25: 1, 30: 1, 35: 1, 40: 1, 55: 1, 60: 1}
 
 
 def test_fixed_gap_sessions(spark):
-    got = _sessions(sessions(_rows(spark), "t", "10 seconds", ["DID"], chunk="30 seconds"))
-    assert got == {
-        10: ["0-46:19", "125-135:1"],
-        20: ["1-32:6", "34-45:2", "94-104:1", "120-130:1"],
-        30: ["2-33:5", "37-47:1", "130-140:1", "157-167:1"],
-        40: ["3-13:1"],
-        50: ["4-48:11", "90-103:4", "140-150:1", "158-168:1"],
-    }
-
-
-def test_dynamic_gap_sessions(spark):
-    rows = _rows(spark).withColumn("gap", gap_for_patient("NSS"))
-    got = _sessions(sessions(rows, "t", F.col("gap"), ["DID"], chunk="30 seconds"))
-    assert got == {
-        10: ["0-96:19", "125-185:1"],
-        20: ["1-180:10"],
-        30: ["2-97:6", "130-217:2"],
-        40: ["3-63:1"],
-        50: ["4-218:17"],
-    }
+    got = _sessions(sessions(_rows(spark), "t", "10 seconds", ["DID"], chunk="15 seconds"))
+    assert got == [(7, 0, 14, 2), (7, 15, 25, 1), (7, 31, 50, 2), (8, 3, 23, 2), (8, 60, 70, 1)]
+
+
+def test_sessions_with_a_gap_per_row(spark):
+    got = _sessions(sessions(_rows(spark), "t", F.col("gap"), ["DID"], chunk="15 seconds"))
+    assert got == [(7, 0, 32, 4), (7, 40, 45, 1), (8, 3, 12, 1), (8, 13, 62, 2)]
+
+
+def test_whole_hours_as_gap(spark):
+    got = _sessions(sessions(_rows(spark).withColumn("gap", F.lit(3600)), "t", F.col("gap"), ["DID"], chunk="1 hour"))
+    assert got == [(7, 0, 3640, 5), (8, 3, 3660, 3)]

@@ -18,6 +18,8 @@ from tidemark.streaming.sinks import (
     sink_foreach,
     sink_json,
     sink_preview,
+    read_route,
+    read_snapshot,
     sink_routes,
     sink_snapshot,
     sink_table,
@@ -136,7 +138,7 @@ def test_preview_change_log_and_upsert(spark, scratch):
     assert current == {0: 5, 1: 4}
     counts = agg.count_by_keys(source_json(spark, src, SCHEMA).withColumn("g", F.col("id") % 2), ["g"])
     drain(sink_snapshot(counts, f"{scratch}/snap", f"{scratch}/cp4", trigger=AVAILABLE_NOW))
-    assert {r.g: r["count"] for r in spark.read.parquet(f"{scratch}/snap").collect()} == {0: 5, 1: 4}
+    assert {r.g: r["count"] for r in read_snapshot(spark, f"{scratch}/snap").collect()} == {0: 5, 1: 4}
 
 
 def test_routes_split_rows(spark, scratch):
@@ -145,8 +147,8 @@ def test_routes_split_rows(spark, scratch):
     stream = source_json(spark, src, SCHEMA)
     routes = {"named": F.col("name").isNotNull(), "unnamed": F.col("name").isNull()}
     drain(sink_routes(stream, routes, f"{scratch}/r", f"{scratch}/cp", trigger=AVAILABLE_NOW))
-    named = read_batches(spark, f"{scratch}/r/named").count()
-    unnamed = read_batches(spark, f"{scratch}/r/unnamed").count()
+    named = read_route(spark, f"{scratch}/r", "named", stream.schema).count()
+    unnamed = read_route(spark, f"{scratch}/r", "unnamed", stream.schema).count()
     assert (named, unnamed) == (8, 2)
 
 
@@ -185,7 +187,7 @@ def test_rocksdb_state_runs_a_stateful_stream(spark, scratch):
     _land(src, 0, 9)
     counts = agg.count_by_keys(source_json(other, src, SCHEMA, max_files=1).withColumn("g", F.col("id") % 3), ["g"])
     drain(sink_snapshot(counts, f"{scratch}/snap", f"{scratch}/cp", trigger=AVAILABLE_NOW))
-    assert {r.g: r["count"] for r in other.read.parquet(f"{scratch}/snap").collect()} == {0: 3, 1: 3, 2: 3}
+    assert {r.g: r["count"] for r in read_snapshot(other, f"{scratch}/snap").collect()} == {0: 3, 1: 3, 2: 3}
     assert isinstance(other, SparkSession)
 
 

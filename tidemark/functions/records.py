@@ -4,23 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tidemark.functions._cols import as_col
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_json(text: str | Column, schema: StructType | str) -> Column:
     """Parse one JSON object per value against a declared schema.
 
     Field names are matched case-sensitively and extra fields are ignored.  A
-    missing or mistyped field is null while the others keep their values; text
-    that is not one complete object (truncated, trailing text, an array, a
-    tombstone) gives nulls, never an error.  Blanks around the object are
-    allowed.
+    missing or mistyped field is null while the others keep their values; a
+    number, boolean or object is no text.  A value that is not one complete
+    object (truncated, trailing text, two objects, an array, a tombstone)
+    gives nulls, never an error.  Blanks around the object are allowed.
     """
     c = as_col(text)
-    parsed = F.from_json(c, schema, {"mode": "PERMISSIVE"})
-    return F.when(c.rlike(r"(?s)^\s*\{.*\}\s*$"), parsed)
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    # As the only element of an array, the value must end where its object does.
+    alone = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")) == 1
+
+    def checked(parts: Column) -> Column:
+        def field(f) -> Column:
+            value = parts["parsed"][f.name]
+            if isinstance(f.dataType, StringType):
+                kind = F.schema_of_variant(F.try_variant_get(parts["whole"], f"$['{f.name}']", "variant"))
+                # A repeated name leaves the kind unknown; the value then stands.
+                value = F.when(parts["whole"].isNull() | (kind == "STRING"), value)
+            return value.alias(f.name)
+
+        return F.struct(*map(field, fields.fields))
+
+    parts = F.struct(F.from_json(c, fields, {"mode": "PERMISSIVE"}).alias("parsed"), F.try_parse_json(c).alias("whole"))
+    return F.when(c.rlike(r"(?s)^\s*\{.*\}\s*$") & alone, _let(parts, checked))
 
 
 def format_json(value: str | Column, timestamp_format: str | None = None) -> Column:

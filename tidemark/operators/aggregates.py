@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
 
 # Relative standard deviation of Spark's HyperLogLog++ estimator used for
 # approximate distinct counts.  At 5% a small group (a dozen values) can land
@@ -37,21 +38,21 @@ def count_non_null(df: DataFrame, keys: Sequence[str], column: str, name: str) -
     return df.groupBy(*keys).agg(F.count(F.col(column)).alias(name))
 
 
-def _sorted_repeats(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Per key, every non-null value of ``column`` with its repeats, sorted,
-    plus the key's row count ``_rows``.
+def _value_counts(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per key, ``_vc``: every non-null value of ``column`` with its number of
+    rows, sorted; and ``_rows``, all rows of the key.
 
     Rows are first counted per (key, value), so the shuffle carries one
-    partial row per distinct value and task, not one per input row; the list
-    is expanded from (value, occurrences) pairs only in the final row.
+    partial row per distinct value and task, not one per input row.
     """
-    pairs = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
-    entry = F.when(F.col(column).isNotNull(), F.struct(F.col(column).alias("v"), F.col("_n").alias("n")))
-    grouped = pairs.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(entry)).alias("_vc"), F.sum("_n").alias("_rows")
-    )
-    expanded = F.flatten(F.transform("_vc", lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
-    return grouped.select(*keys, expanded.alias(name), "_rows")
+    pairs = df.groupBy(*keys, F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    entry = F.when(F.col("_v").isNotNull(), F.struct(F.col("_v").alias("v"), F.col("_n").alias("n")))
+    return pairs.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_vc"), F.sum("_n").alias("_rows"))
+
+
+def _expanded() -> Column:
+    """The values of ``_vc`` with their repeats."""
+    return F.flatten(F.transform("_vc", lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
 
 
 def group_stats(
@@ -64,34 +65,45 @@ def group_stats(
 
     ``count<m>`` counts all rows; over the non-null values: ``sum<m>``,
     ``mean<m>``, ``stddev<m>`` (sample deviation, null for fewer than two),
-    ``distinct<m>`` (HyperLogLog++ estimate) and ``collect_list<m>`` (every
-    value with repeats, sorted).  The five scalar measures come from one
-    aggregate pass; the list, built from (value, occurrences) pairs, is joined
-    on the key.  Leave the list out with ``with_list=False``: it grows with
-    the group.
+    ``distinct<m>`` (HyperLogLog++ estimate; exact where there is a list) and
+    ``collect_list<m>`` (every value with repeats, sorted).  On a table all
+    six follow from the number of rows of each value, in one scan.  Leave the
+    list out with ``with_list=False``: it grows with the group.
     """
     m = F.col(measure)
-    scalar = [
-        F.count(F.lit(1)).alias(f"count{measure}"),
-        F.sum(m).alias(f"sum{measure}"),
-        F.avg(m).alias(f"mean{measure}"),
-        F.stddev_samp(m).alias(f"stddev{measure}"),
-        F.approx_count_distinct(m, APPROX_RSD).alias(f"distinct{measure}"),
-    ]
-    if df.isStreaming:
-        # A stream allows one aggregation: keep the list in the same state.
+    if df.isStreaming or not with_list:
+        measures = [
+            F.count(F.lit(1)).alias(f"count{measure}"),
+            F.sum(m).alias(f"sum{measure}"),
+            F.avg(m).alias(f"mean{measure}"),
+            F.stddev_samp(m).alias(f"stddev{measure}"),
+            F.approx_count_distinct(m, APPROX_RSD).alias(f"distinct{measure}"),
+        ]
         if with_list:
-            scalar.append(F.sort_array(F.collect_list(m)).alias(f"collect_list{measure}"))
-        return df.groupBy(*keys).agg(*scalar)
-    stats = df.groupBy(*keys).agg(*scalar)
-    if not with_list:
-        return stats
-    lists = _sorted_repeats(df, keys, measure, f"collect_list{measure}").select(
-        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], f"collect_list{measure}"
+            # A stream allows one aggregation: keep the list in the same state.
+            measures.append(F.sort_array(F.collect_list(m)).alias(f"collect_list{measure}"))
+        return df.groupBy(*keys).agg(*measures)
+
+    def total(value) -> Column:
+        """Sum over the values, each as often as it occurs."""
+        return F.aggregate("_vc", F.lit(0.0), lambda a, x: a + value(x["v"].cast("double")) * x["n"])
+
+    whole = isinstance(df.schema[measure].dataType, (ByteType, ShortType, IntegerType, LongType))
+    zero = F.lit(0).cast("long") if whole else F.lit(0.0)
+    n = F.aggregate("_vc", F.lit(0).cast("long"), lambda a, x: a + x["n"])
+    exact = F.aggregate("_vc", zero, lambda a, x: a + x["v"] * x["n"])
+    counts = _value_counts(df, keys, measure).withColumns({"_n": n, "_sum": F.when(F.size("_vc") > 0, exact)})
+    counts = counts.withColumn("_mean", F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n")))
+    spread = total(lambda v: (v - F.col("_mean")) * (v - F.col("_mean")))
+    return counts.select(
+        *keys,
+        F.col("_rows").alias(f"count{measure}"),
+        F.col("_sum").alias(f"sum{measure}"),
+        F.col("_mean").alias(f"mean{measure}"),
+        F.when(F.col("_n") > 1, F.sqrt(spread / (F.col("_n") - 1))).alias(f"stddev{measure}"),
+        F.size("_vc").cast("long").alias(f"distinct{measure}"),
+        _expanded().alias(f"collect_list{measure}"),
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
-    joined = stats.join(lists, cond, "inner")
-    return joined.drop(*[f"_key{i}" for i in range(len(keys))])
 
 
 def approx_distinct(
@@ -116,7 +128,7 @@ def collect_values(df: DataFrame, keys: Sequence[str], column: str, name: str) -
         return df.groupBy(*keys).agg(
             F.sort_array(F.collect_list(F.col(column))).alias(name), F.count(F.lit(1)).alias("count")
         )
-    return _sorted_repeats(df, keys, column, name).withColumnRenamed("_rows", "count")
+    return _value_counts(df, keys, column).select(*keys, _expanded().alias(name), F.col("_rows").alias("count"))
 
 
 def rank_by(df: DataFrame, by: str, descending: bool = True) -> DataFrame:

@@ -25,10 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.durations import to_micros
-from tidemark.settings import fresh_folder, small_side
-
-# Largest per-file table that is broadcast to every task.
-MAX_BROADCAST_FILES = 500_000
+from tidemark.settings import fresh_folder
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -147,8 +144,8 @@ def replay(
         rows, time, file, arrival, delay, files_per_batch=files_per_batch, newest_first=newest_first
     )
     final = files.agg((F.max("max_time_us") - F.lit(to_micros(delay))).alias("w")).scalar()
-    # One row per file: broadcast when a count proves it small, else shuffle.
-    cut = small_side(files.select(F.col(file).alias("_file"), "cutoff_us"), MAX_BROADCAST_FILES)
+    # One row per file, of known size: Spark broadcasts it while it is small.
+    cut = files.select(F.col(file).alias("_file"), "cutoff_us")
     out = rows.join(cut, rows[file] == cut["_file"], "left")
     late = F.coalesce(
         F.col("cutoff_us").isNotNull() & (lateness_us <= F.col("cutoff_us")), F.lit(False)

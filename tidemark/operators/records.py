@@ -54,12 +54,11 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
 def tag_partition(df: DataFrame, name: str = "partition_id", partitions: int | None = None) -> DataFrame:
     """Add the index of the Spark partition that holds each row.
 
-    With ``partitions`` the rows are first spread round-robin over that many
-    partitions, as a parallel source of that width would deliver them.
+    With ``partitions`` the partitions are dealt out to that many numbers, as
+    those of a source of that width; the rows stay where they are.
     """
-    if partitions is not None:
-        df = df.repartition(partitions)
-    return df.withColumn(name, F.spark_partition_id())
+    index = F.spark_partition_id()
+    return df.withColumn(name, index if partitions is None else F.pmod(index, F.lit(partitions)).cast("int"))
 
 
 def decode_messages(df: DataFrame, keep_topic: bool = False, keep: Sequence[str] = ()) -> DataFrame:

@@ -29,7 +29,7 @@ def _gap_micros(gap: str | int | float | Column) -> Column:
     """A gap as microseconds: a duration string, a number of seconds, or a
     column of seconds."""
     if isinstance(gap, Column):
-        return (gap * F.lit(1_000_000)).cast("long")
+        return (gap * F.lit(1_000_000).cast("long")).cast("long")
     return F.lit(to_micros(gap)).cast("long")
 
 

@@ -119,11 +119,32 @@ def sessions_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     return _department_sessions(kept, SESSION_GAP)
 
 
-def sessions_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The watermarked sessions as a stream stopped and resumed from its
-    checkpoint ends with them: restarts change nothing, so this is the same
-    result as an uninterrupted run."""
-    return sessions_watermarked(spark, folder)
+def sessions_restart(spark: SparkSession, folder: str, stop_after: float = 0.5) -> DataFrame:
+    """The watermarked sessions in two runs.
+
+    The first takes the files that landed in the first ``stop_after`` of the
+    recorded span, and saves its sessions below the shared folder.  The second
+    goes on from these with the files that came later: a saved session counts
+    as one long admission, which later rows may extend or join to others.  The
+    result is that of an uninterrupted run.
+    """
+    kept, _ = _watermarked(admissions(spark, folder), F.lit(to_micros(SESSION_GAP)))
+    first, last = admissions(spark, folder).agg(
+        F.min(F.unix_micros("received")), F.max(F.unix_micros("received"))).first()
+    stop = (first or 0) + int(((last or 0) - (first or 0)) * stop_after)
+    before = F.unix_micros("received") <= stop
+    saved_at = fresh_folder(spark, "saved-sessions")
+    _department_sessions(kept.where(before), SESSION_GAP).write.parquet(saved_at)
+
+    length = (F.unix_micros("session_end") - F.unix_micros("session_start")).cast("decimal(20,0)") / 1_000_000
+    saved = spark.read.parquet(saved_at).select(
+        "DID", F.col("session_start").alias("event_time"), length.cast("decimal(20,6)").alias("gap"), F.col("count").alias("rows"))
+    later = kept.where(~before).select(
+        "DID", "event_time", F.lit(to_micros(SESSION_GAP) / 1_000_000).cast("decimal(20,6)").alias("gap"),
+        F.lit(1).cast("long").alias("rows"))
+    joined = sessions(saved.union(later), "event_time", F.col("gap"), ["DID"],
+                      aggs=[F.sum("rows").alias("count")], chunk=DEPARTMENT_CHUNK)
+    return joined.select(*SESSION_COLUMNS)
 
 
 def _final_only(result: DataFrame, final_watermark_us, end: str) -> DataFrame:
@@ -226,7 +247,7 @@ def patient_sessions(spark: SparkSession, folder: str) -> DataFrame:
     out = sessions(
         rows, "event_time", "30 minutes", ["NSS"],
         aggs=[F.count(F.lit(1)).alias("count"), F.countDistinct("DID").alias("departments")],
-        chunk="1 day",
+        chunk="15 minutes",
     )
     return out.select("NSS", "session_start", "session_end", "count", "departments")
 

@@ -23,11 +23,12 @@ from tidemark.plans._common import ADMISSION_ARRIVAL, DEVICE_ARRIVAL, department
 from tidemark.plans.text_lines import ADMISSION_PORT, parse_admission_lines
 from tidemark.schemas import ADMISSION, ADMISSION_FILE_ROW, BROKER_RECORD, TICK
 from tidemark.settings import fresh_folder, use_utc
-from tidemark.sources.tables import stream_table
+from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming.run import AVAILABLE_NOW, COMPLETE, drain
 from tidemark.streaming.sinks import (
     read_batches,
     read_json_output,
+    read_route,
     sink_change_log,
     sink_foreach,
     sink_json,
@@ -126,9 +127,10 @@ def _to_table(spark: SparkSession, name: str, stream: DataFrame) -> str:
 
 def admission_json_ingest(spark: SparkSession, folder: str, max_files: int = 5) -> DataFrame:
     """Admission files ingested into a table against the declared record,
-    at most ``max_files`` files per micro-batch; the schema is checked before
+    at most ``max_files`` files per micro-batch; the stored schema is checked before
     any row is written."""
-    stream = conform_schema(_admission_stream(spark, folder, max_files=max_files), ADMISSION_FILE_ROW)
+    conform_schema(read_table(spark, folder, "admissions"), ADMISSION_FILE_ROW)
+    stream = _admission_stream(spark, folder, max_files=max_files).select(*ADMISSION_FILE_ROW.fieldNames())
     return spark.table(_to_table(spark, "admission-ingest", stream))
 
 
@@ -206,8 +208,7 @@ def _route(spark: SparkSession, name: str, checked: DataFrame) -> DataFrame:
     out = fresh_folder(spark, name)
     routes = {"clean": F.col("reason").isNull(), "quarantine": F.col("reason").isNotNull()}
     _run_twice(lambda: sink_routes(checked, routes, f"{out}/tables", f"{out}/checkpoint", trigger=AVAILABLE_NOW))
-    clean = read_batches(spark, f"{out}/tables/clean").drop("batch_id")
-    quarantine = read_batches(spark, f"{out}/tables/quarantine").drop("batch_id")
+    clean, quarantine = (read_route(spark, f"{out}/tables", name, checked.schema) for name in routes)
     return clean.unionByName(quarantine)
 
 

@@ -81,7 +81,7 @@ def _usage_sessions(rows: DataFrame, with_actions: bool) -> DataFrame:
             F.count(F.when(F.col("action") == "open", 1)).alias("opens"),
             F.count(F.when(F.col("action") == "close", 1)).alias("closes"),
         ]
-    out = sessions(rows.where(F.col("id").isNotNull()), "event_time", USAGE_GAP, ["id"], aggs=aggs, chunk="1 day")
+    out = sessions(rows.where(F.col("id").isNotNull()), "event_time", USAGE_GAP, ["id"], aggs=aggs, chunk="15 minutes")
     return out.select("id", "session_start", "session_end", *[a for a in ("count", "opens", "closes") if a in out.columns])
 
 

@@ -57,7 +57,7 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set: jobs need a shared folder for "
             "their output and progress"
         )
-    return root.rstrip("/")
+    return open_path(spark, root)[1].toString().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
@@ -65,14 +65,11 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidemark/{name}-{uuid.uuid4().hex}"
 
 
-def small_side(df, max_rows: int = 100_000):
-    """Mark ``df`` for broadcast only when a count proves it is small.
+def open_path(spark: SparkSession, path: str):
+    """The file system that Spark uses for ``path``, and the full path on it.
 
-    Beyond ``max_rows`` the frame is returned unchanged and Spark plans a
-    shuffle join instead.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    A path without a scheme is on the cluster's default file system, for this
+    as for Spark's readers and writers."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(found)

@@ -1,10 +1,12 @@
-"""Recorded tables: one Parquet file per table in a folder."""
+"""Recorded tables: one Parquet file, or one folder of them, per table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.settings import open_path
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -24,10 +26,17 @@ def stream_table(
 ) -> DataFrame:
     """A recorded table replayed as a stream, against a declared schema.
 
-    The folder is watched and only files named ``<name>.parquet`` are taken,
-    so several tables can share one folder.
+    A table stored as a folder of part files is watched itself.  For one
+    stored as a single file its parent is watched, and only files of its name
+    are taken.  A table that is missing is an error.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    files, found = open_path(spark, path)
+    if not files.exists(found):
+        raise FileNotFoundError(f"no table at {path}")
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    if files.getFileStatus(found).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

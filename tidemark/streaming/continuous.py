@@ -1,9 +1,10 @@
 """Continuous queries: a source, operators and a sink wired together.
 
 Each function starts one streaming query and returns it without blocking.
-Results go to a per-batch preview table (the first ``rows`` rows of every
-batch's output, with the batch id) unless the query's purpose is a sink
-of its own.  Pass ``trigger=AVAILABLE_NOW`` and drain the query for a bounded
+Results go below ``out`` in full, unless the query's purpose is a sink of its
+own: complete-mode results as a snapshot (``sinks.read_snapshot``), others as
+a table of all rows with their batch id (``sinks.read_batches``).  With
+``rows`` only a preview is kept, the first rows of every batch's output.  Pass ``trigger=AVAILABLE_NOW`` and drain the query for a bounded
 run over what has arrived.
 """
 
@@ -22,21 +23,28 @@ from tidemark.operators.sessions import sessions
 from tidemark.operators.text import word_count
 from tidemark.operators.windows import sliding_counts, tumbling_counts
 from tidemark.schemas import ADMISSION, DECODED_RECORD, DEVICE_ACTION
+from tidemark.settings import use_utc
 from tidemark.sources.files import source_json, source_lines
 from tidemark.sources.kafka import source_kafka
 from tidemark.sources.rate import source_rate
 from tidemark.streaming.run import APPEND, COMPLETE, UPDATE
 from tidemark.streaming.sinks import (
+    sink_change_log,
     sink_foreach,
     sink_json,
     sink_kafka,
     sink_preview,
+    sink_snapshot,
     sink_table,
 )
 
 
-def _preview(df: DataFrame, preview: str, checkpoint: str, mode: str, rows: int, trigger, order=()) -> StreamingQuery:
-    return sink_preview(df, preview, checkpoint, rows=rows, mode=mode, order=order, trigger=trigger)
+def _deliver(df: DataFrame, out: str, checkpoint: str, mode: str, rows: int | None, trigger, order=()) -> StreamingQuery:
+    if rows is not None:
+        return sink_preview(df, out, checkpoint, rows=rows, mode=mode, order=order, trigger=trigger)
+    if mode == COMPLETE:
+        return sink_snapshot(df, out, checkpoint, trigger=trigger)
+    return sink_change_log(df, out, checkpoint, trigger, mode)
 
 
 def _admissions(spark: SparkSession, path: str, max_files=None, latest_first=False) -> DataFrame:
@@ -51,30 +59,31 @@ def _timed(stream: DataFrame) -> DataFrame:
 
 # Sources ------------------------------------------------------------------
 
-def word_counts(spark, lines_path, preview, checkpoint, rows=20, trigger=None) -> StreamingQuery:
+def word_counts(spark, lines_path, out, checkpoint, rows=None, trigger=None) -> StreamingQuery:
     """Running count of every word of a text stream, complete mode."""
-    return _preview(word_count(source_lines(spark, lines_path)), preview, checkpoint, COMPLETE, rows, trigger,
+    return _deliver(word_count(source_lines(spark, lines_path)), out, checkpoint, COMPLETE, rows, trigger,
                     order=[F.col("count").desc(), F.col("word")])
 
 
-def rate_partitions(spark, preview, checkpoint, rows_per_second=3, partitions=4, rows=20, trigger=None) -> StreamingQuery:
+def rate_partitions(spark, out, checkpoint, rows_per_second=3, partitions=4, rows=None, trigger=None) -> StreamingQuery:
     """Rate ticks tagged with the partition carrying them, update mode."""
     ticks = tag_partition(source_rate(spark, rows_per_second, partitions))
-    return _preview(ticks, preview, checkpoint, UPDATE, rows, trigger)
+    return _deliver(ticks, out, checkpoint, UPDATE, rows, trigger)
 
 
-def action_windows(spark, path, preview, checkpoint, max_files=None, latest_first=False, rows=20, trigger=None) -> StreamingQuery:
+def action_windows(spark, path, out, checkpoint, max_files=None, latest_first=False, rows=None, trigger=None) -> StreamingQuery:
     """Device actions per action per 10-minute window, from JSON Lines files."""
+    use_utc(spark)
     stream = source_json(spark, path, DEVICE_ACTION, max_files=max_files, latest_first=latest_first)
     counts = tumbling_counts(stream, "ts", "10 minutes", keys=["action"])
-    return _preview(counts, preview, checkpoint, COMPLETE, rows, trigger)
+    return _deliver(counts, out, checkpoint, COMPLETE, rows, trigger)
 
 
-def decoded_topic(spark, servers, preview, checkpoint, rows=20, trigger=None, **subscription) -> StreamingQuery:
+def decoded_topic(spark, servers, out, checkpoint, rows=None, trigger=None, **subscription) -> StreamingQuery:
     """Kafka records with key and payload as text, checked against the
     declared record type, update mode."""
     decoded = conform_schema(decode_messages(source_kafka(spark, servers, **subscription)), DECODED_RECORD)
-    return _preview(decoded, preview, checkpoint, UPDATE, rows, trigger)
+    return _deliver(decoded, out, checkpoint, UPDATE, rows, trigger)
 
 
 # Sinks --------------------------------------------------------------------
@@ -89,9 +98,9 @@ def rate_to_writer(spark, writer, checkpoint, rows_per_second=10, partitions=2,
     return sink_foreach(source_rate(spark, rows_per_second, partitions), writer, checkpoint, APPEND, trigger)
 
 
-def rate_preview(spark, preview, checkpoint, rows_per_second=10, partitions=2, rows=20, trigger=None) -> StreamingQuery:
+def rate_preview(spark, out, checkpoint, rows_per_second=10, partitions=2, rows=20, trigger=None) -> StreamingQuery:
     """A bounded sample of every batch of a rate stream."""
-    return _preview(source_rate(spark, rows_per_second, partitions), preview, checkpoint, APPEND, rows, trigger)
+    return _deliver(source_rate(spark, rows_per_second, partitions), out, checkpoint, APPEND, rows, trigger)
 
 
 def rate_to_table(spark, name, path, checkpoint, rows_per_second=10, partitions=2, trigger=None) -> StreamingQuery:
@@ -108,80 +117,80 @@ def rate_to_kafka(spark, servers, topic, checkpoint, rows_per_second=1, trigger=
 
 # Transformations ----------------------------------------------------------
 
-def admission_lines(spark, lines_path, preview, checkpoint, rows=20, trigger=None) -> StreamingQuery:
+def admission_lines(spark, lines_path, out, checkpoint, rows=None, trigger=None) -> StreamingQuery:
     """Admission JSON lines parsed into the record's fields, append mode."""
     from tidemark.plans.text_lines import parse_admission_lines
 
-    return _preview(project_all(parse_admission_lines(source_lines(spark, lines_path))), preview, checkpoint,
+    return _deliver(project_all(parse_admission_lines(source_lines(spark, lines_path))), out, checkpoint,
                     APPEND, rows, trigger)
 
 
-def ranked_department_counts(spark, path, preview, checkpoint, rows=50, trigger=None, max_files=None) -> StreamingQuery:
+def ranked_department_counts(spark, path, out, checkpoint, rows=None, trigger=None, max_files=None) -> StreamingQuery:
     """Non-null department ids per department, re-ranked after each batch."""
     counts = agg.rank_by(agg.count_non_null(_admissions(spark, path, max_files), ["DID"], "DID", "Accumulated"),
                          "Accumulated")
-    return _preview(counts, preview, checkpoint, COMPLETE, rows, trigger,
+    return _deliver(counts, out, checkpoint, COMPLETE, rows, trigger,
                     order=[F.col("Accumulated").desc(), F.col("DID")])
 
 
-def total_count(spark, path, preview, checkpoint, rows=20, trigger=None) -> StreamingQuery:
+def total_count(spark, path, out, checkpoint, rows=None, trigger=None) -> StreamingQuery:
     """Running count of all admission rows."""
-    return _preview(agg.count_all(_admissions(spark, path)), preview, checkpoint, COMPLETE, rows, trigger)
+    return _deliver(agg.count_all(_admissions(spark, path)), out, checkpoint, COMPLETE, rows, trigger)
 
 
-def department_counts(spark, path, preview, checkpoint, rows=20, trigger=None) -> StreamingQuery:
+def department_counts(spark, path, out, checkpoint, rows=None, trigger=None) -> StreamingQuery:
     """Running rows per department id and name."""
-    return _preview(agg.count_by_keys(_admissions(spark, path), ["DID", "DNom"]), preview, checkpoint,
+    return _deliver(agg.count_by_keys(_admissions(spark, path), ["DID", "DNom"]), out, checkpoint,
                     COMPLETE, rows, trigger)
 
 
-def department_stats(spark, path, preview, checkpoint, rows=20, trigger=None) -> StreamingQuery:
+def department_stats(spark, path, out, checkpoint, rows=None, trigger=None) -> StreamingQuery:
     """Six running measures of the department id per department."""
     stats = agg.group_stats(_admissions(spark, path), ["DID", "DNom"], "DID")
-    return _preview(stats, preview, checkpoint, COMPLETE, rows, trigger)
+    return _deliver(stats, out, checkpoint, COMPLETE, rows, trigger)
 
 
-def tumbling_admissions(spark, path, preview, checkpoint, rows=20, trigger=None) -> StreamingQuery:
+def tumbling_admissions(spark, path, out, checkpoint, rows=None, trigger=None) -> StreamingQuery:
     """Admissions with a department name per 10-second window."""
     counts = tumbling_counts(_timed(_admissions(spark, path)), "Fecha_time", "10 seconds", count_of="DNom",
                              name="Suma_x_Dpt")
-    return _preview(counts, preview, checkpoint, COMPLETE, rows, trigger)
+    return _deliver(counts, out, checkpoint, COMPLETE, rows, trigger)
 
 
-def sliding_admissions(spark, path, preview, checkpoint, rows=20, trigger=None) -> StreamingQuery:
+def sliding_admissions(spark, path, out, checkpoint, rows=None, trigger=None) -> StreamingQuery:
     """Admissions with a department id per 10-second window every 5 seconds."""
     counts = sliding_counts(_timed(_admissions(spark, path)), "Fecha_time", "10 seconds", "5 seconds",
                             count_of="DID", name="Suma_x_Dpt")
-    return _preview(counts, preview, checkpoint, COMPLETE, rows, trigger)
+    return _deliver(counts, out, checkpoint, COMPLETE, rows, trigger)
 
 
-def department_sessions(spark, path, preview, checkpoint, rows=20, trigger=None, dynamic_gap=False) -> StreamingQuery:
+def department_sessions(spark, path, out, checkpoint, rows=None, trigger=None, dynamic_gap=False) -> StreamingQuery:
     """Department sessions with a 10-second gap, or a per-patient gap."""
     timed = _timed(_admissions(spark, path))
     gap = "10 seconds"
     if dynamic_gap:
         timed = timed.withColumn("gap", gap_for_patient("NSS"))
         gap = F.col("gap")
-    return _preview(sessions(timed, "Fecha_time", gap, ["DID"]), preview, checkpoint, COMPLETE, rows, trigger)
+    return _deliver(sessions(timed, "Fecha_time", gap, ["DID"]), out, checkpoint, COMPLETE, rows, trigger)
 
 
-def watermarked_sessions(spark, path, preview, checkpoint, rows=20, trigger=None, finalized=False,
+def watermarked_sessions(spark, path, out, checkpoint, rows=None, trigger=None, finalized=False,
                          max_files=1, latest_first=False, delay="30 seconds") -> StreamingQuery:
     """Department sessions under a watermark: complete mode keeps every
     session; ``finalized`` switches to append mode, which emits each session
     once when the watermark passes its end and then evicts it."""
     timed = _timed(_admissions(spark, path, max_files, latest_first)).withWatermark("Fecha_time", delay)
     mode = APPEND if finalized else COMPLETE
-    return _preview(sessions(timed, "Fecha_time", "10 seconds", ["DID"]), preview, checkpoint, mode, rows, trigger)
+    return _deliver(sessions(timed, "Fecha_time", "10 seconds", ["DID"]), out, checkpoint, mode, rows, trigger)
 
 
-def watermarked_window_counts(spark, path, preview, checkpoint, rows=20, trigger=None, size="10 seconds",
+def watermarked_window_counts(spark, path, out, checkpoint, rows=None, trigger=None, size="10 seconds",
                               delay="30 seconds", keys=("DID",), max_files=1) -> StreamingQuery:
     """Admission counts per tumbling window (and key) under a watermark in
     append mode: each window is emitted once, when the watermark closes it."""
     timed = _timed(_admissions(spark, path, max_files)).withWatermark("Fecha_time", delay)
     counts = tumbling_counts(timed, "Fecha_time", size, keys=list(keys))
-    return _preview(counts, preview, checkpoint, APPEND, rows, trigger)
+    return _deliver(counts, out, checkpoint, APPEND, rows, trigger)
 
 
 def window_counts_upsert(spark, path, table, checkpoint, trigger=None, size="10 seconds", delay="30 seconds",

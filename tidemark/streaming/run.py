@@ -15,11 +15,13 @@ UPDATE = "update"
 COMPLETE = "complete"
 
 
-def drain(query: StreamingQuery, timeout: float = 900.0) -> StreamingQuery:
-    """Wait for a bounded query to finish; fail if it fails or takes longer
-    than ``timeout`` seconds (the query is stopped first)."""
-    finished = query.awaitTermination(timeout)
-    if not finished:
+def drain(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
+    """Wait for a bounded query to finish, however long it takes; fail if it
+    fails.  With ``timeout`` it is stopped after so many seconds, and fails."""
+    if timeout is None:
+        query.awaitTermination()
+        return query
+    if not query.awaitTermination(timeout):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout}s")
     return query

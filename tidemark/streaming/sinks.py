@@ -17,8 +17,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidemark.settings import open_path
 from tidemark.streaming.run import APPEND, COMPLETE, UPDATE, with_trigger
 
 # JSON files keep microseconds; Spark's default format keeps milliseconds.
@@ -91,18 +92,15 @@ def sink_preview(
     """Keep the first ``rows`` rows of every batch's output, untruncated, in a
     table under ``path`` partitioned by ``batch_id``.
 
-    The batch is materialised before it is cut, because a stateful batch must
-    be consumed fully for its state to commit; only the cut is stored.
+    The other rows are not stored.  They are read all the same, because a
+    stateful batch must be consumed fully for its state to commit.
     """
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.count()
-            head = batch.orderBy(*order).limit(rows) if order else batch.limit(rows)
-            head.coalesce(1).write.mode("overwrite").parquet(_per_batch(path, batch_id))
-        finally:
-            batch.unpersist()
+        # A top-n reads every partition to its end and keeps n rows of each.
+        numbered = batch.withColumn("_row", F.monotonically_increasing_id())
+        head = numbered.orderBy(*order, "_row").limit(rows).drop("_row")
+        head.coalesce(1).write.mode("overwrite").parquet(_per_batch(path, batch_id))
 
     w = df.writeStream.foreachBatch(keep).outputMode(mode).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
@@ -133,26 +131,51 @@ def sink_table(
 def sink_snapshot(
     df: DataFrame, path: str, checkpoint: str, mode: str = COMPLETE, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the latest whole result of an aggregating stream at ``path``
-    (complete mode), replacing it after every batch."""
+    """Keep the latest whole result of an aggregating stream below ``path``
+    (complete mode); read it with :func:`read_snapshot`.
+
+    Every batch writes a folder of its own, so that readers always find a
+    complete result.  Once it is there, results that this run wrote before the
+    previous one are removed.
+    """
+    written: list[int] = []
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(_per_batch(path, batch_id))
+        written.append(batch_id)
+        for old in written[:-2]:
+            files, folder = open_path(batch.sparkSession, _per_batch(path, old))
+            files.delete(folder, True)
+            written.remove(old)
 
     w = df.writeStream.foreachBatch(replace).outputMode(mode).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result that :func:`sink_snapshot` has written."""
+    files, folder = open_path(spark, path)
+    done = [
+        int(status.getPath().getName().removeprefix("batch_id="))
+        for status in files.listStatus(folder)
+        if files.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    ]
+    if not done:
+        raise FileNotFoundError(f"no complete result below {path}")
+    return spark.read.parquet(_per_batch(path, max(done)))
+
+
 def sink_change_log(
-    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, mode: str = UPDATE
 ) -> StreamingQuery:
-    """Record, per batch, the result rows that changed (update mode), with
-    the ``batch_id``, in a table under ``path``."""
+    """Record all rows that each batch gives, with the ``batch_id``, in a
+    table under ``path``: the changed ones in update mode, the final ones in
+    append mode."""
 
     def record(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_per_batch(path, batch_id))
 
-    w = df.writeStream.foreachBatch(record).outputMode(UPDATE).option("checkpointLocation", checkpoint)
+    w = df.writeStream.foreachBatch(record).outputMode(mode).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
 
 
@@ -184,23 +207,27 @@ def sink_routes(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Write each batch's rows to several tables, ``<path>/<name>``, one per
-    route predicate; a row goes to every route it satisfies."""
+    """Write each batch's rows to several tables, one per route predicate, in
+    one pass; a row goes to every route it satisfies.  Read a table with
+    :func:`read_route`."""
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for name, predicate in routes.items():
-                batch.where(predicate).write.mode("overwrite").parquet(
-                    _per_batch(f"{path.rstrip('/')}/{name}", batch_id)
-                )
-        finally:
-            batch.unpersist()
+        chosen = F.array_compact(F.array(*[F.when(predicate, F.lit(name)) for name, predicate in routes.items()]))
+        batch.withColumn("route", F.explode(chosen)).write.mode("overwrite").partitionBy("route").parquet(
+            _per_batch(path, batch_id)
+        )
 
     w = df.writeStream.foreachBatch(split).outputMode(APPEND).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
 
 
+def read_route(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
+    """Rows that :func:`sink_routes` sent to the table ``name``."""
+    full = StructType([*schema.fields, StructField("batch_id", LongType()), StructField("route", StringType())])
+    rows = spark.read.schema(full).option("basePath", path).parquet(path)
+    return rows.where(F.col("route") == name).drop("batch_id", "route")
+
+
 def sink_kafka(
     df: DataFrame, servers: str, topic: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -59,7 +59,9 @@ class JsonLinesRowWriter(RowWriter):
 
     Lines go to a hidden temporary file that is moved into place on a clean
     close, so readers never see a partial file and a redelivered batch
-    replaces its own earlier file instead of adding a copy.
+    replaces its own earlier file instead of adding a copy.  Give a full path:
+    one without a scheme is on each executor's own disk (see
+    :func:`tidemark.settings.open_path`).
     """
 
     def __init__(self, folder: str):
