@@ -31,6 +31,7 @@ def marginals(emissions: np.ndarray, starts: np.ndarray, transitions: np.ndarray
     fresh = np.zeros(full, bool)
     fresh[:n] = starts
     fresh[0] = True
+    fresh[n:n + 1] = True  # what fills the last block is a chain of its own
     weights, fresh = weights.reshape(blocks, BLOCK, k), fresh.reshape(blocks, BLOCK)
     step = np.exp(transitions - transitions.max())
 

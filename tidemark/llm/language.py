@@ -89,7 +89,7 @@ class LanguageModel:
 
     def words(self, found: WordFeatures) -> np.ndarray:
         """Probability of each language for each word."""
-        if not len(found.word_at):
+        if not len(found.word_at) or not self.languages:
             return np.zeros((0, len(self.languages)))
         total = sum(self.weights[f] for f in found.features)
         emissions = np.add.reduceat(total, found.word_at, axis=0) + self.weights[found.lexicon]
@@ -98,6 +98,8 @@ class LanguageModel:
 
     def documents(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language of each text, and the share of its words that are in it."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         found = word_features(texts)
         words = self.words(found)
         shares = np.stack([np.bincount(found.text_of, words[:, j], len(texts)) for j in range(len(self.languages))], 1)
