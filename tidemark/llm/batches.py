@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidemark.settings import shared_root
 
 #: Bytes of text that one call of a batch function sees, unless one row holds more.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Spark removes the shuffle files of a query once it has ended.
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -46,14 +46,18 @@ def add_columns(
     """
     new = set(added.names)
     kept = [c for c in (df.columns if keep is None else keep) if c not in new]
-    source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias("__text"))
+    # The text crosses to Python once, also where it is returned.
+    given = text if text in kept and df.schema[text].dataType == T.StringType() else "__text"
+    source = df.select(*[F.col(f"`{c}`") for c in kept])
+    if given != text:
+        source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias(given))
     schema = T.StructType([source.schema[c] for c in kept] + list(added.fields))
     arrow = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "__text") if batch.num_rows else ():
-                columns = compute(part.column("__text"))
+            for part in slices(batch, given) if batch.num_rows else ():
+                columns = compute(part.column(given))
                 columns = [c if c.type == f.type else c.cast(f.type) for c, f in zip(columns, arrow)]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + columns, kept + added.names)
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,6 +57,12 @@ class Vocabulary:
                 self.bytes[i] = " ⁇ ".encode() if piece.type == kinds.UNKNOWN else b""
                 self.unknown = i if piece.type == kinds.UNKNOWN else self.unknown
         self.longest = max(map(len, self.ids), default=1)
+        pieces = ahocorasick.Automaton()
+        for piece, score in self.scores.items():
+            pieces.add_word(piece, (len(piece), piece, score))
+        pieces.make_automaton()
+        #: Finds all pieces in a text, by their ends and the longest first.
+        self.matches = pieces.iter
         self.unknown_score = min(self.scores.values(), default=0.0) - 10
         #: No piece goes on after a word's end, so that words can be segmented on their own.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
@@ -84,54 +90,65 @@ class Vocabulary:
             known = self.pairs[left, right] = self.merged(left + right) == [left, right]
         return known
 
-    def segment(self, text: str) -> Iterator[str]:
-        """Pieces of the best path, each as soon as it is final."""
-        done = 0  # all before is committed
-        best = {0: (0.0, 0)}  # position: score of the best path to it, start of its last piece
-        for end in range(1, len(text) + 1):
-            found = None
-            for start in range(max(done, end - self.longest), end):
-                if start not in best:
-                    continue
-                piece = text[start:end]
-                score = self.scores.get(piece)
-                if score is None:
-                    if end - start > 1:
+    def segment(self, text: str) -> list[str]:
+        """Pieces of the best path.  Back pointers are kept for a window of
+        positions only; pieces are committed as it moves on."""
+        known_pair, merges, pieces, done = self.pairs.get, self.merges, [], 0
+        back, total = [0], [0.0]  # start of the last piece, and score, on the best path to done, done + 1, ...
+        for at, (length, piece, score) in self.matches(text):
+            end = at + 1 - done
+            if len(back) <= end:  # the first piece that ends here
+                self._reach(back, total, end, done)
+                if end >= 5 * self.longest:
+                    meet = self._boundary(back, done, end + done - self.longest)
+                    pieces += self._path(text, back, done, meet)
+                    back, total, end, done = back[meet - done:], total[meet - done:], end - (meet - done), meet
+            start = end - length
+            if start < 0:
+                continue
+            if not merges:
+                score += total[start]
+                if back[end] < 0 or score > total[end]:
+                    back[end], total[end] = start + done, score
+            elif back[end] < 0:
+                start += done
+                if start:
+                    last = text[back[start - done]: start]
+                    apart = known_pair((last, piece))
+                    if apart is None:
+                        apart = self.apart(last, piece)
+                    if not apart:
                         continue
-                    score = self.unknown_score
-                if self.merges:
-                    before, last = text[best[start][1]: start], piece
-                    if start == 0 or self.apart(before, last):
-                        found = (0.0, start)
-                        break
-                elif found is None or best[start][0] + score > found[0]:
-                    found = (best[start][0] + score, start)
-            if found:
-                best[end] = found
-            if end - done >= 4 * self.longest:
-                meet = self._boundary(best, max(done, end + 1 - self.longest), end)
-                yield from self._path(text, best, done, meet)
-                # The last committed piece stays known: the next one is tested against it.
-                best = {k: v for k, v in best.items() if k >= meet}
-                done = meet
-        yield from self._path(text, best, done, len(text))
+                back[end] = start
+        self._reach(back, total, len(text) - done + 1, done)
+        return pieces + self._path(text, back, done, len(text))
+
+    def _reach(self, back: list[int], total: list[float], end: int, done: int) -> None:
+        """Go on to ``end``.  A character that no piece covers stands alone."""
+        while len(back) <= end:
+            if back[-1] < 0:
+                back[-1] = len(back) - 2 + done
+                total[-1] = total[-2] + self.unknown_score
+            back.append(-1)
+            total.append(0.0)
 
     @staticmethod
-    def _boundary(best: dict, first: int, last: int) -> int:
-        """The latest boundary that the best paths to all live positions share."""
-        alive = {p for p in range(first, last + 1) if p in best}
+    def _boundary(back: list[int], done: int, first: int) -> int:
+        """The latest boundary that the best paths to all positions from
+        ``first`` on share."""
+        alive = {done + i for i in range(first - done, len(back)) if back[i] >= 0}
         while len(alive) > 1:
             latest = max(alive)
             alive.remove(latest)
-            alive.add(best[latest][1])
+            alive.add(back[latest - done])
         return alive.pop()
 
     @staticmethod
-    def _path(text: str, best: dict, start: int, end: int) -> list[str]:
-        pieces = []
+    def _path(text: str, back: list[int], start: int, end: int) -> list[str]:
+        pieces, done = [], start
         while end > start:
-            pieces.append(text[best[end][1]: end])
-            end = best[end][1]
+            pieces.append(text[back[end - done]: end])
+            end = back[end - done]
         return pieces[::-1]
 
     def _ids(self, text: str) -> array:
