@@ -19,8 +19,10 @@ CLEAR_LANGUAGE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter or without a prevailing language."""
     model = language.train(docs)
-    found = language.identify(docs.withColumn("__row", F.struct(*docs.columns)), model, keep=["__row"])
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= CLEAR_LANGUAGE)).select("__row.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    found = language.identify(docs.select("text", others.alias("__others")), model)
+    clear = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= CLEAR_LANGUAGE))
+    return clear.select("text", "__others.*").select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,8 +33,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = decontaminate.with_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    found = decontaminate.with_leaks(docs.select("text", others.alias("__others")), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.where(F.size("leaks") == 0).select("text", "__others.*").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
