@@ -206,18 +206,26 @@ def sink_routes(
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    mode: str = APPEND,
+    by: str | None = None,
 ) -> StreamingQuery:
     """Write each batch's rows to several tables, one per route predicate, in
     one pass; a row goes to every route it satisfies.  Read a table with
-    :func:`read_route`."""
+    :func:`read_route`.
+
+    With ``by`` the tables are partitioned by that column too; its rows are
+    brought together first, in files of even size, however many rows one of
+    its values has."""
 
     def split(batch: DataFrame, batch_id: int) -> None:
         chosen = F.array_compact(F.array(*[F.when(predicate, F.lit(name)) for name, predicate in routes.items()]))
-        batch.withColumn("route", F.explode(chosen)).write.mode("overwrite").partitionBy("route").parquet(
-            _per_batch(path, batch_id)
-        )
+        routed = batch.withColumn("route", F.explode(chosen))
+        if by:
+            routed = routed.hint("rebalance", "route", by)
+        columns = ["route", by] if by else ["route"]
+        routed.write.mode("overwrite").partitionBy(*columns).parquet(_per_batch(path, batch_id))
 
-    w = df.writeStream.foreachBatch(split).outputMode(APPEND).option("checkpointLocation", checkpoint)
+    w = df.writeStream.foreachBatch(split).outputMode(mode).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
 
 
