@@ -14,6 +14,20 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+# JSON as the standard has it: no single quotes, no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(text: str | Column) -> Column:
+    """Whether text is one complete JSON object, blanks around it allowed."""
+    c = as_col(text)
+    # The value must end where its object does: were there more text, it would
+    # have to go on as both an array and an object do, with another element.
+    in_array = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT)) == 1
+    in_object = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string", _STRICT)["v"].isNotNull()
+    return F.coalesce(c.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$") & in_array & in_object, F.lit(False))
+
+
 def parse_json(text: str | Column, schema: StructType | str) -> Column:
     """Parse one JSON object per value against a declared schema.
 
@@ -25,8 +39,6 @@ def parse_json(text: str | Column, schema: StructType | str) -> Column:
     """
     c = as_col(text)
     fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    # As the only element of an array, the value must end where its object does.
-    alone = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")) == 1
 
     def checked(parts: Column) -> Column:
         def field(f) -> Column:
@@ -40,7 +52,7 @@ def parse_json(text: str | Column, schema: StructType | str) -> Column:
         return F.struct(*map(field, fields.fields))
 
     parts = F.struct(F.from_json(c, fields, {"mode": "PERMISSIVE"}).alias("parsed"), F.try_parse_json(c).alias("whole"))
-    return F.when(c.rlike(r"(?s)^\s*\{.*\}\s*$") & alone, _let(parts, checked))
+    return F.when(is_json_object(c), _let(parts, checked))
 
 
 def format_json(value: str | Column, timestamp_format: str | None = None) -> Column:

@@ -15,10 +15,15 @@ from tidemark.functions._cols import evaluate_once
 from tidemark.functions.times import parse_device_time
 from tidemark.operators import aggregates as agg
 from tidemark.operators.lateness import replay, window_end_us
+from tidemark.operators.nearest import join_nearest
 from tidemark.operators.sessions import sessions
-from tidemark.operators.validation import validate_device_actions
+from tidemark.operators.validation import DEVICE_ACTIONS, validate_device_actions
 from tidemark.operators.windows import sliding_counts, tumbling_counts
-from tidemark.plans._common import device_actions, timed_actions
+from tidemark.plans._common import DEVICE_ARRIVAL, device_actions, timed_actions
+from tidemark.settings import fresh_folder, use_utc
+from tidemark.sources.tables import stream_table
+from tidemark.streaming.run import APPEND, AVAILABLE_NOW, drain
+from tidemark.streaming.sinks import read_batches, sink_change_log
 
 USAGE_GAP = "5 minutes"
 WATERMARK_DELAY = "30 seconds"
@@ -102,3 +107,23 @@ def validate(spark: SparkSession, folder: str) -> DataFrame:
     """Every action with its parsed time and the reason it fails, if any."""
     df = device_actions(spark, folder).select("id", "action", "ts", "src_file")
     return validate_device_actions(df)
+
+
+def open_close_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from each app opening to the device's next close, if there is one.
+
+    The stream remembers every device's openings and closings, so a repeated
+    or re-delivered action is stored once.  Pairs are read from the stored
+    actions, whatever order they arrived in.
+    """
+    use_utc(spark)
+    out = fresh_folder(spark, "device-moments")
+    arriving = timed_actions(stream_table(spark, folder, "device_actions", DEVICE_ARRIVAL))
+    moments = arriving.where(F.col("id").isNotNull() & F.col("action").isin(*DEVICE_ACTIONS)).select("id", "action", "event_time")
+    drain(sink_change_log(moments.dropDuplicates(), f"{out}/moments", f"{out}/checkpoint", trigger=AVAILABLE_NOW, mode=APPEND))
+
+    stored = read_batches(spark, f"{out}/moments")
+    opens = stored.where("action = 'open'").select("id", F.col("event_time").alias("open_time"))
+    closes = stored.where("action = 'close'").select("id", F.col("event_time").alias("close_time"))
+    pairs = join_nearest(opens, closes, "id", "open_time", "close_time", later=True)
+    return pairs.withColumn("seconds", (F.unix_micros("close_time") - F.unix_micros("open_time")) / 1_000_000)

@@ -85,3 +85,11 @@ SELECT id, action, ts, src_file,
             WHEN t IS NULL THEN 'bad_time' END AS reason
 FROM ({_TIMED})
 """
+
+OPEN_CLOSE_PAIRS = f"""
+WITH m AS (SELECT DISTINCT id, action, t FROM ({_TIMED}) WHERE id IS NOT NULL AND t IS NOT NULL),
+n AS (SELECT id, action, t, min(t) FILTER (action = 'close') OVER (
+        PARTITION BY id ORDER BY t RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS c FROM m)
+SELECT id, make_timestamp(t) AS open_time, make_timestamp(c) AS close_time, (c - t) / 1e6 AS seconds
+FROM n WHERE action = 'open'
+"""

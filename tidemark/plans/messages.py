@@ -20,14 +20,19 @@ from tidemark.functions.records import parse_json, to_text
 from tidemark.functions.times import parse_admission_time, parse_device_time, parse_event_time
 from tidemark.operators import aggregates as agg
 from tidemark.operators import broker
+from tidemark.operators.nearest import join_nearest
 from tidemark.operators.records import conform_schema, decode_messages
+from tidemark.operators.validation import check_records
 from tidemark.operators.windows import tumbling_counts
 from tidemark.schemas import ADMISSION, BROKER_RECORD, DECODED_RECORD, DEVICE_ACTION_TEXT, TICK_PAYLOAD
-from tidemark.settings import use_utc
-from tidemark.sources.tables import read_table
+from tidemark.settings import fresh_folder, use_utc
+from tidemark.sources.tables import read_table, stream_table
+from tidemark.streaming.run import AVAILABLE_NOW, drain
+from tidemark.streaming.sinks import read_route, sink_routes
 
 ADMISSIONS_TOPIC = "ward-admissions"
-WARD_TOPICS = ("ward-admissions", "ward-transfers")
+TRANSFERS_TOPIC = "ward-transfers"
+WARD_TOPICS = (ADMISSIONS_TOPIC, TRANSFERS_TOPIC)
 WARD_PATTERN = "ward-.*"
 DEVICE_TOPIC = "device-actions"
 TICK_TOPIC = "rate-ticks"
@@ -129,3 +134,33 @@ def device_action_windows(spark: SparkSession, folder: str) -> DataFrame:
     rows = evaluate_once(recs.select("value"), "a", parse_json(to_text("value"), DEVICE_ACTION_TEXT)).select("a.*")
     rows = evaluate_once(rows, "event_time", parse_device_time("ts")).where(F.col("event_time").isNotNull())
     return tumbling_counts(rows, "event_time", "10 minutes", keys=["action"])
+
+
+def patient_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transfer between wards with the patient's latest admission before
+    it, and the time between the two."""
+    recs = broker.subscribe(records(spark, folder), WARD_TOPICS)
+    parsed = evaluate_once(recs.select("topic", "partition", "offset", "value"), "r", parse_json(to_text("value"), ADMISSION))
+    rows = evaluate_once(parsed.select("topic", "partition", "offset", "r.NSS", "r.DID", "r.Fecha"), "t", parse_admission_time("Fecha"))
+    rows = rows.where(F.col("NSS").isNotNull() & F.col("t").isNotNull())
+    transfers = rows.where(F.col("topic") == TRANSFERS_TOPIC).select(
+        "partition", "offset", "NSS", F.col("t").alias("transfer_time"), F.col("DID").alias("transfer_DID"))
+    admitted = rows.where(F.col("topic") == ADMISSIONS_TOPIC).select(
+        "partition", "offset", "NSS", F.col("t").alias("admission_time"), F.col("DID").alias("admission_DID"))
+    out = join_nearest(transfers, admitted, "NSS", "transfer_time", "admission_time",
+                       values=["admission_DID"], ties=["partition", "offset"])
+    return out.withColumn("seconds", (F.unix_micros("transfer_time") - F.unix_micros("admission_time")) / 1_000_000)
+
+
+def ward_relay(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the ward topics relayed in uniform shape: sound ones to a
+    clean table, the others to a dead-letter table, with progress kept in a
+    checkpoint.  Returns both.  The live relay between topics is
+    :func:`tidemark.streaming.continuous.relay_topics`."""
+    use_utc(spark)
+    out = fresh_folder(spark, "ward-relay")
+    checked = check_records(broker.subscribe_pattern(stream_table(spark, folder, "messages", BROKER_RECORD), WARD_PATTERN))
+    routes = {"clean": F.col("reason").isNull(), "dead_letter": F.col("reason").isNotNull()}
+    drain(sink_routes(checked, routes, f"{out}/topics", f"{out}/checkpoint", trigger=AVAILABLE_NOW))
+    clean, dead = (read_route(spark, f"{out}/topics", name, checked.schema) for name in routes)
+    return clean.unionByName(dead)

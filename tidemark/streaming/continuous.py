@@ -21,6 +21,7 @@ from tidemark.operators import aggregates as agg
 from tidemark.operators.records import conform_schema, decode_messages, encode_messages, project_all, tag_partition
 from tidemark.operators.sessions import sessions
 from tidemark.operators.text import word_count
+from tidemark.operators.validation import check_records
 from tidemark.operators.windows import sliding_counts, tumbling_counts
 from tidemark.schemas import ADMISSION, DECODED_RECORD, DEVICE_ACTION
 from tidemark.settings import use_utc
@@ -204,3 +205,20 @@ def window_counts_upsert(spark, path, table, checkpoint, trigger=None, size="10
     timed = _timed(_admissions(spark, path, max_files)).withWatermark("Fecha_time", delay)
     counts = tumbling_counts(timed, "Fecha_time", size, keys=list(keys))
     return sink_upsert(counts, table, checkpoint, trigger)
+
+
+def relay_topics(spark, servers, pattern, clean_topic, dead_letter_topic, checkpoint, trigger=None) -> StreamingQuery:
+    """Relay admissions from every topic that matches ``pattern``: sound ones
+    in uniform shape to ``clean_topic``, other records unchanged to
+    ``dead_letter_topic`` with a ``reason`` header.  Neither topic may match
+    ``pattern``, or the relay would read its own records."""
+    return sink_kafka(relayed(source_kafka(spark, servers, pattern=pattern), clean_topic, dead_letter_topic),
+                      servers, None, checkpoint, trigger)
+
+
+def relayed(records: DataFrame, clean_topic: str, dead_letter_topic: str) -> DataFrame:
+    """Checked broker records with the topic and headers to publish them under."""
+    reason = F.struct(F.lit("reason").alias("key"), F.col("reason").cast("binary").alias("value"))
+    return check_records(records).select(
+        F.when(F.col("reason").isNull(), clean_topic).otherwise(dead_letter_topic).alias("topic"), "key", "value",
+        F.when(F.col("reason").isNotNull(), F.array(reason)).alias("headers"))

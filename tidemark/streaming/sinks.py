@@ -237,14 +237,19 @@ def read_route(spark: SparkSession, path: str, name: str, schema: StructType) ->
 
 
 def sink_kafka(
-    df: DataFrame, servers: str, topic: str, checkpoint: str, trigger: dict | None = None
+    df: DataFrame, servers: str, topic: str | None, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Publish ``key``/``value`` rows to a Kafka topic, at least once: a
-    restart replays the last batch that was planned but not committed."""
+    restart replays the last batch that was planned but not committed.
+    Without ``topic`` each row goes to the one its ``topic`` column names, and
+    a ``headers`` column goes with it."""
     writer = (
         df.writeStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
         .option("checkpointLocation", checkpoint)
     )
+    if topic is None:
+        writer = writer.option("includeHeaders", "true")
+    else:
+        writer = writer.option("topic", topic)
     return with_trigger(writer, trigger).start()
