@@ -59,7 +59,7 @@ class Vocabulary:
         self.longest = max(map(len, self.ids), default=1)
         pieces = ahocorasick.Automaton()
         for piece, score in self.scores.items():
-            pieces.add_word(piece, (len(piece), piece, score))
+            pieces.add_word(piece, (len(piece), self.ids[piece], score))
         pieces.make_automaton()
         #: Finds all pieces in a text, by their ends and the longest first.
         self.matches = pieces.iter
@@ -67,70 +67,84 @@ class Vocabulary:
         #: No piece goes on after a word's end, so that words can be segmented on their own.
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.words: dict[str, array] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Join neighbours into the piece of highest priority until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            joined = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        parts, score = list(text), self.scores.get
+        joined = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while joined:
             best = max(joined)
             if best == -np.inf:
                 break
             at = joined.index(best)
             parts[at: at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            if at:
+                joined[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(joined):
+                joined[at] = score(parts[at] + parts[at + 1], -np.inf)
         return parts
 
-    def apart(self, left: str, right: str) -> bool:
-        """Whether merging leaves these neighbouring pieces as they are."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= REMEMBERED:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right]
+    def apart(self, pair: int, left: str, right: str) -> bool:
+        """Whether merging leaves these neighbouring pieces as they are, remembered under ``pair``."""
+        if len(self.pairs) >= REMEMBERED:
+            self.pairs.clear()
+        known = self.pairs[pair] = self.merged(left + right) == [left, right]
         return known
 
     def segment(self, text: str) -> list[str]:
         """Pieces of the best path.  Back pointers are kept for a window of
         positions only; pieces are committed as it moves on."""
-        known_pair, merges, pieces, done = self.pairs.get, self.merges, [], 0
-        back, total = [0], [0.0]  # start of the last piece, and score, on the best path to done, done + 1, ...
+        known_pair, merges, size, window = self.pairs.get, self.merges, len(self.bytes), 5 * self.longest
+        pieces, done, reached = [], 0, 0
+        # On the best path to done, done + 1, ...: the start of the last piece, and
+        # the path's score or, in a BPE model, the id of that piece.
+        back, best = [0], [0]
         for at, (length, piece, score) in self.matches(text):
             end = at + 1 - done
-            if len(back) <= end:  # the first piece that ends here
-                self._reach(back, total, end, done)
-                if end >= 5 * self.longest:
+            if end > reached:  # the first piece that ends here
+                if end == reached + 1 and back[reached] >= 0:
+                    back.append(-1)
+                    best.append(0)
+                else:
+                    self._reach(text, back, best, end, done)
+                if end >= window:
                     meet = self._boundary(back, done, end + done - self.longest)
                     pieces += self._path(text, back, done, meet)
-                    back, total, end, done = back[meet - done:], total[meet - done:], end - (meet - done), meet
+                    back, best, end, done = back[meet - done:], best[meet - done:], end - (meet - done), meet
+                reached = end
+            elif merges and back[end] >= 0:
+                continue
             start = end - length
             if start < 0:
                 continue
             if not merges:
-                score += total[start]
-                if back[end] < 0 or score > total[end]:
-                    back[end], total[end] = start + done, score
-            elif back[end] < 0:
-                start += done
-                if start:
-                    last = text[back[start - done]: start]
-                    apart = known_pair((last, piece))
-                    if apart is None:
-                        apart = self.apart(last, piece)
-                    if not apart:
-                        continue
-                back[end] = start
-        self._reach(back, total, len(text) - done + 1, done)
+                score += best[start]
+                if back[end] < 0 or score > best[end]:
+                    back[end], best[end] = start + done, score
+                continue
+            if start + done:
+                pair = best[start] * size + piece
+                apart = known_pair(pair)
+                if apart is None:
+                    apart = self.apart(pair, text[back[start]: start + done], text[start + done: at + 1])
+                if not apart:
+                    continue
+            back[end], best[end] = start + done, piece
+        self._reach(text, back, best, len(text) - done + 1, done)
         return pieces + self._path(text, back, done, len(text))
 
-    def _reach(self, back: list[int], total: list[float], end: int, done: int) -> None:
-        """Go on to ``end``.  A character that no piece covers stands alone."""
+    def _reach(self, text: str, back: list[int], best: list[float], end: int, done: int) -> None:
+        """Go on to ``end``.  A character that no piece covers stands alone; in
+        a BPE model its negative code point serves as its id."""
         while len(back) <= end:
             if back[-1] < 0:
-                back[-1] = len(back) - 2 + done
-                total[-1] = total[-2] + self.unknown_score
+                before = len(back) - 2
+                back[-1] = before + done
+                best[-1] = -ord(text[before + done]) if self.merges else best[before] + self.unknown_score
             back.append(-1)
-            total.append(0.0)
+            best.append(0)
 
     @staticmethod
     def _boundary(back: list[int], done: int, first: int) -> int:
