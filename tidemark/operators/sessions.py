@@ -7,15 +7,15 @@ zero or negative gap belong to no session.
 
 On a stream, :func:`sessions` uses Spark's ``session_window`` and its state
 store.  On a table it uses :func:`sessionize`, which does not hash a whole key
-into one task: it cuts every key's timeline into chunks, sessionizes each
-chunk in parallel, and then stitches sessions across chunk borders through a
-table with one row per key and chunk.  A key holding a third of all rows is
-therefore spread over as many tasks as it has chunks.
+into one task: it cuts every key's timeline into chunks, reduces each chunk to
+its own sessions in parallel, and then joins those that meet across chunk
+borders.  A key holding a third of all rows is therefore spread over as many
+tasks as it has chunks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,29 +42,16 @@ def _gap_duration(gap: str | int | float | Column) -> str | Column:
     return gap
 
 
-def _default_of(data_type) -> Column:
-    """A non-null stand-in for a null key; the is-null flag keeps them apart."""
-    from pyspark.sql.types import (
-        BinaryType,
-        BooleanType,
-        DateType,
-        NumericType,
-        StringType,
-        TimestampNTZType,
-        TimestampType,
-    )
-
-    if isinstance(data_type, NumericType):
-        return F.lit(0).cast(data_type)
-    if isinstance(data_type, StringType):
-        return F.lit("")
-    if isinstance(data_type, BooleanType):
-        return F.lit(False)
-    if isinstance(data_type, (TimestampType, TimestampNTZType, DateType)):
-        return F.lit(0).cast("timestamp").cast(data_type)
-    if isinstance(data_type, BinaryType):
-        return F.lit("").cast("binary")
-    raise TypeError(f"session keys of type {data_type.simpleString()} are not supported")
+def _with_session_start(rows: DataFrame, keys: Sequence[str], start: str, end: str, name: str) -> DataFrame:
+    """Add ``name``: where the session begins that a row's cover, ``start`` to
+    ``end``, belongs to."""
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    reach = F.max(end).over(in_order.rowsBetween(_UNBOUNDED, -1))
+    opened = rows.withColumn("_new", reach.isNull() | (F.col(start) > reach))
+    # A range frame takes in every row with the same time, so repeated rows
+    # agree on their session whatever order the sort left them in.
+    so_far = in_order.rangeBetween(_UNBOUNDED, Window.currentRow)
+    return opened.withColumn(name, F.max(F.when(F.col("_new"), F.col(start))).over(so_far))
 
 
 def sessionize(
@@ -76,85 +63,43 @@ def sessionize(
     chunk: str = "1 hour",
     start: str = "session_start",
     end: str = "session_end",
+    merge: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
     """Sessions of a table, one row per key and session.
 
     ``gap`` is a duration string, seconds, or a column of seconds per row.
-    ``aggs`` are aggregate expressions over the session's rows (the rows keep
-    their columns); the result holds ``keys``, ``start``, ``end`` and the
-    aggregates.  ``chunk`` bounds the time span one task sorts for one key.
-
-    Plan: one shuffle of the rows by (key, chunk) feeds two running windows
-    that mark local session starts; a (key, chunk) summary, aggregated on the
-    same partitioning, carries the reach of earlier chunks forward; rows then
-    learn their global session start from it through a join on that same
-    partitioning, and a final aggregate, combined map-side, builds the
-    sessions.  Null keys are carried as (value, is-null) pairs so that all
-    these steps share one hash partitioning.
+    ``aggs`` are named aggregates over the session's rows; the result holds
+    ``keys``, ``start``, ``end`` and the aggregates.  A session that crosses
+    chunks has one partial result in each.  Counts and sums are added up; for
+    any other aggregate, ``merge`` gives by its name the aggregate that joins
+    the partial results.  ``chunk`` bounds the time span one task sorts for
+    one key.
+
+    Plan: one shuffle of the rows by key and chunk, which ends in the chunk's
+    own sessions, and one of these by key.  A key has no more of them than
+    its chunks have room for gaps, however many rows it has.
     """
     keys = list(keys)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    chunk_us = to_micros(chunk)
-    part = []
-    rows = df
-    for i, k in enumerate(keys):
-        rows = rows.withColumn(f"_kv{i}", F.coalesce(F.col(k), _default_of(types[k]))).withColumn(
-            f"_kn{i}", F.col(k).isNull()
-        )
-        part += [f"_kv{i}", f"_kn{i}"]
     rows = (
-        rows.withColumn("_t", F.unix_micros(F.col(time)))
+        df.withColumn("_t", F.unix_micros(F.col(time)))
         .withColumn("_e", F.col("_t") + _gap_micros(gap))
         .where(F.col("_t").isNotNull() & (F.col("_e") > F.col("_t")))
-        .withColumn("_c", F.floor(F.col("_t") / F.lit(chunk_us)))
-        # Stated here so that both uses of the rows plan alike and share one
-        # shuffle (the join below would otherwise add it to one side only).
-        .where(F.col("_c").isNotNull())
-    )
-    in_chunk = Window.partitionBy(*part, "_c").orderBy("_t")
-    before = in_chunk.rowsBetween(_UNBOUNDED, -1)
-    # A range frame takes in every row with the same time, so repeated rows
-    # agree on their session whatever order the sort left them in.
-    so_far = in_chunk.rangeBetween(_UNBOUNDED, Window.currentRow)
-    reach = F.max("_e").over(before)
-    rows = rows.withColumn("_new", reach.isNull() | (F.col("_t") > reach))
-    # The local session start is the time of the latest row that opened one.
-    rows = rows.withColumn("_lo", F.max(F.when(F.col("_new"), F.col("_t"))).over(so_far))
-
-    chunks = rows.groupBy(*part, "_c").agg(F.max("_e").alias("_hi"), F.max("_lo").alias("_last_lo"))
-    by_chunk = Window.partitionBy(*part).orderBy("_c")
-    chunks = chunks.withColumn("_reach", F.max("_hi").over(by_chunk.rowsBetween(_UNBOUNDED, -1)))
-    # A chunk's last session starts a chain unless earlier chunks reach it;
-    # the chain reaching into a chunk starts where the latest such chain did.
-    chain = F.when(
-        F.col("_reach").isNull() | (F.col("_last_lo") > F.col("_reach")), F.col("_last_lo")
-    )
-    chunks = chunks.withColumn("_chain", chain).withColumn(
-        "_carry", F.last("_chain", ignorenulls=True).over(by_chunk.rowsBetween(_UNBOUNDED, -1))
-    )
-    chunks = chunks.select(*part, "_c", "_reach", "_carry")
-
-    joined = rows.join(chunks, [*part, "_c"], "inner")
-    joined = joined.withColumn(
-        "_gs",
-        F.when(
-            F.col("_reach").isNotNull() & (F.col("_lo") <= F.col("_reach")), F.col("_carry")
-        ).otherwise(F.col("_lo")),
+        .withColumn("_c", F.floor(F.col("_t") / F.lit(to_micros(chunk))))
     )
-    # Grouping by the carried key columns (not the originals) lets both uses
-    # of the rows need the same columns, so count-only sessions share one
-    # shuffle of the rows.
-    out = joined.groupBy(*part, "_gs").agg(F.max("_e").alias("_ge"), *aggs)
-    agg_names = [c for c in out.columns if c not in (*part, "_gs", "_ge")]
-    restored = [
-        F.when(F.col(f"_kn{i}"), F.lit(None)).otherwise(F.col(f"_kv{i}")).cast(types[k]).alias(k)
-        for i, k in enumerate(keys)
+    rows = _with_session_start(rows, [*keys, "_c"], "_t", "_e", "_from")
+    parts = rows.groupBy(*keys, "_c", "_from").agg(F.max("_e").alias("_to"), *aggs)
+
+    types = {f.name: f.dataType for f in parts.schema.fields}
+    names = parts.columns[len(keys) + 3:]
+    merged = [
+        (merge[n](n) if merge and n in merge else F.sum(n).cast(types[n])).alias(n) for n in names
     ]
-    return out.select(
-        *restored,
-        F.timestamp_micros("_gs").alias(start),
-        F.timestamp_micros("_ge").alias(end),
-        *agg_names,
+    whole = _with_session_start(parts, keys, "_from", "_to", "_start")
+    return whole.groupBy(*keys, "_start").agg(F.max("_to").alias("_end"), *merged).select(
+        *keys,
+        F.timestamp_micros("_start").alias(start),
+        F.timestamp_micros("_end").alias(end),
+        *names,
     )
 
 
@@ -187,7 +132,8 @@ def sessions(
     aggs: Sequence[Column] | None = None,
     chunk: str = "1 hour",
 ) -> DataFrame:
-    """Sessions per key, counted in ``count`` unless ``aggs`` are given.
+    """Sessions per key, counted in ``count`` unless ``aggs``, which are counts
+    and sums, are given.
 
     Picks :func:`session_window_stream` for a stream and :func:`sessionize`
     for a table; both give the same sessions.

@@ -19,7 +19,7 @@ from tidemark.functions.durations import to_micros
 from tidemark.operators import aggregates as agg
 from tidemark.operators.lateness import mark_late, replay, window_end_us
 from tidemark.operators.records import encode_messages
-from tidemark.operators.sessions import sessions
+from tidemark.operators.sessions import sessionize, sessions
 from tidemark.operators.validation import department_mismatches
 from tidemark.operators.windows import sliding_counts, tumbling_counts
 from tidemark.plans._common import admissions, departments, timed_admissions
@@ -30,8 +30,8 @@ WATERMARK_DELAY = "30 seconds"
 SESSION_COLUMNS = ["session_start", "session_end", "DID", "count"]
 
 # Time span one task sessionizes for one department.  A few departments hold
-# most admissions, so spans are short: the (department, minute) summary stays
-# small (departments x minutes) while a hot department spreads over many tasks.
+# most admissions, so spans are short: a minute has few sessions to join, while a
+# hot department spreads over many tasks.
 DEPARTMENT_CHUNK = "1 minute"
 
 
@@ -245,10 +245,11 @@ def patient_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Visits: each patient's admissions in sessions with a 30-minute gap,
     with the number of distinct departments seen."""
     rows = timed_admissions(admissions(spark, folder))
-    out = sessions(
+    out = sessionize(
         rows, "event_time", "30 minutes", ["NSS"],
-        aggs=[F.count(F.lit(1)).alias("count"), F.countDistinct("DID").alias("departments")],
+        aggs=[F.count(F.lit(1)).alias("count"), F.collect_set("DID").alias("departments")],
         chunk="15 minutes",
+        merge={"departments": lambda sets: F.size(F.array_distinct(F.flatten(F.collect_set(sets)))).cast("long")},
     )
     return out.select("NSS", "session_start", "session_end", "count", "departments")
 
