@@ -208,6 +208,21 @@ def test_leaks_with_edits(spark):
     assert decontaminate.with_leaks(docs(spark, texts), bench.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_parts_of_long_items(spark):
+    item = prose(12, 120)
+    words = item.split()
+    half, most, middle = " ".join(words[:60]), " ".join(words[:-20]), " ".join(words[37:80])
+    edited = middle.replace(words[50], "other", 1)
+    texts = [f"{prose(13, 80)} ¶ {part} ¶ {prose(14, 80)}" for part in (half, most, middle, edited, item, " ".join(words[:8]))]
+    bench = spark.createDataFrame([(1, item), (2, prose(15, 70))], "item_id long, text string")
+    got = {r.doc_id: r for r in decontaminate.with_leaks(docs(spark, texts), bench).select("doc_id", F.inline("leaks")).collect()}
+    assert {d: r.item_id for d, r in got.items()} == dict.fromkeys(range(5), 1)
+    for d, part in enumerate((half, most, middle, edited, item)):  # with edits allowed, a part's ends are not sharp
+        start = texts[d].index(part)
+        assert abs(got[d].start - start) <= 12 and abs(got[d].end - start - len(part)) <= 12
+    assert got[4].edits == 0 and texts[4][got[4].start: got[4].end] == item
+
+
 # Near duplicates ----------------------------------------------------------
 
 def test_components_of_long_paths(spark):

@@ -4,6 +4,8 @@ A passage with at most k edits still shares a known number of character
 q-grams with the original, all on neighbouring diagonals (position in the text
 less position in the item).  Shared q-grams are counted in overlapping bands
 of diagonals; bands that reach the number are verified by banded alignment.
+Long items are looked for as a whole and in overlapping passages, so that a
+part of one is found as well.
 """
 
 from __future__ import annotations
@@ -21,6 +23,11 @@ from tidemark.llm.batches import add_columns
 Q = 10
 #: One edit is allowed for so many letters of an item.
 LETTERS_PER_EDIT = 12
+#: Items of more words or letters (bytes) than these are also looked for in parts.
+LONG_WORDS, LONG_LETTERS = 50, 400
+#: Letters of such a part, and from the start of one to that of the next.  Any
+#: copy of ``PASSAGE + STEP`` letters of an item holds a whole part.
+PASSAGE, STEP = 100, 25
 #: Characters of benchmark items that one pass over the corpus looks for, which bounds what is broadcast.
 ITEM_CHARS = 8 << 20
 LEAKS = T.StructType([T.StructField("leaks", T.ArrayType(T.StructType([
@@ -49,13 +56,25 @@ def grams(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Items:
-    """Benchmark items with an index of their q-grams."""
+    """Benchmark items with an index of their q-grams.
+
+    What is looked for are the whole items, numbered as in ``texts``, and
+    after them the passages of those that are ``long``."""
 
     ids: list[int]
     texts: list[bytes]
+    long: list[bool]
 
     def __post_init__(self):
-        self.sizes = np.array([len(t) for t in self.texts])
+        whole = np.array([len(t) for t in self.texts], int)
+        # The last passage goes on to the item's end.
+        self.passages = np.where(np.array(self.long, bool) & (whole >= PASSAGE + STEP), (whole - PASSAGE) // STEP + 1, 0)
+        self.first = len(whole) + np.cumsum(self.passages) - self.passages
+        part = np.arange(self.passages.sum()) + len(whole) - np.repeat(self.first, self.passages)
+        owner = np.repeat(np.arange(len(whole)), self.passages)
+        self.owner = np.append(np.arange(len(whole)), owner)
+        self.begins = np.append(np.zeros(len(whole), int), part * STEP)
+        self.sizes = np.append(whole, np.where(part == self.passages[owner] - 1, whole[owner] - part * STEP, PASSAGE))
         self.edits = np.maximum(0, np.minimum(self.sizes // LETTERS_PER_EDIT, (self.sizes - Q) // Q))
         self.least = self.sizes - Q + 1 - Q * self.edits
         found = [grams(np.frombuffer(t, np.uint8)) if len(t) >= Q else np.zeros(0, np.uint32) for t in self.texts]
@@ -68,8 +87,25 @@ class Items:
         self.maybe[self.keys >> np.uint32(12)] = True
         self.short = [i for i, t in enumerate(self.texts) if 0 < len(t) < Q]
 
+    def sought(self, i: int) -> bytes:
+        """Letters of an item or passage."""
+        return self.texts[self.owner[i]][self.begins[i]: self.begins[i] + self.sizes[i]]
+
+    def _with_passages(self, item: np.ndarray, place: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hits in whole items, and again for each passage that holds them."""
+        found = [(item, place, at)]
+        inside = self.passages[item] > 0
+        item, place, at = item[inside], place[inside], at[inside]
+        latest = np.minimum(place // STEP, self.passages[item] - 1)
+        for back in range(PASSAGE // STEP + 1):
+            part = latest - back
+            i = self.first[item] + np.maximum(part, 0)
+            good = (part >= 0) & (place + Q <= self.begins[i] + self.sizes[i])
+            found.append((i[good], place[good], at[good]))
+        return tuple(np.concatenate(c) for c in zip(*found))
+
     def candidates(self, data: np.ndarray) -> list[tuple[int, int]]:
-        """(item, diagonal) of bands that share enough q-grams with an item."""
+        """(item or passage, diagonal of its item) of bands that share enough q-grams with it."""
         if len(data) < Q or not len(self.keys):
             return []
         found = grams(data)
@@ -78,7 +114,7 @@ class Items:
         n = np.searchsorted(self.keys, found[at], "right") - low
         at, low, n = at[n > 0], low[n > 0], n[n > 0]
         hit = np.repeat(low - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
-        item, place, at = self.item[hit], self.place[hit], np.repeat(at, n)
+        item, place, at = self._with_passages(self.item[hit], self.place[hit], np.repeat(at, n))
         diagonal = at - place + int(self.sizes.max())
         width = self.edits[item] + 1
         out = []
@@ -109,6 +145,41 @@ def align(item: np.ndarray, region: np.ndarray, limit: int) -> tuple[int, int] |
     return int(cost[end]), end
 
 
+def distance(a: bytes, b: bytes) -> int:
+    """Edits between two short strings."""
+    if a == b:
+        return 0
+    region, steps = np.frombuffer(b, np.uint8), np.arange(len(b) + 1)
+    cost = steps
+    for letter in a:
+        new = cost + 1
+        new[1:] = np.minimum(new[1:], cost[:-1] + (region != letter))
+        cost = np.minimum.accumulate(new - steps) + steps
+    return int(cost[-1])
+
+
+def longest_part(item: bytes, text: bytes, parts: list[tuple[int, int, int, int, int]]) -> tuple[int, int, int]:
+    """(edits, start, end) of the longest piece of ``text`` that passages of
+    ``item`` cover without a gap.  A part is (start and end in the item, start
+    and end in the text, edits)."""
+    runs: list[list[int]] = []
+    for a, b, start, end, edits in sorted(parts):
+        for run in runs:
+            # The same piece goes on: the passage begins inside it, at about the same place in both.
+            if a <= run[1] < b and run[3] <= end and abs((end - run[3]) - (b - run[1])) <= PASSAGE // LETTERS_PER_EDIT:
+                run[4] += distance(item[run[1]: b], text[run[3]: end])
+                run[1], run[3] = b, end
+                break
+        else:
+            runs.append([a, b, start, end, edits])
+    a, b, start, end, edits = max(runs, key=lambda r: (r[3] - r[2], -r[4], -r[2]))
+    while a and start and item[a - 1] == text[start - 1]:
+        a, start = a - 1, start - 1
+    while b < len(item) and end < len(text) and item[b] == text[end]:
+        b, end = b + 1, end + 1
+    return edits, start, end
+
+
 def _original_places(text: str) -> list[int]:
     """Character of the original text behind each byte of ``letters(text)``."""
     return [i for i, c in enumerate(text) for _ in letters(c)]
@@ -120,12 +191,16 @@ def find_leaks(items: Items, texts: list[str | None]) -> list[list[dict]]:
     starts = np.cumsum([0] + [len(r) + 1 for r in reduced])
     data = np.frombuffer(b"\0".join(reduced) + b"\0", np.uint8)
     best: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
-    for i, diagonal in items.candidates(data):
-        item, limit = items.texts[i], int(items.edits[i])
+    parts: dict[tuple[int, int], dict[int, tuple[int, int, int]]] = {}
+    for i, diagonal in items.candidates(data):  # whole items come first
+        item, limit, owner = items.sought(i), int(items.edits[i]), int(items.owner[i])
+        diagonal += int(items.begins[i])
         # The band of diagonals and, on both sides, as many letters as there can be edits.
         begin, stop = diagonal - limit, diagonal + 2 * (limit + 1) + len(item) + limit
         first, last = (int(np.searchsorted(starts, max(0, p), "right")) - 1 for p in (begin, stop))
         for d in range(first, min(last, len(texts) - 1) + 1):
+            if i != owner and owner in best[d]:
+                continue
             low = max(0, begin - int(starts[d]))
             region = reduced[d][low: max(0, stop - int(starts[d]))]
             at = region.find(item)
@@ -136,7 +211,11 @@ def find_leaks(items: Items, texts: list[str | None]) -> list[list[dict]]:
                 if edits:  # aligned backwards, the passage shows where it starts
                     back = align(np.frombuffer(item[::-1], np.uint8), np.frombuffer(region[:end][::-1], np.uint8), limit)
                     begins = end - back[1] if back else begins
-                best[d][i] = min(best[d].get(i, (limit + 1, 0, 0)), (edits, low + max(0, begins), low + end))
+                places = best[d] if i == owner else parts.setdefault((d, owner), {})
+                places[i] = min(places.get(i, (limit + 1, 0, 0)), (edits, low + max(0, begins), low + end))
+    for (d, owner), found in parts.items():
+        best[d][owner] = longest_part(items.texts[owner], reduced[d], [
+            (int(items.begins[i]), int(items.begins[i] + items.sizes[i]), a, b, e) for i, (e, a, b) in found.items()])
     for i in items.short:
         for d, r in enumerate(reduced):
             if (at := r.find(items.texts[i])) >= 0:
@@ -153,8 +232,10 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep:
     """Add ``leaks``: the benchmark items that each document holds.
 
     An item is found if one passage differs from it in at most one edit per
-    12 letters, case, white space and ASCII punctuation aside.  ``start`` and
-    ``end`` are characters of the text, the end exclusive.  Items without
+    12 letters, case, white space and ASCII punctuation aside.  Of an item of
+    more than 50 words, a part of about 25 words is enough; the longest such
+    part is given where the whole item is not there.  ``start`` and ``end``
+    are characters of the text, the end exclusive.  Items without
     letters, or with a null id, are never found; of items with the same id
     each counts.  A null or empty text has no leaks.
 
@@ -167,8 +248,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep:
     out, names = docs, []
     for b in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
-        pairs = sorted((r[0], reduced) for r in rows if (reduced := letters(r[1])))
-        items = spark.sparkContext.broadcast(Items([i for i, _ in pairs], [t for _, t in pairs]))
+        found = sorted((r[0], reduced, len(r[1].split()) > LONG_WORDS or len(reduced) > LONG_LETTERS) for r in rows if (reduced := letters(r[1])))
+        items = spark.sparkContext.broadcast(Items(*([f[i] for f in found] for i in range(3))))
 
         def compute(texts: pa.Array, items=items) -> list[pa.Array]:
             return [pa.array(find_leaks(items.value, texts.to_pylist()) if len(items.value.ids) else [[]] * len(texts),
