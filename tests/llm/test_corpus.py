@@ -208,6 +208,14 @@ def test_leaks_with_edits(spark):
     assert decontaminate.with_leaks(docs(spark, texts), bench.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_short_items_are_whole_words(spark):
+    texts = ["this upon", "eyes, yesterday", "eyes? Yes!", "so it is, up", "他说你好吗", "_yes_"]
+    bench = spark.createDataFrame([(1, "Is up"), (2, "yes"), (3, "你好吗")], "item_id long, text string")
+    rows = decontaminate.with_leaks(docs(spark, texts), bench).select("doc_id", F.inline("leaks")).collect()
+    assert sorted((r.doc_id, r.item_id, texts[r.doc_id][r.start: r.end]) for r in rows) == [
+        (2, 2, "Yes"), (3, 1, "is, up"), (4, 3, "你好吗"), (5, 2, "yes")]
+
+
 def test_parts_of_long_items(spark):
     item = prose(12, 120)
     words = item.split()

@@ -10,6 +10,7 @@ part of one is found as well.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +37,8 @@ LEAKS = T.StructType([T.StructField("leaks", T.ArrayType(T.StructType([
 _BYTE = np.random.default_rng(3).integers(1, 1 << 32, 256, dtype=np.uint32)
 #: ASCII characters that are neither letters nor digits do not count.
 _DROPPED = bytes(b for b in range(128) if not chr(b).isalnum())
+#: Letters of scripts that are written without spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def letters(text: str | None) -> bytes:
@@ -185,6 +188,23 @@ def _original_places(text: str) -> list[int]:
     return [i for i, c in enumerate(text) for _ in letters(c)]
 
 
+def _inside_word(text: str, at: int) -> bool:
+    """Whether the characters before and at ``at`` belong to one word."""
+    around = text[max(0, at - 1): at + 1]
+    return len(around) == 2 and around.isalnum() and not _UNSPACED.search(around)
+
+
+def _find_words(item: bytes, reduced: bytes, text: str) -> tuple[int, int] | None:
+    """First place of ``item`` in the reduced text where whole words of ``text`` stand."""
+    at, places = reduced.find(item), None
+    while at >= 0:
+        places = places or _original_places(text)
+        if not _inside_word(text, places[at]) and not _inside_word(text, places[at + len(item) - 1] + 1):
+            return at, at + len(item)
+        at = reduced.find(item, at + 1)
+    return None
+
+
 def find_leaks(items: Items, texts: list[str | None]) -> list[list[dict]]:
     """Items found in each text, with edits and the characters they span."""
     reduced = [letters(t) for t in texts]
@@ -218,8 +238,8 @@ def find_leaks(items: Items, texts: list[str | None]) -> list[list[dict]]:
             (int(items.begins[i]), int(items.begins[i] + items.sizes[i]), a, b, e) for i, (e, a, b) in found.items()])
     for i in items.short:
         for d, r in enumerate(reduced):
-            if (at := r.find(items.texts[i])) >= 0:
-                best[d][i] = (0, at, at + len(items.texts[i]))
+            if found := _find_words(items.texts[i], r, texts[d] or ""):
+                best[d][i] = (0, *found)
     out = []
     for text, found in zip(texts, best):
         places = _original_places(text) if found else []
@@ -235,7 +255,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", keep:
     12 letters, case, white space and ASCII punctuation aside.  Of an item of
     more than 50 words, a part of about 25 words is enough; the longest such
     part is given where the whole item is not there.  ``start`` and ``end``
-    are characters of the text, the end exclusive.  Items without
+    are characters of the text, the end exclusive.  Items of
+    under 10 letters are found as whole words only.  Items without
     letters, or with a null id, are never found; of items with the same id
     each counts.  A null or empty text has no leaks.
 
