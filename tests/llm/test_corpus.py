@@ -188,6 +188,17 @@ def test_personal_data(spark):
     assert got[9].split(",") == [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"\S+", many)]
 
 
+def test_personal_data_among_other_words(spark):
+    # Made-up numbers; the accounts are the registry's examples.
+    texts = ["phone 555 0100 123 or 555 0100 124", "call 030 1234 5678.", "call 030 1234 5678.9", "BE68 5390 0754 7034 BIC", "to NO93 8601 1117 947 NOW",
+             "FR14 2004 1010 0505 0001 3M02 606 BIC", "phone 555 0100 123" + " far away" * 5 + " 555 0100 124", "BE68539007547034",
+             "tel 555 0100 121, 555 0100 122, 555 0100 123"]
+    got = spans(spark, texts)
+    assert got[0] == "local_phone:6:18,local_phone:22:34" and got[1] == "local_phone:5:18" and got[2] == ""
+    assert got[3] == "iban:0:19" and got[4] == "iban:3:21" and got[5] == "iban:0:33" and got[7] == "iban:0:16"
+    assert got[6] == "local_phone:6:18" and got[8] == "local_phone:4:16,local_phone:18:30,local_phone:32:44"
+
+
 def test_masked_text(spark):
     texts = ["to a.b@c.org or +1 (555) 010-9999!", None, "clean"]
     got = [r.text for r in personal_data.mask_personal_data(docs(spark, texts)).orderBy("doc_id").collect()]

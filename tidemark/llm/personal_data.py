@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Characters before a span in which context words are looked for.
 NEARBY = 40
+#: Matches of the kinds with context words that can begin in these characters, at most.
+MATCHES_NEARBY = 5
 #: Score that a span must reach.
 ENOUGH = 0.5
 
@@ -75,14 +77,31 @@ BASE = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _sure(lambda m: F.length(_digits(m)).between(16, 19) & luhn(_digits(m)))),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _sure(lambda m: F.length(_digits(m)).between(8, 15))),
 )
+#: Countries by the length of their account numbers (IBAN).
+_ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+
+
+def _account(countries: str, length: int) -> str:
+    """Pattern of account numbers of one length, in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    return rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
+#: At its country's length an account ends, whatever follows; numbers of other countries are taken as far as they go.
+_IBAN = "|".join(_account(c, n) for n, c in _ACCOUNTS.items())
 #: Bank accounts need no context.  Older, shorter cards and phone numbers
 #: without a country code are too common as plain numbers to count without it.
 FURTHER = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:(?:{_IBAN})(?![A-Za-z0-9])"
+         r"|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))",
          _sure(lambda m: mod97(F.replace(m, F.lit(" "), F.lit(""))))),
     Kind("short_card", r"(?<![0-9+-])[0-9](?:[\x20-]?[0-9]){12,14}(?![\x20-]?[0-9])",
          lambda m: F.when(luhn(_digits(m)), 0.25).otherwise(-1.0), r"(?i)\b(card|visa|amex|credit|debit|karte|carte|tarjeta)\b"),
-    Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{2,5}\)?[\x20/-][0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9.-])",
+    Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{2,5}\)?[\x20/-][0-9]{3,4}[\x20-]?[0-9]{3,5}(?![0-9-]|\.[0-9])",
          lambda m: F.when(F.length(_digits(m)).between(8, 12), 0.25).otherwise(-1.0), r"(?i)\b(phone|tel|mobile|call|fax|telefon|téléphone|teléfono)\b"),
 )
 
@@ -113,13 +132,20 @@ def _proposals(text: Column, kind: Kind) -> Column:
 
     def spans(parts: Column) -> Column:
         gaps, matches = parts["gaps"], parts["matches"]
+
+        def before_match(i: Column) -> Column:
+            # The end of the text before a match, earlier matches included.
+            earlier = [F.coalesce(F.concat(F.right(F.get(gaps, i - back), F.lit(NEARBY)), F.get(matches, i - back)), F.lit(""))
+                       for back in range(MATCHES_NEARBY, 0, -1)]
+            return F.right(F.concat(*earlier, F.right(gaps[i], F.lit(NEARBY))), F.lit(NEARBY))
+
         sizes = F.transform(matches, lambda m, i: (F.length(gaps[i]) + F.length(m)).cast("long"))
 
         def placed(before: Column) -> Column:
             return F.transform(matches, lambda m, i: F.struct(
                 (before[i] + F.length(gaps[i])).alias("start"),
                 (before[i] + F.length(gaps[i]) + F.length(m)).alias("end"),
-                (kind.score(m) + (F.when(F.right(gaps[i], F.lit(NEARBY)).rlike(kind.context), 0.5).otherwise(0.0)
+                (kind.score(m) + (F.when(before_match(i).rlike(kind.context), 0.5).otherwise(0.0)
                                   if kind.context else 0.0)).alias("score")))
 
         return F.filter(let(let(sizes, _running_total), placed), lambda s: s["score"] >= ENOUGH)
