@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from tidemark.llm import decontaminate, jobs, language, personal_data, sentencepiece, simhash
 from tidemark.settings import fresh_folder
 
-#: Share of its words that must be in a document's language.
+#: Mean certainty about the language of its single words that a document must reach.
 CLEAR_LANGUAGE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter or without a prevailing language."""
+    """Drop documents without a letter or in no recognised language.  Texts
+    that mix known languages stay."""
     model = language.train(docs)
     others = F.struct(*[c for c in docs.columns if c != "text"])
     found = language.identify(docs.select("text", others.alias("__others")), model)
-    clear = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= CLEAR_LANGUAGE))
+    clear = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("certainty") >= CLEAR_LANGUAGE))
     return clear.select("text", "__others.*").select(*docs.columns)
 
 

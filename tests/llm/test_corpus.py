@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import (
     chain_crf, chat, decontaminate, html_text, language, personal_data, repeats, sentencepiece, simhash, url_filter, vector_search)
 from tidemark.llm.components import components
@@ -296,6 +297,16 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in language.identify(docs(spark, texts), untrained).collect()} == {"und"}
 
 
+def test_clean_mixed_texts_stay(spark):
+    words = {"en": "river stone quiet morning window paper", "fr": "fleuve pierre calme matinée fenêtre papier", "de": "fluss stein ruhig morgen fenster blatt"}
+    text = lambda lang, i, n=60: " ".join(random.Random(i).choice(words[lang].split()) for _ in range(n))
+    known = [(i, text(lang, i), lang) for i in range(90) for lang in [list(words)[i % 3]]]
+    mixed = " ".join([text("en", 1000, 40), text("fr", 1001, 30), text("de", 1002, 30)])
+    frame = spark.createDataFrame([*known, (100, mixed, "en"), (101, "12 …", "en"), (102, None, "en")], TEXT)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, frame, "").collect()}
+    assert kept == {*range(90), 100}
+
+
 # URLs ---------------------------------------------------------------------
 
 def test_url_rules_and_parts(spark):

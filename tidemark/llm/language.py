@@ -27,7 +27,8 @@ FEATURES = 1 << 18
 #: Labelled documents that training reads for each language, about, and the
 #: characters of each: the bound on the training sample.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 200, 3000
-LANGUAGE_COLUMNS = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+LANGUAGE_COLUMNS = T.StructType([
+    T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("certainty", T.DoubleType())])
 
 _RANDOM = np.random.default_rng(7)
 _BYTE = _RANDOM.integers(1, 1 << 32, 256, dtype=np.uint32)
@@ -96,10 +97,11 @@ class LanguageModel:
         starts = np.append(True, found.text_of[1:] != found.text_of[:-1])
         return chain_crf.marginals(emissions.astype(float), starts, self.transitions)
 
-    def documents(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language of each text, and the share of its words that are in it."""
+    def documents(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language of each text, the share of its words that are in it, and
+        how sure the languages of its single words are."""
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         found = word_features(texts)
         words = self.words(found)
         shares = np.stack([np.bincount(found.text_of, words[:, j], len(texts)) for j in range(len(self.languages))], 1)
@@ -108,7 +110,9 @@ class LanguageModel:
         score = np.where(total > 0, shares.max(1) / np.maximum(total, 1e-9), 0.0)
         names = [self.languages[b] if n and _LETTER.search(t or "") else UNDETERMINED
                  for b, n, t in zip(best, total, texts.to_pylist())]
-        return names, np.clip(np.where(np.array(names) == UNDETERMINED, 0.0, score), 0.0, 1.0)
+        certainty = np.bincount(found.text_of, words.max(1), len(texts)) / np.maximum(total, 1e-9)
+        known = np.array(names) != UNDETERMINED
+        return names, np.clip(np.where(known, score, 0.0), 0.0, 1.0), np.clip(np.where(known, certainty, 0.0), 0.0, 1.0)
 
 
 def fit(texts: list[str], languages: list[str], seed: int = 11) -> LanguageModel:
@@ -164,16 +168,18 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text: str = "text", lang:
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every document.
+    """Add ``lang_pred``, ``score`` and ``certainty`` to every document.
 
     ``score`` is the share of the text's words in that language, from 0 to 1.
-    A text that is null or has no letter is ``und`` with score 0.  Repeated
+    ``certainty`` is the mean probability of each word's own best language: it
+    stays high where a text changes between known languages.  A text that is
+    null or has no letter is ``und``, with 0 for both.  Repeated
     rows get equal results; an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        names, scores = shared.value.documents(texts)
-        return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+        names, *scores = shared.value.documents(texts)
+        return [pa.array(names, pa.string()), *(pa.array(s, pa.float64()) for s in scores)]
 
     return add_columns(docs, text, LANGUAGE_COLUMNS, compute, keep)
