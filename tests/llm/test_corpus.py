@@ -327,3 +327,10 @@ def test_url_model_on_unseen_hosts(spark):
     model = url_filter.train(urls.where("page_id < 300"))
     got = model.judge(urls.where("page_id >= 300")).select(F.avg(((F.col("judged") == "block").cast("int") == F.col("label")).cast("int"))).first()[0]
     assert got > 0.95
+
+
+def test_url_model_learns_rare_labels(spark):
+    rows = [(i, f"http://casino-{i}-99.example.com/a/b?x=1&y=2" if i % 1000 == 7 else f"https://quiet.example.org/{i}") for i in range(4000)]
+    urls = url_filter.label_by_words(url_filter.with_parts(spark.createDataFrame(rows, "page_id long, url string")))
+    judged = url_filter.train(urls, sample=100).judge(urls).where("judged = 'block'")
+    assert {r.page_id for r in judged.collect()} == {7, 1007, 2007, 3007}

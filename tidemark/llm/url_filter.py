@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 #: adult and spam hosts.  URLs are labelled by them for training; the trees
 #: never see the words.
 BLOCKED_WORDS = "casino|poker|bets?|pills?|pharma|viagra|ads?|track(er|ing)?|adult|porn|xxx|spam|warez"
-#: Labelled URLs that training reads, about.
+#: Labelled URLs that training reads, about; a rare label has up to half as many besides.
 SAMPLE = 20_000
 
 
@@ -116,21 +116,29 @@ def label_by_words(urls: DataFrame, words: str = BLOCKED_WORDS) -> DataFrame:
 
 def train(labelled: DataFrame, url: str = "url", sample: int = SAMPLE) -> UrlModel:
     """Fit trees on about ``sample`` rows of ``labelled``, which has ``host``,
-    ``path`` and ``label`` (1: block).  Rows with a null label are left out."""
+    ``path`` and ``label`` (1: block).  Rows with a null label are left out.
+
+    Each label is drawn separately, so that a rare one is not missed, and
+    weighted by its share of all rows."""
     usable = labelled.where(F.col("label").isNotNull() & (F.col("host") != ""))
     suffixes = usable.groupBy(F.substring_index("host", ".", -1).alias("__suffix")).agg(
         F.avg("label").alias("__suffix_share"), F.log1p(F.count("*")).alias("__suffix_seen"))
-    total = usable.count()
+    sizes = {r[0]: r[1] for r in usable.groupBy("label").count().collect()}
+    share, weight = F.lit(0.0), F.lit(1.0)
+    for label, size in sizes.items():
+        part = min(1.0, max(sample / sum(sizes.values()), sample / 2 / size))
+        share = F.when(F.col("label") == label, part).otherwise(share)
+        weight = F.when(F.col("__label") == label, 1 / part).otherwise(weight)
     draw = F.pmod(F.xxhash64(url), F.lit(1 << 30)) / float(1 << 30)
-    rows = _features(usable.where(draw < sample / max(1, total)).select(url, "host", "path", F.col("label").cast("double").alias("__label")), suffixes, url)
+    rows = _features(usable.where(draw < share).select(url, "host", "path", F.col("label").cast("double").alias("__label")), suffixes, url)
     columns = [f"__{name}" for name in lexical_features()] + ["__suffix_share", "__suffix_seen"]
-    rows = rows.select("__label", *columns).coalesce(4).cache()
+    rows = rows.select("__label", weight.alias("__weight"), *columns).coalesce(4).cache()
     try:
         if rows.select("__label").distinct().count() < 2:
             return UrlModel(suffixes, None)
         trees = Pipeline(stages=[
             VectorAssembler(inputCols=columns, outputCol="__features"),
-            GBTClassifier(labelCol="__label", featuresCol="__features", predictionCol="__blocked",
+            GBTClassifier(labelCol="__label", featuresCol="__features", weightCol="__weight", predictionCol="__blocked",
                           maxIter=8, maxDepth=4, seed=1)])
         return UrlModel(suffixes, trees.fit(rows))
     finally:
