@@ -155,6 +155,13 @@ def test_article_of_a_page(spark, pages):
     assert got[2] == got[3] == "" and got[5] == "cut"
 
 
+def test_head_without_end_tag():
+    found = lambda page: [b.text for b in html_text.blocks(page)]
+    assert found("<html><head><meta charset=utf-8><title>T</title>\n<style>p {}</style><h1>News</h1><p>All of it.") == ["News", "All of it."]
+    assert found("<head><title>T</title> Plain text<p>More") == ["Plain text", "More"]
+    assert found("<head><title>T</title><noscript><p>No</p></noscript></head><body><p>Yes</body>") == ["Yes"]
+
+
 def test_best_labels_and_marginals_equal_enumeration():
     from itertools import product
 

@@ -35,6 +35,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Tags whose content is no text of the page.
 SILENT = frozenset("script style noscript template title head iframe object svg select textarea".split())
 RAW = frozenset("script style title textarea".split())
+#: Tags that leave an open head open.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta script style noscript noframes template".split())
 #: Tags, and parts of class names and ids, by which pages name what is not their article.
 ASIDE = re.compile(
     r"nav|menu|header|footer|sidebar|aside|widget|banner|advert|\bads?\b|promo|sponsor|cookie|consent|notice|alert|form|"
@@ -74,7 +76,8 @@ def blocks(page: str) -> list[Block]:
     """Leaf blocks of a page, in page order.
 
     Unclosed and stray tags are taken as browsers do: a new paragraph or list
-    item ends an open one, and a closing tag ends what is open inside it.  A
+    item ends an open one, and a closing tag ends what is open inside it.  Text
+    or a tag that cannot stand in a head ends an open one.  A
     tag that is cut off at the page's end is dropped.
     """
     state = _Page()
@@ -82,6 +85,8 @@ def blocks(page: str) -> list[Block]:
     while at <= len(page):
         found = _TAG.search(page, at)
         piece = page[at: found.start() if found else len(page)]
+        if piece.strip() and state.stack and state.stack[-1][0] == "head":
+            state.stack.pop()
         silent = any(t in SILENT for t, _ in state.stack)
         if piece and not silent:
             state.pieces.append(piece)
@@ -101,6 +106,8 @@ def blocks(page: str) -> list[Block]:
                     del state.stack[i:]
                     break
             continue
+        if tag not in IN_HEAD and state.stack and state.stack[-1][0] == "head":
+            state.stack.pop()
         if tag in VOID or found[3].endswith("/") and tag not in RAW:
             continue
         if tag == "body":
