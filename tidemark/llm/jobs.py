@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    chat, decontaminate, html_text, language, personal_data, repeats, sentencepiece, simhash, url_filter, vector_search)
+    chat, decontaminate, html_text, language, personal_data, repeats, sentencepiece, simhash, token_alignment, url_filter, vector_search)
 
 #: Documents whose id has this remainder (by CRC-32, modulo 5) never train the language model.
 HELD_OUT = 0
@@ -95,3 +95,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     urls = _table(spark, folder, "pages").select("page_id", "url")
     model = url_filter.train(url_filter.label_by_words(url_filter.with_parts(urls)))
     return url_filter.filter_urls(urls, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_translations(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens in one vocabulary meet those in another:
+    counts, links whose pair of ids is the most common, and a digest of the groups."""
+    return token_alignment.align(_table(spark, folder, "documents"))
