@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    chat, decontaminate, html_text, language, personal_data, repeats, sentencepiece, simhash, token_alignment, url_filter, vector_search)
+    chat, decontaminate, html_text, language, manifest, personal_data, repeats, sentencepiece, simhash, token_alignment, url_filter, vector_search)
 
 #: Documents whose id has this remainder (by CRC-32, modulo 5) never train the language model.
 HELD_OUT = 0
@@ -101,3 +101,19 @@ def token_translations(spark: SparkSession, folder: str) -> DataFrame:
     """How each document's tokens in one vocabulary meet those in another:
     counts, links whose pair of ids is the most common, and a digest of the groups."""
     return token_alignment.align(_table(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a hash tree over the corpus, and whether the
+    document still has it after its line breaks were lost: of about half the
+    documents, chosen by id, the check sees the text without line breaks."""
+    docs = _table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    damaged = F.replace("text", F.lit("\n"), F.lit(""))
+    lost = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    leaves = docs.select("doc_id", "source", manifest.leaf_hash(*fields, "text").alias("leaf"),
+                         F.when(lost, manifest.leaf_hash(*fields, damaged)).alias("changed"))
+    found = manifest.build_manifest(leaves.withColumn("changed", F.coalesce("changed", "leaf")), "source", "doc_id", "leaf", "changed")
+    proof = F.array_join(F.transform("beside", lambda level: F.concat(level["left"], level["right"])), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), F.element_at("copied", -1).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
