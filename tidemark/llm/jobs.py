@@ -3,11 +3,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    chat, decontaminate, html_text, language, manifest, personal_data, repeats, sentencepiece, simhash, token_alignment, url_filter, vector_search)
+    chat, credentials, decontaminate, html_text, language, manifest, personal_data, repeats, sentencepiece, simhash, token_alignment, url_filter, vector_search)
 
 #: Documents whose id has this remainder (by CRC-32, modulo 5) never train the language model.
 HELD_OUT = 0
@@ -117,3 +117,18 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     proof = F.array_join(F.transform("beside", lambda level: F.concat(level["left"], level["right"])), "")
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), F.element_at("copied", -1).alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the kinds with a fixed pattern, a
+    digest of their spans, and all spans as kind:start:end."""
+    found = credentials.find_secrets(_table(spark, folder, "documents"), keep=["doc_id"])
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.BASE]
+    return found.select("doc_id", *counts, F.sha2(written(of(*credentials.BASE)), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans"))
