@@ -9,6 +9,8 @@ left out of time-based results.  Null is a key value of its own throughout.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from tidemark.operators.validation import department_mismatches
 from tidemark.operators.windows import sliding_counts, tumbling_counts
 from tidemark.plans._common import admissions, departments, timed_admissions
 from tidemark.settings import fresh_folder
+from tidemark.sources.replay import record_arrivals, replay_arrivals
+from tidemark.streaming.run import AVAILABLE_NOW, drain, stop_after
+from tidemark.streaming.sinks import read_upserted, sink_upsert
 
 SESSION_GAP = "10 seconds"
 WATERMARK_DELAY = "30 seconds"
@@ -120,10 +125,10 @@ def sessions_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     return _department_sessions(kept, SESSION_GAP)
 
 
-def sessions_restart(spark: SparkSession, folder: str, stop_after: float = 0.5) -> DataFrame:
+def sessions_restart(spark: SparkSession, folder: str, stop_at: float = 0.5) -> DataFrame:
     """The watermarked sessions in two runs.
 
-    The first takes the files that landed in the first ``stop_after`` of the
+    The first takes the files that landed in the first ``stop_at`` of the
     recorded span, and saves its sessions below the shared folder.  The second
     goes on from these with the files that came later: a saved session counts
     as one long admission, which later rows may extend or join to others.  The
@@ -132,7 +137,7 @@ def sessions_restart(spark: SparkSession, folder: str, stop_after: float = 0.5)
     kept, _ = _watermarked(admissions(spark, folder), F.lit(to_micros(SESSION_GAP)))
     first, last = admissions(spark, folder).agg(
         F.min(F.unix_micros("received")), F.max(F.unix_micros("received"))).first()
-    stop = (first or 0) + int(((last or 0) - (first or 0)) * stop_after)
+    stop = (first or 0) + int(((last or 0) - (first or 0)) * stop_at)
     before = F.unix_micros("received") <= stop
     saved_at = fresh_folder(spark, "saved-sessions")
     _department_sessions(kept.where(before), SESSION_GAP).write.parquet(saved_at)
@@ -202,13 +207,30 @@ def window_counts_append(spark: SparkSession, folder: str) -> DataFrame:
     return _final_only(tumbling_counts(kept, "event_time", "10 seconds"), final, "window_end")
 
 
-def window_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of 10-second counts per department that merging each batch's
-    changed windows keeps current, open windows included."""
+def window_counts_upsert(spark: SparkSession, folder: str, stops: Sequence[int] = (2,)) -> DataFrame:
+    """The table of 10-second counts per department, open windows included,
+    kept current by merging the windows that each batch changes.
+
+    Rows that the watermark of their file drops are left out first; the others
+    are replayed in order of arrival.  The query is stopped after each number of
+    batches in ``stops`` and goes on from its checkpoint."""
     kept, _ = _watermarked(
         admissions(spark, folder), window_end_us("event_time", "10 seconds") - F.unix_micros("event_time")
     )
-    return tumbling_counts(kept, "event_time", "10 seconds", keys=["DID"])
+    out = fresh_folder(spark, "window-counts")
+    record_arrivals(kept.select("received", "src_file", "event_time", "DID"), f"{out}/arrivals", ["received", "src_file"])
+    # A batch holds several files, so this watermark is never ahead of a file's
+    # own: it only lets go of windows that no row can reach.
+    rows = replay_arrivals(spark, f"{out}/arrivals").withWatermark("event_time", WATERMARK_DELAY)
+    counts = tumbling_counts(rows, "event_time", "10 seconds", keys=["DID"])
+
+    def merge():
+        return sink_upsert(counts, f"{out}/table", f"{out}/checkpoint", trigger=AVAILABLE_NOW, keys=["window_start", "DID"])
+
+    for batches in stops:
+        stop_after(merge(), batches)
+    drain(merge())
+    return read_upserted(spark, f"{out}/table", ["window_start", "DID"]).select(counts.columns)
 
 
 def approx_patients_per_department(spark: SparkSession, folder: str) -> DataFrame:

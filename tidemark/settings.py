@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,19 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     )
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries first started inside this block keep their state in RocksDB (see
+    :func:`use_rocksdb_state`); the session's own setting comes back after it."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    use_rocksdb_state(spark)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

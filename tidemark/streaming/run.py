@@ -27,6 +27,20 @@ def drain(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery
     return query
 
 
+def stop_after(query: StreamingQuery, batches: int) -> bool:
+    """Stop a query once it has finished so many micro-batches, as a planned
+    stop would.  A batch that has begun is cut off; the next run repeats it.
+    Returns whether the query was still going."""
+    while query.isActive:
+        # Progress is also reported while no data comes.
+        if len({p.batchId for p in query.recentProgress if p.numInputRows}) >= batches:
+            query.stop()
+            return True
+        query.awaitTermination(0.05)
+    drain(query)
+    return False
+
+
 def with_trigger(writer, trigger: dict | None):
     """Apply ``trigger`` keyword arguments to a ``DataStreamWriter``."""
     return writer.trigger(**trigger) if trigger else writer

@@ -12,7 +12,7 @@ batch replaces itself.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,52 +154,86 @@ def sink_snapshot(
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete result that :func:`sink_snapshot` has written."""
-    files, folder = open_path(spark, path)
-    done = [
-        int(status.getPath().getName().removeprefix("batch_id="))
-        for status in files.listStatus(folder)
-        if files.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-    ]
+    done = _done_batches(spark, path)
     if not done:
         raise FileNotFoundError(f"no complete result below {path}")
-    return spark.read.parquet(_per_batch(path, max(done)))
+    return spark.read.parquet(_per_batch(path, done[-1]))
 
 
 def sink_change_log(
-    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, mode: str = UPDATE
+    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, mode: str = UPDATE,
+    summary: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Record all rows that each batch gives, with the ``batch_id``, in a
     table under ``path``: the changed ones in update mode, the final ones in
-    append mode."""
+    append mode.  With ``summary``, record what it makes of them instead."""
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_per_batch(path, batch_id))
+        (summary(batch) if summary else batch).write.mode("overwrite").parquet(_per_batch(path, batch_id))
 
     w = df.writeStream.foreachBatch(record).outputMode(mode).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
 
 
 def sink_upsert(
-    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+    keys: Sequence[str] | None = None, compact_every: int = 50,
 ) -> StreamingQuery:
     """Merge each batch's changed rows into the table at ``path`` by key.
 
     Changes are stored per batch; :func:`read_upserted` resolves the current
     table as the newest change of every key (merge on read), so no batch
-    rewrites the whole table and a replayed batch cannot count twice.
+    rewrites the whole table and a replayed batch cannot count twice.  With
+    ``keys``, every ``compact_every`` batches the current table is stored too,
+    and readers need only the changes since.
     """
-    return sink_change_log(df, path, checkpoint, trigger)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(_per_batch(path, batch_id))
+        if keys and batch_id and batch_id % compact_every == 0:
+            current = _current(spark, path, keys, before=batch_id)
+            current.write.mode("overwrite").parquet(_per_batch(_compacted(path), batch_id))
 
-def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a :func:`sink_upsert` folder: per key, the row of
-    the latest batch that changed it."""
+    w = df.writeStream.foreachBatch(merge).outputMode(UPDATE).option("checkpointLocation", checkpoint)
+    return with_trigger(w, trigger).start()
+
+
+def _compacted(path: str) -> str:
+    return f"{path.rstrip('/')}-compacted"
+
+
+def _done_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batches with a complete result below ``path``, ascending."""
+    files, folder = open_path(spark, path)
+    if not files.exists(folder):
+        return []
+    return sorted(
+        int(status.getPath().getName().removeprefix("batch_id="))
+        for status in files.listStatus(folder)
+        if files.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    )
+
+
+def _current(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The newest change of every key, from the last compacted table (older
+    than batch ``before``, if given) and the changes since."""
+    bases = [b for b in _done_batches(spark, _compacted(path)) if before is None or b < before]
     log = read_batches(spark, path)
+    if bases:
+        base = spark.read.parquet(_per_batch(_compacted(path), bases[-1])).withColumn("batch_id", F.lit(bases[-1]))
+        log = log.where(F.col("batch_id") > bases[-1]).unionByName(base)
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, "_row.*")
 
 
+def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The current table of a :func:`sink_upsert` folder: per key, the row of
+    the latest batch that changed it."""
+    return _current(spark, path, keys)
+
+
 def sink_routes(
     df: DataFrame,
     routes: Mapping[str, Column],
