@@ -16,6 +16,9 @@ from tidemark.functions._cols import as_col
 ADMISSION_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 ADMISSION_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}(Z|[+-]\d{2}(\d{2})?)$"
 
+# The same with blanks around it, any fraction up to microseconds or none, and a colon in the offset.
+LOOSE_TIME_SHAPE = r"^ *\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}(:?\d{2})?) *$"
+
 # Device times: minutes, optional seconds and fraction, optional Z; always UTC.
 DEVICE_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?Z?$"
 
@@ -45,3 +48,11 @@ def parse_device_time(text: str | Column) -> Column:
     with_seconds = F.when(F.length(bare) == 16, F.concat(bare, F.lit(":00"))).otherwise(bare)
     parsed = F.try_to_timestamp(F.concat(with_seconds, F.lit("Z")))
     return F.when(c.rlike(DEVICE_TIME_SHAPE), parsed)
+
+
+def parse_loose_time(text: str | Column) -> Column:
+    """An admission's ``Fecha`` as UTC, also where its fraction, offset or blanks
+    differ from what :func:`parse_admission_time` takes."""
+    c = as_col(text)
+    offset = F.regexp_replace(F.trim(c), r"([+-]\d{2}):?(\d{2})$", "$1:$2")
+    return F.when(c.rlike(LOOSE_TIME_SHAPE), F.try_to_timestamp(F.regexp_replace(offset, r"([+-]\d{2})$", "$1:00")))

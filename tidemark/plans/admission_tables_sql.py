@@ -39,3 +39,33 @@ WITH h AS (SELECT DID, t // 3600000000 AS h, count(*) AS n FROM {_TIMED} GROUP B
 u AS (SELECT *, coalesce(sum(n) OVER (PARTITION BY DID ORDER BY h RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0) / 24 AS usual FROM h)
 SELECT DID, make_timestamp(h * 3600000000) AS hour_start, n AS count, usual, CASE WHEN usual > 0 THEN n / usual END AS ratio FROM u
 """
+
+# Every timed row is copied into the 720 windows that hold it.
+PEAK_HOURS = f"""
+WITH held AS (
+  SELECT DID, (t // 5000000 - i) * 5000000 AS s
+  FROM (SELECT DID, {FECHA_US} AS t FROM admissions), range(720) r(i) WHERE t IS NOT NULL),
+counts AS (SELECT DID, s, count(*) AS n FROM held GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY DID, s // 86400000000 ORDER BY n DESC, s) AS place FROM counts)
+SELECT DID, make_timestamp(s)::DATE, make_timestamp(s), n FROM ranked WHERE place = 1
+"""
+
+_LOOSE_US = (
+    "(CASE WHEN regexp_full_match(Fecha, ' *\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}(:?\\d{2})?) *') "
+    "THEN epoch_us(try_strptime(regexp_replace(regexp_replace(trim(Fecha, ' '), 'Z$', '+00'), '(:\\d{2})([+-])', '\\1.0\\2'), '%Y-%m-%dT%H:%M:%S.%f%z')) END)"
+)
+
+REPAIR = f"""
+WITH failing AS (
+  SELECT DISTINCT NSS, Nom, DID, DNom, Fecha FROM admissions
+  WHERE NSS IS NULL OR Nom IS NULL OR DID IS NULL OR DNom IS NULL OR Fecha IS NULL
+     OR DID NOT IN (SELECT DID FROM departments) OR {FECHA_US} IS NULL),
+named AS (SELECT lower(trim(DNom, ' ')) AS name, min(DID) AS by_name FROM departments GROUP BY 1 HAVING count(*) = 1),
+found AS (
+  SELECT f.*, coalesce(d.DID, by_name) AS new_DID, {_LOOSE_US} AS t
+  FROM failing f LEFT JOIN (SELECT DID FROM departments) d ON f.DID = d.DID LEFT JOIN named ON name = lower(trim(f.DNom, ' '))),
+judged AS (
+  SELECT *, CASE WHEN NSS IS NULL OR Nom IS NULL THEN 'no_patient' WHEN new_DID IS NULL THEN 'no_department' WHEN t IS NULL THEN 'no_time' END AS reason
+  FROM found)
+SELECT NSS, Nom, DID, DNom, Fecha, CASE WHEN reason IS NULL THEN new_DID END, make_timestamp(CASE WHEN reason IS NULL THEN t END), reason FROM judged
+"""

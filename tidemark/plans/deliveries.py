@@ -20,7 +20,7 @@ from tidemark.operators import aggregates as agg
 from tidemark.operators.records import conform_schema, decode_messages, tag_partition
 from tidemark.operators.validation import validate_admissions, validate_device_actions
 from tidemark.plans._common import ADMISSION_ARRIVAL, DEVICE_ARRIVAL, departments
-from tidemark.plans.text_lines import ADMISSION_PORT, parse_admission_lines
+from tidemark.plans.text_lines import ADMISSION_PORT, TEXT_LINE_ARRIVAL, parse_admission_lines
 from tidemark.schemas import ADMISSION, ADMISSION_FILE_ROW, BROKER_RECORD, TICK
 from tidemark.settings import fresh_folder, use_utc
 from tidemark.sources.tables import read_table, stream_table
@@ -38,14 +38,6 @@ from tidemark.streaming.sinks import (
 )
 from tidemark.streaming.writers import JsonLinesRowWriter
 
-TEXT_LINE_ARRIVAL = StructType(
-    [
-        StructField("value", StringType()),
-        StructField("port", IntegerType()),
-        StructField("received", TimestampType()),
-    ]
-)
-
 ARCHIVED_RECORD = StructType(
     [
         BROKER_RECORD["topic"],

@@ -20,7 +20,7 @@ from tidemark.operators.sessions import sessions
 from tidemark.operators.validation import DEVICE_ACTIONS, validate_device_actions
 from tidemark.operators.windows import sliding_counts, tumbling_counts
 from tidemark.plans._common import DEVICE_ARRIVAL, device_actions, timed_actions
-from tidemark.settings import fresh_folder, use_utc
+from tidemark.settings import fresh_folder, rocksdb_state, use_utc
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.run import APPEND, AVAILABLE_NOW, drain
 from tidemark.streaming.sinks import read_batches, sink_change_log
@@ -120,10 +120,23 @@ def open_close_pairs(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "device-moments")
     arriving = timed_actions(stream_table(spark, folder, "device_actions", DEVICE_ARRIVAL))
     moments = arriving.where(F.col("id").isNotNull() & F.col("action").isin(*DEVICE_ACTIONS)).select("id", "action", "event_time")
-    drain(sink_change_log(moments.dropDuplicates(), f"{out}/moments", f"{out}/checkpoint", trigger=AVAILABLE_NOW, mode=APPEND))
+    with rocksdb_state(spark):
+        query = sink_change_log(moments.dropDuplicates(), f"{out}/moments", f"{out}/checkpoint", trigger=AVAILABLE_NOW, mode=APPEND)
+    drain(query)
 
     stored = read_batches(spark, f"{out}/moments")
     opens = stored.where("action = 'open'").select("id", F.col("event_time").alias("open_time"))
     closes = stored.where("action = 'close'").select("id", F.col("event_time").alias("close_time"))
     pairs = join_nearest(opens, closes, "id", "open_time", "close_time", later=True)
     return pairs.withColumn("seconds", (F.unix_micros("close_time") - F.unix_micros("open_time")) / 1_000_000)
+
+
+def retention(spark: SparkSession, folder: str) -> DataFrame:
+    """For each day of first use, how many devices began on it and how many of
+    them were active on each later day."""
+    days = timed_actions(device_actions(spark, folder)).where(F.col("id").isNotNull()).select("id", F.to_date("event_time").alias("active_date"))
+    # One row per device and day, then one list of days per device.
+    used = days.distinct().groupBy("id").agg(F.collect_list("active_date").alias("dates"))
+    cells = used.select(F.array_min("dates").alias("first_date"), F.explode("dates").alias("active_date")).groupBy("first_date", "active_date").count()
+    began = cells.where("active_date = first_date").select("first_date", F.col("count").alias("devices"))
+    return cells.join(began, "first_date").select("first_date", "active_date", "devices", F.col("count").alias("active"))

@@ -93,3 +93,10 @@ n AS (SELECT id, action, t, min(t) FILTER (action = 'close') OVER (
 SELECT id, make_timestamp(t) AS open_time, make_timestamp(c) AS close_time, (c - t) / 1e6 AS seconds
 FROM n WHERE action = 'open'
 """
+
+RETENTION = f"""
+WITH used AS (SELECT DISTINCT id, make_timestamp(t)::DATE AS day FROM ({_TIMED}) WHERE t IS NOT NULL AND id IS NOT NULL),
+began AS (SELECT id, min(day) AS first_date FROM used GROUP BY id),
+cells AS (SELECT first_date, day, count(*) AS active FROM used JOIN began USING (id) GROUP BY ALL)
+SELECT first_date, day, (SELECT count(*) FROM began b WHERE b.first_date = c.first_date), active FROM cells c
+"""

@@ -7,12 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions._cols import evaluate_once
+from tidemark.functions.records import parse_json, to_text
+from tidemark.operators import broker
 from tidemark.operators.validation import ADMISSION_FIELDS
-from tidemark.plans._common import admissions, timed_admissions
-from tidemark.settings import fresh_folder
+from tidemark.plans._common import ADMISSION_ARRIVAL, admissions, timed_admissions
+from tidemark.plans.messages import ADMISSIONS_TOPIC
+from tidemark.plans.text_lines import ADMISSION_PORT, TEXT_LINE_ARRIVAL
+from tidemark.schemas import ADMISSION, BROKER_RECORD
+from tidemark.settings import fresh_folder, rocksdb_state, use_utc
 from tidemark.sources.replay import record_arrivals, replay_arrivals
+from tidemark.sources.tables import stream_table
 from tidemark.streaming.run import APPEND, AVAILABLE_NOW, UPDATE, drain, stop_after
-from tidemark.streaming.sinks import read_batches, sink_change_log
+from tidemark.streaming.sinks import read_batches, read_upserted, sink_change_log, sink_upsert
 
 FILE = ["received", "src_file"]
 #: Size of the quantile sketches.  Their ranks are wrong by about a tenth of a percentage point.
@@ -92,3 +99,30 @@ def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     return spread.where(F.col("rows").isNotNull()).select(
         "hour_start", "rows", "day_rows",
         *[F.kll_sketch_get_quantile_double("delays", F.lit(p / 100)).alias(f"p{p}_seconds") for p in PERCENTILES])
+
+
+def unified_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every admission once, whether it came in a file, on the socket or through
+    the broker: how often each feed brought it, and when it first came.
+
+    The three feeds are one stream into one table, which runs twice on its
+    checkpoint, as after a stop."""
+    use_utc(spark)
+    out = fresh_folder(spark, "unified-feed")
+    files = stream_table(spark, folder, "admissions", ADMISSION_ARRIVAL).select(*ADMISSION_FIELDS, F.lit("files").alias("feed"), "received")
+    lines = stream_table(spark, folder, "text_lines", TEXT_LINE_ARRIVAL).where(F.col("port") == ADMISSION_PORT)
+    recs = broker.subscribe(stream_table(spark, folder, "messages", BROKER_RECORD), ADMISSIONS_TOPIC)
+
+    def parsed(rows: DataFrame, text, feed: str, arrival: str) -> DataFrame:
+        records = evaluate_once(rows.select("value", F.col(arrival).alias("received")), "r", parse_json(text, ADMISSION))
+        return records.select("r.*", F.lit(feed).alias("feed"), "received").select(*files.columns)
+
+    feeds = files.unionByName(parsed(lines, F.col("value"), "socket", "received")).unionByName(parsed(recs, to_text("value"), "broker", "timestamp"))
+    some = F.coalesce(*[F.col(c).cast("string") for c in ADMISSION_FIELDS]).isNotNull()
+    counts = [F.count(F.when(F.col("feed") == feed, 1)).alias(feed) for feed in ("files", "socket", "broker")]
+    merged = feeds.where(some).groupBy(*ADMISSION_FIELDS).agg(*counts, F.min("received").alias("first_received"))
+    for _ in range(2):
+        with rocksdb_state(spark):
+            query = sink_upsert(merged, f"{out}/table", f"{out}/progress", AVAILABLE_NOW)
+        drain(query)
+    return read_upserted(spark, f"{out}/table", list(ADMISSION_FIELDS))

@@ -25,10 +25,10 @@ from tidemark.operators.records import conform_schema, decode_messages
 from tidemark.operators.validation import check_records
 from tidemark.operators.windows import tumbling_counts
 from tidemark.schemas import ADMISSION, BROKER_RECORD, DECODED_RECORD, DEVICE_ACTION_TEXT, TICK_PAYLOAD
-from tidemark.settings import fresh_folder, use_utc
+from tidemark.settings import fresh_folder, rocksdb_state, use_utc
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming.run import AVAILABLE_NOW, drain
-from tidemark.streaming.sinks import read_route, sink_routes
+from tidemark.streaming.sinks import read_route, read_upserted, sink_routes, sink_upsert
 
 ADMISSIONS_TOPIC = "ward-admissions"
 TRANSFERS_TOPIC = "ward-transfers"
@@ -164,3 +164,20 @@ def ward_relay(spark: SparkSession, folder: str) -> DataFrame:
     drain(sink_routes(checked, routes, f"{out}/topics", f"{out}/checkpoint", trigger=AVAILABLE_NOW))
     clean, dead = (read_route(spark, f"{out}/topics", name, checked.schema) for name in routes)
     return clean.unionByName(dead)
+
+
+def topic_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The last record of every key of every topic and partition, without
+    deleted keys: what a consumer needs instead of the whole topic.
+
+    The stream runs twice on one checkpoint, as after a stop."""
+    use_utc(spark)
+    out = fresh_folder(spark, "topic-snapshot")
+    keyed = stream_table(spark, folder, "messages", BROKER_RECORD).where(F.col("key").isNotNull())
+    last = keyed.groupBy("topic", "partition", "key").agg(F.max(F.struct("offset", "timestamp", "value")).alias("last")).select(
+        "topic", "partition", "key", "last.value", "last.offset", "last.timestamp")
+    for _ in range(2):
+        with rocksdb_state(spark):
+            query = sink_upsert(last, f"{out}/table", f"{out}/checkpoint", trigger=AVAILABLE_NOW)
+        drain(query)
+    return read_upserted(spark, f"{out}/table", ["topic", "partition", "key"]).where(F.col("value").isNotNull())

@@ -61,3 +61,12 @@ SOCKET_ADMISSIONS_TO_FILES = f"""
 SELECT * FROM ({_PARSED})
 WHERE NSS IS NOT NULL OR Nom IS NOT NULL OR DID IS NOT NULL OR DNom IS NOT NULL OR Fecha IS NOT NULL
 """
+
+WORD_TRENDS = f"""
+WITH counts AS (SELECT received::DATE AS day, word, count(*) AS n FROM ({_WORDS}) GROUP BY ALL),
+totals AS (SELECT day, sum(n) AS total FROM counts GROUP BY day)
+SELECT c.day, c.word, c.n, c.n / t.total, coalesce(b.n, 0) / p.total
+FROM counts c JOIN totals t USING (day) LEFT JOIN totals p ON p.day = c.day - 1
+LEFT JOIN counts b ON b.day = c.day - 1 AND b.word = c.word
+WHERE c.n * 1000 >= t.total
+"""
