@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
@@ -37,38 +38,108 @@ SILENT = frozenset("script style noscript template title head iframe object svg
 RAW = frozenset("script style title textarea".split())
 #: Tags that leave an open head open.
 IN_HEAD = frozenset("html head title base basefont bgsound link meta script style noscript noframes template".split())
-#: Tags, and parts of class names and ids, by which pages name what is not their article.
-ASIDE = re.compile(
-    r"nav|menu|header|footer|sidebar|aside|widget|banner|advert|\bads?\b|promo|sponsor|cookie|consent|notice|alert|form|"
-    r"subscribe|newsletter|login|search|share|social|comment|reply|discuss|related|recommend|breadcrumb|pager|copyright|legal")
-#: Parts of class names and ids by which pages name their article.
-ARTICLE = re.compile(r"article|content|main|post|entry|story|body|text")
+#: Tags that features name; all others count as one.
+STRUCTURE = frozenset(
+    "address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Tags, and words of class names and ids, by which pages name what is not their article.
+ASIDE = frozenset(
+    "nav navbar navigation topnav menu header footer sidebar aside widget banner advert advertisement advertising ad promo promotion "
+    "sponsor sponsored cookie consent notice alert form subscribe subscription newsletter login signup search share sharing social "
+    "comment commentlist reply discussion related recommended recommendation breadcrumb pager pagination copyright legal".split())
+#: Tags and words by which pages name their article.
+ARTICLE = frozenset("article articlebody content main maincontent post entry story body text".split())
+#: A class name that begins with one of these tells what the page has elsewhere, or lacks.
+ABOUT_PAGE = frozenset("has have with no without hide hidden is".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S)
+# Words of a name: runs of small letters, with a capital before them or not, or of capitals.
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
+def _mark(names: str) -> str | None:
+    """What the tag name, class names and ids in ``names`` say of their element:
+    ``aside``, ``article`` or nothing.  Only whole words count."""
+    words = set()
+    for name in names.split():
+        own = [w.lower() for w in _WORDS.findall(name)]
+        if own and (len(own) == 1 or own[0] not in ABOUT_PAGE):
+            words.update(own, [w[:-1] for w in own if w.endswith("s")])
+    return "aside" if words & ASIDE else "article" if words & ARTICLE else None
+
+
+class Element:
+    """An open element that can hold blocks, with the features of its place.
+
+    An element shares its features with the one around it unless it adds some,
+    so a page takes memory in proportion to its length, however deep it is.
+    """
+
+    __slots__ = ("around", "tag", "named", "features")
+
+    def __init__(self, around: Element | None, tag: str, names: str = ""):
+        # Names of the page as a whole say nothing about single blocks.
+        self.around, self.tag, self.named = around, tag, None if tag in ("html", "body") else _mark(names)
+        self.features = place_features(around.features if around else frozenset(), tag, self.named)
+
+    def path(self) -> list[tuple[str, str | None]]:
+        """Tag and naming of each element from the page's root to this one."""
+        out, element = [], self
+        while element:
+            out.append((element.tag, element.named))
+            element = element.around
+        return out[::-1]
+
+
+def place_features(around: frozenset[str], tag: str, named: str | None) -> frozenset[str]:
+    """Features of a place inside ``tag``, given those of the place around it."""
+    own = {f"in {tag if tag in STRUCTURE else 'other'}"}
+    marks = {named, None if tag in ("html", "body") else _mark(tag)} - {None}
+    if marks:
+        own.add("aside" if "aside" in marks else "article")
+    return around if own <= around else around | own
+
+
 @dataclass
 class Block:
-    """One leaf block: its text, the names of its ancestors, the characters inside links."""
+    """One leaf block: its text, the element that holds it, the characters inside links."""
 
     text: str
-    ancestors: tuple[str, ...]
+    element: Element | None
     linked: int
 
 
-@dataclass
 class _Page:
-    stack: list[tuple[str, str]] = field(default_factory=list)  # tag, its names
-    pieces: list[str] = field(default_factory=list)
-    linked: int = 0
-    blocks: list[Block] = field(default_factory=list)
+    """The open tags of a page and the blocks so far."""
+
+    def __init__(self):
+        self.stack: list[tuple[str, Element | None]] = []  # tag, the nearest element that can hold blocks
+        self.open: Counter[str] = Counter()
+        self.silent = 0
+        self.pieces: list[str] = []
+        self.linked = 0
+        self.blocks: list[Block] = []
+
+    def top(self) -> str | None:
+        return self.stack[-1][0] if self.stack else None
+
+    def push(self, tag: str, names: str) -> None:
+        around = self.stack[-1][1] if self.stack else None
+        self.stack.append((tag, around if tag in INLINE else Element(around, tag, names)))
+        self.open[tag] += 1
+        self.silent += tag in SILENT
+
+    def pop(self) -> None:
+        tag, _ = self.stack.pop()
+        self.open[tag] -= 1
+        self.silent -= tag in SILENT
 
     def close_block(self) -> None:
         if self.pieces:
             text = " ".join(html.unescape("".join(self.pieces)).split())
             if text:
-                self.blocks.append(Block(text, tuple(n for t, n in self.stack if t not in INLINE), self.linked))
+                self.blocks.append(Block(text, self.stack[-1][1] if self.stack else None, self.linked))
             self.pieces, self.linked = [], 0
 
 
@@ -85,12 +156,11 @@ def blocks(page: str) -> list[Block]:
     while at <= len(page):
         found = _TAG.search(page, at)
         piece = page[at: found.start() if found else len(page)]
-        if piece.strip() and state.stack and state.stack[-1][0] == "head":
-            state.stack.pop()
-        silent = any(t in SILENT for t, _ in state.stack)
-        if piece and not silent:
+        if state.top() == "head" and piece.strip():
+            state.pop()
+        if piece and not state.silent:
             state.pieces.append(piece)
-            if any(t == "a" for t, _ in state.stack):
+            if state.open["a"]:
                 state.linked += len(piece)
         if not found:
             break
@@ -101,22 +171,24 @@ def blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             state.close_block()
         if found[1]:
-            for i in range(len(state.stack) - 1, -1, -1):
-                if state.stack[i][0] == tag:
-                    del state.stack[i:]
-                    break
+            if state.open[tag]:
+                while state.top() != tag:
+                    state.pop()
+                state.pop()
             continue
-        if tag not in IN_HEAD and state.stack and state.stack[-1][0] == "head":
-            state.stack.pop()
+        if tag not in IN_HEAD and state.top() == "head":
+            state.pop()
         if tag in VOID or found[3].endswith("/") and tag not in RAW:
             continue
-        if tag == "body":
-            state.stack = [s for s in state.stack if s[0] not in SILENT]
+        if tag == "body" and state.silent:
+            kept = [t for t, _ in state.stack if t not in SILENT]
+            state.stack, state.open, state.silent = [], Counter(), 0
+            for t in kept:
+                state.push(t, "")
         if tag in ("p", "li", "dt", "dd", "tr", "td", "option") or tag[0] == "h" and tag[1:].isdigit():
-            while state.stack and (state.stack[-1][0] in INLINE or state.stack[-1][0] in (tag, "p")):
-                state.stack.pop()
-        names = " ".join(filter(None, (x for m in _NAMES.findall(found[3]) for x in m))).lower()
-        state.stack.append((tag, f"{tag} {names}".strip()))
+            while state.stack and (state.top() in INLINE or state.top() in (tag, "p")):
+                state.pop()
+        state.push(tag, " ".join(filter(None, (x for m in _NAMES.findall(found[3]) for x in m))))
         if tag in RAW:  # no markup inside
             end = re.compile(rf"</{tag}", re.I).search(page, at)
             at = end.start() if end else len(page)
@@ -124,16 +196,22 @@ def blocks(page: str) -> list[Block]:
     return state.blocks
 
 
-def ancestor_features(ancestors: tuple[str, ...]) -> list[str]:
+def element_features(element: Element | None) -> list[str]:
     """Features of the path from the page's root to a block."""
-    out = {f"in {a.split()[0]}" for a in ancestors}
-    out.add(f"parent {ancestors[-1].split()[0]}" if ancestors else "parent none")
-    for a in ancestors:
-        if ASIDE.search(a):
-            out.add("aside")
-        elif ARTICLE.search(a):
-            out.add("article")
-    return sorted(out)
+    return path_features([]) if element is None else sorted(element.features) + [_parent(element.tag, element.features)]
+
+
+def _parent(tag: str | None, place: frozenset[str]) -> str:
+    """The feature of a block's own element; a paragraph of an aside is not one of an article."""
+    return f"{'aside' if 'aside' in place else 'parent'} {'none' if tag is None else tag if tag in STRUCTURE else 'other'}"
+
+
+def path_features(path: list[tuple[str, str | None]]) -> list[str]:
+    """The features that an element at the end of this path would have."""
+    features: frozenset[str] = frozenset()
+    for tag, named in path:
+        features = place_features(features, tag, named)
+    return sorted(features) + [_parent(path[-1][0] if path else None, features)]
 
 
 def text_features(block: Block) -> list[str]:
@@ -168,7 +246,8 @@ class BlockModel:
         emissions = []
         for block in found:
             own = text_features(block)
-            a = self.known.get(block.ancestors) or self._score(block.ancestors, ancestor_features(block.ancestors))
+            place = (block.element.features, block.element.tag) if block.element else None
+            a = self.known.get(place) or self._score(place, element_features(block.element))
             b = self.known.get(key := "|".join(own)) or self._score(key, own)
             emissions.append((a[0] + b[0], a[1] + b[1]))
         labels = chain_crf.best_labels(emissions, self.transitions)
@@ -195,46 +274,64 @@ LAYOUTS = (
 )
 
 
-def _labelled(found: list[Block], labels: list[int]) -> list[tuple[list[str], int]]:
-    return [(ancestor_features(b.ancestors) + text_features(b), label) for b, label in zip(found, labels)]
+#: Names that pages give their body or a wrapper around everything; each layout is also learned inside these.
+WRAPPERS = ("", "has-sidebar", "platform", "navy-theme information", "page wrapper")
+
+#: A block for training: its text with the characters inside links, its path, and its label.
+_Example = tuple[Block, list[tuple[str, str | None]], int]
+
+
+def _rows(examples: list[_Example]) -> list[tuple[list[str], int]]:
+    return [(path_features(path) + text_features(block), label) for block, path, label in examples]
+
+
+def _path(block: Block) -> list[tuple[str, str | None]]:
+    return block.element.path() if block.element else []
+
+
+def _layout(page: str) -> list[_Example]:
+    return [(Block(b.text.lstrip("+"), b.element, b.linked), _path(b), int(b.text.startswith("+"))) for b in blocks(page)]
 
 
-def _layout(page: str) -> tuple[list[Block], list[int]]:
-    found = blocks(page)
-    labels = [int(b.text.startswith("+")) for b in found]
-    return [Block(b.text.lstrip("+"), b.ancestors, b.linked) for b in found], labels
+def _marked_up(page: str) -> list[_Example] | None:
+    """A page that marks its article by tag, labelled; None for others."""
+    out = []
+    for block in blocks(page):
+        path = _path(block)
+        features = path_features(path)
+        out.append((block, path, int(("in article" in features or "in main" in features) and "aside" not in features)))
+    return out if 0 < sum(label for *_, label in out) < len(out) else None
 
 
-def _marked_up(page: str) -> tuple[list[Block], list[int]] | None:
-    """Labels of a page that marks its article by tag, or None."""
-    found = blocks(page)
-    labels = [int(any(a.split()[0] in ("article", "main") for a in b.ancestors)
-                  and not any(ASIDE.search(a) for a in b.ancestors)) for b in found]
-    return (found, labels) if 0 < sum(labels) < len(labels) else None
+def _as_div(tag: str, named: str | None) -> tuple[str, str | None]:
+    """An element as pages have it that name their parts by class, not by tag."""
+    if tag in ("article", "main"):
+        return "div", named
+    return ("div", "aside") if tag in ASIDE else (tag, named)
 
 
 def fit(pages: list[str]) -> BlockModel:
     """Learn from the fixed layouts and from pages that mark their article.
 
-    Each of these pages is seen twice, the second time with the article's tag
-    taken away and an aside moved into the article, so that the model learns
-    from the other features as well.
+    Each of these pages is also seen with plain elements in place of those
+    tags, and with an aside moved into the article, so that the model learns from
+    the other features as well.
     """
     chains = []
     for page in LAYOUTS:
-        chains += [_labelled(*_layout(page))] * (1 + len(pages) // 10)
+        for name in WRAPPERS:
+            chains += [_rows(_layout(f"<body class='{name}'><div class='{name}'>{page}</div></body>"))] * (1 + len(pages) // 50)
     for page in pages:
         marked = _marked_up(page)
         if marked is None:
             continue
-        chains.append(_labelled(*marked))
-        found, labels = marked
-        first = labels.index(1)
-        asides = [b for b, label in zip(found, labels) if not label]
-        plain = [Block(b.text, tuple("div" if a.split()[0] in ("article", "main") else a for a in b.ancestors), b.linked) for b in found]
-        moved = Block(asides[0].text, found[first].ancestors[:-1] + asides[0].ancestors[-2:], asides[0].linked)
-        chains.append(_labelled(plain, labels))
-        chains.append(_labelled([*found[: first + 1], moved, *found[first + 1:]], [*labels[: first + 1], 0, *labels[first + 1:]]))
+        chains.append(_rows(marked))
+        first = [label for *_, label in marked].index(1)
+        aside, its_path, _ = next(e for e in marked if not e[2])
+        plain = [(b, [_as_div(*step) for step in path], label) for b, path, label in marked]
+        moved = (aside, marked[first][1][:-1] + its_path[-2:], 0)
+        chains.append(_rows(plain))
+        chains.append(_rows([*marked[: first + 1], moved, *marked[first + 1:]]))
     rows = [row for chain in chains for row in chain]
     starts = np.concatenate([np.arange(len(c)) == 0 for c in chains])
     features = [_hashed(names) for names, _ in rows]
