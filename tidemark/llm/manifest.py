@@ -152,7 +152,9 @@ def build_manifest(rows: DataFrame, group: str, order: str, leaf: str, changed:
     ``copied``, the nodes of the row's own version from the changed leaf up to
     its root.  Columns that have these names are replaced.
     """
-    leaves = _numbered(rows.drop("tree", "at", "size", "subroot", "root", "beside", "copied"), group, [order, leaf])
+    # Sorting reads its input twice, and the hashes come from whole rows.
+    hashed = cut_lineage(rows.drop("tree", "at", "size", "subroot", "root", "beside", "copied"))
+    leaves = _numbered(hashed, group, [order, leaf])
     storeys = _storeys(leaves.withColumn("node", F.col(leaf)), levels)
     groups = _numbered(storeys[-1].select("node", F.col("tree").alias("of"), F.lit(0).alias("all")), "all", ["of"])
     upper = _storeys(groups, levels)
