@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tidemark.functions._cols import as_col
 
@@ -18,14 +18,21 @@ def _let(value: Column, use) -> Column:
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+
+
+def _ends_with_its_object(c: Column) -> Column:
+    """Whether text that opens as an object is nothing but that object."""
+    # Were there more text, it would have to go on as both an array and an object do, with another element.
+    in_array = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT)) == 1
+    in_object = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string", _STRICT)["v"].isNotNull()
+    return in_array & in_object
+
+
 def is_json_object(text: str | Column) -> Column:
     """Whether text is one complete JSON object, blanks around it allowed."""
     c = as_col(text)
-    # The value must end where its object does: were there more text, it would
-    # have to go on as both an array and an object do, with another element.
-    in_array = F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", _STRICT)) == 1
-    in_object = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string", _STRICT)["v"].isNotNull()
-    return F.coalesce(c.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$") & in_array & in_object, F.lit(False))
+    return F.coalesce(c.rlike(_OBJECT) & _ends_with_its_object(c), F.lit(False))
 
 
 def parse_json(text: str | Column, schema: StructType | str) -> Column:
@@ -36,10 +43,35 @@ def parse_json(text: str | Column, schema: StructType | str) -> Column:
     number, boolean or object is no text.  A value that is not one complete
     object (truncated, trailing text, two objects, an array, a tombstone)
     gives nulls, never an error.  Blanks around the object are allowed.
+
+    A usual value is parsed once, as the only element of an array, into a
+    variant that gives both the fields and their types.  Values that this leaves
+    open are parsed anew: those with a name twice, or with a closing bracket, by
+    which the array could end early.
     """
     c = as_col(text)
     fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
+    def usual(whole: Column) -> Column:
+        def field(f) -> Column:
+            value = F.try_variant_get(whole, f"$[0]['{f.name}']", "variant")
+            return F.when(F.schema_of_variant(value) == _KINDS[type(f.dataType)], F.try_variant_get(value, "$", f.dataType.simpleString())).alias(f.name)
+
+        alone = F.try_variant_get(whole, "$[1]", "variant").isNull()
+        return F.when(whole.isNull() | c.contains("]"), _parse_again(c, fields)).when(alone, F.struct(*map(field, fields.fields)))
+
+    if not all(type(f.dataType) in _KINDS for f in fields.fields):
+        return F.when(c.rlike(_OBJECT), _parse_again(c, fields))
+    return F.when(c.rlike(_OBJECT), _let(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), usual))
+
+
+# The type that a JSON value must have for a field of each type.
+_KINDS = {StringType: "STRING", IntegerType: "BIGINT", LongType: "BIGINT"}
+
+
+def _parse_again(c: Column, fields: StructType) -> Column:
+    """The fields of any text that opens as an object, null if there is more to it."""
+
     def checked(parts: Column) -> Column:
         def field(f) -> Column:
             value = parts["parsed"][f.name]
@@ -52,7 +84,7 @@ def parse_json(text: str | Column, schema: StructType | str) -> Column:
         return F.struct(*map(field, fields.fields))
 
     parts = F.struct(F.from_json(c, fields, {"mode": "PERMISSIVE"}).alias("parsed"), F.try_parse_json(c).alias("whole"))
-    return F.when(is_json_object(c), _let(parts, checked))
+    return F.when(_ends_with_its_object(c), _let(parts, checked))
 
 
 def format_json(value: str | Column, timestamp_format: str | None = None) -> Column:
