@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tidemark.operators.lateness import drop_late, final_watermark_us
 from tidemark.operators.sessions import sessions
 from tidemark.streaming import continuous as P
-from tidemark.streaming.run import AVAILABLE_NOW, drain
-from tidemark.streaming.sinks import read_batches, read_snapshot
+from tidemark.schemas import TICK
+from tidemark.streaming.run import AVAILABLE_NOW, drain, stop_after
+from tidemark.streaming.sinks import read_batches, read_json_output, read_snapshot
+from tidemark.streaming.writers import JsonLinesRowWriter
 
 EPOCH = dt.datetime(2025, 3, 3, 8, 0, tzinfo=dt.timezone.utc)
 
@@ -216,3 +218,32 @@ def test_live_results_keep_every_row(spark, scratch):
     assert sorted(r.DID for r in final.collect()) == list(range(60))
     drain(P.department_counts(spark, f"{scratch}/many", f"{scratch}/all", f"{scratch}/ca", trigger=AVAILABLE_NOW))
     assert read_snapshot(spark, f"{scratch}/all").count() == 62
+
+
+def _ticks_from_zero(values):
+    """Whether a live rate source's ticks came without a gap or a repeat."""
+    values = sorted(values)
+    return len(values) > 20 and values == list(range(len(values)))
+
+
+def test_live_rate_to_files_and_table_across_a_stop(spark, scratch):
+    for _ in range(2):
+        assert stop_after(P.rate_to_files(spark, f"{scratch}/files", f"{scratch}/files-progress", rows_per_second=20), 2)
+        assert stop_after(P.rate_to_table(spark, "live_ticks", f"{scratch}/table", f"{scratch}/table-progress", rows_per_second=20), 2)
+    assert _ticks_from_zero(r.value for r in read_json_output(spark, f"{scratch}/files", TICK).collect())
+    assert _ticks_from_zero(r.value for r in spark.sql("SELECT value FROM live_ticks").collect())
+    spark.sql("DROP TABLE live_ticks")
+
+
+def test_live_rate_partitions(spark, scratch):
+    assert stop_after(P.rate_partitions(spark, f"{scratch}/out", f"{scratch}/progress", rows_per_second=20), 3)
+    rows = spark.read.parquet(*[f"{scratch}/out/{d}" for d in os.listdir(f"{scratch}/out") if os.path.exists(f"{scratch}/out/{d}/_SUCCESS")]).collect()
+    assert _ticks_from_zero(r.value for r in rows) and {r.partition_id for r in rows} == {0, 1, 2, 3}
+
+
+def test_live_rate_writer_and_preview(spark, scratch):
+    assert stop_after(P.rate_to_writer(spark, JsonLinesRowWriter(f"{scratch}/rows"), f"{scratch}/rows-progress", rows_per_second=20), 3)
+    assert _ticks_from_zero(r.value for r in spark.read.json(f"{scratch}/rows/*/part-*.jsonl").collect())
+    assert stop_after(P.rate_preview(spark, f"{scratch}/some", f"{scratch}/some-progress", rows_per_second=50, rows=7), 2)
+    sizes = {r.batch_id: r["count"] for r in read_batches(spark, f"{scratch}/some").groupBy("batch_id").count().collect()}
+    assert sizes and set(sizes.values()) == {7}

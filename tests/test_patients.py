@@ -11,6 +11,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from tidemark.functions.records import parse_json, to_text
+from tidemark.functions.times import parse_admission_time
 from tidemark.operators.silence import silence_alerts
 from tidemark.operators.windows import busiest_windows
 from tidemark.plans import feeds, messages, patients, patients_sql
@@ -122,3 +123,29 @@ def test_busiest_windows_try_every_start(spark):
             if min(counts)[0]:
                 want.add((k, period, min(counts)[1], -min(counts)[0]))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_visits_left_open(spark, scale):
+    """One file after the other, with every cut-off applied as it comes."""
+    rows = admissions(spark, _folder(scale)).withColumn("t", parse_admission_time("Fecha")).select("received", "src_file", "NSS", "t").collect()
+    files = defaultdict(list)
+    for r in rows:
+        files[r.received, r.src_file].append((r.NSS, r.t))
+    gap, delay, visits, cutoffs = dt.timedelta(minutes=30), dt.timedelta(seconds=30), defaultdict(list), [dt.datetime.min, dt.datetime.min]
+    latest = dt.datetime.min + delay
+    for name in sorted(files):
+        for patient, t in files[name]:
+            if t is None or t + gap <= cutoffs[-2]:
+                continue
+            new = [t, t + gap, 1]
+            for v in [v for v in visits[patient] if v[0] <= new[1] and new[0] <= v[1]]:
+                visits[patient].remove(v)
+                new = [min(v[0], new[0]), max(v[1], new[1]), v[2] + new[2]]
+            visits[patient].append(new)
+        for patient in visits:
+            visits[patient] = [v for v in visits[patient] if v[1] > cutoffs[-1]]
+        latest = max([latest, *[t for _, t in files[name] if t]])
+        cutoffs.append(latest - delay)
+    want = sorted((repr(p), *v) for p, open_ones in visits.items() for v in open_ones if v[1] > cutoffs[-1])
+    assert sorted((repr(r.NSS), r.visit_start, r.visit_end, r["count"]) for r in patients.visits_left_open(spark, _folder(scale)).collect()) == want

@@ -9,8 +9,10 @@ from tidemark.functions._cols import evaluate_once
 from tidemark.functions.records import parse_json, to_text
 from tidemark.functions.times import parse_admission_time
 from tidemark.operators import broker
+from tidemark.operators.lateness import file_cutoffs
 from tidemark.operators.nearest import join_nearest
 from tidemark.operators.silence import silence_alerts
+from tidemark.operators.visits import final_visits, open_visits
 from tidemark.plans._common import ADMISSION_ARRIVAL, admissions, timed_admissions
 from tidemark.plans.messages import TRANSFERS_TOPIC
 from tidemark.schemas import ADMISSION, BROKER_RECORD
@@ -23,6 +25,7 @@ from tidemark.streaming.sinks import read_batches, read_upserted, sink_change_lo
 #: Size of the distinct-patient sketches (2 to this power): estimates are off by about one percent.
 SKETCH_SIZE = 14
 SPAN_DAYS = 7
+WATERMARK_DELAY = "30 seconds"
 
 
 def silent_patients(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
@@ -111,3 +114,23 @@ def reach_by_period(spark: SparkSession, folder: str) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients"), F.sum("rows").alias("rows"),
         F.max(F.col("date") == F.col("first_date")).alias("begins"), F.max(F.col("date") == F.col("last_date")).alias("ends"))
     return merged.where("begins and ends").select("DID", "first_date", "last_date", "patients", "rows")
+
+
+def visits_left_open(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
+    """Patients' visits that were still open when the visits job stopped.
+
+    The job replays the admission files and gives every visit once, when a
+    30-second watermark has passed its end.  A visit goes on while the patient is
+    admitted again within 30 minutes.  What is open is read from the checkpoint
+    that the job left behind."""
+    out = fresh_folder(spark, "patient-visits")
+    rows = evaluate_once(admissions(spark, folder), "event_time", parse_admission_time("Fecha"))
+    files = file_cutoffs(rows, "event_time", delay=WATERMARK_DELAY).select(F.col("src_file").alias("file"), "seq", "cutoff_us")
+    timed = rows.where(F.col("event_time").isNotNull()).groupBy("src_file", "NSS", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    placed = timed.join(files, F.col("src_file") == F.col("file")).select("seq", "cutoff_us", "NSS", "event_time", "n")
+    record_arrivals(placed, f"{out}/arrivals", ["seq"], batches)
+    final = final_visits(replay_arrivals(spark, f"{out}/arrivals"), "NSS", "event_time", "30 minutes", WATERMARK_DELAY)
+    with rocksdb_state(spark):
+        query = sink_change_log(final, f"{out}/visits", f"{out}/progress", AVAILABLE_NOW, APPEND)
+    drain(query)
+    return open_visits(spark, f"{out}/progress", "NSS")
