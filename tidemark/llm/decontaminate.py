@@ -29,6 +29,8 @@ LONG_WORDS, LONG_LETTERS = 50, 400
 #: Letters of such a part, and from the start of one to that of the next.  Any
 #: copy of ``PASSAGE + STEP`` letters of an item holds a whole part.
 PASSAGE, STEP = 100, 25
+#: Memory for the items that are aligned at once.
+ALIGNED_BYTES = 4 << 20
 #: Characters of benchmark items that one pass over the corpus looks for, which bounds what is broadcast.
 ITEM_CHARS = 8 << 20
 LEAKS = T.StructType([T.StructField("leaks", T.ArrayType(T.StructType([
@@ -123,29 +125,74 @@ class Items:
         out = []
         for shift in (0, 1):  # bands two widths wide, each half over the next
             band = (diagonal // width + shift) // 2
-            key = np.stack([item, band, place], 1)
-            key = np.unique(key, axis=0)[:, :2]  # an item's q-gram counts once in a band
-            bands, counts = np.unique(key, axis=0, return_counts=True)
-            good = counts >= self.least[bands[:, 0]]
-            for i, b in bands[good]:
+            most, letters_most = (int(c.max(initial=0)) + 1 for c in (band, place))
+            bands, which = np.unique(item * most + band, return_inverse=True)
+            # An item's q-gram counts once in a band.
+            counts = np.bincount(np.unique(which * letters_most + place) // letters_most, minlength=len(bands))
+            for i, b in zip(*divmod(bands[counts >= self.least[bands // most]], most)):
                 w = int(self.edits[i]) + 1
                 out.append((int(i), int((2 * b - shift) * w - self.sizes.max())))
         return sorted(set(out))
 
 
-def align(item: np.ndarray, region: np.ndarray, limit: int) -> tuple[int, int] | None:
-    """(edits, end) of the best place for ``item`` in ``region`` within
-    ``limit`` edits, or None.  The item may start and end anywhere."""
-    cost = np.zeros(len(region) + 1, int)
-    steps = np.arange(len(region) + 1)
-    for letter in item:
-        new = cost + 1
-        new[1:] = np.minimum(new[1:], cost[:-1] + (region != letter))
-        cost = np.minimum.accumulate(new - steps) + steps
-        if cost.min() > limit:
-            return None
-    end = int(cost.argmin())
-    return int(cost[end]), end
+def align(items: list[bytes], regions: list[bytes], limits: list[int]) -> list[tuple[int, int] | None]:
+    """(edits, end) of the best place for each item in its region within its
+    limit of edits, or None.  The item may start and end anywhere.
+
+    All items are aligned at once, letter by letter, each in the band of
+    diagonals that so few edits can reach.  One that has more edits is given up.
+    """
+    slack = max(limits)
+    sizes = np.array([len(t) for t in items])
+    width = max(0, max(len(r) - len(t) for t, r in zip(items, regions))) + 2 * slack + 1
+    letter, text = np.zeros((len(items), sizes.max()), np.uint8), np.zeros((len(items), sizes.max() + width), np.uint8)
+    for row, (item, region) in enumerate(zip(items, regions)):
+        letter[row, : len(item)] = np.frombuffer(item, np.uint8)
+        # What is left free beside the region matches no letter, as if the item's were left out.
+        text[row, slack: slack + len(region)] = np.frombuffer(region, np.uint8)
+    out: list[tuple[int, int] | None] = [None] * len(items)
+    number = np.int16 if width + sizes.max() < 1 << 15 else np.int32
+    rows, most, steps = np.arange(len(items)), np.array(limits), np.arange(width, dtype=number)
+    cost = np.zeros((len(items), width), number)
+    for at in range(sizes.max()):
+        new = cost + (text[:, at: at + width] != letter[:, at, None])
+        cost += 1
+        np.minimum(new[:, :-1], cost[:, 1:], out=new[:, :-1])
+        new -= steps
+        cost = np.minimum.accumulate(new, axis=1, out=new)
+        cost += steps
+        done = sizes == at + 1
+        if done.any() or at % 8 == 7:
+            least = cost.min(axis=1)
+            for i in np.flatnonzero(done & (least <= most)):
+                out[rows[i]] = int(least[i]), at + 1 + int(cost[i].argmin()) - slack
+            going = ~done & (least <= most)
+            if not going.any():
+                break
+            if not going.all():
+                rows, sizes, most, cost, letter, text = (a[going] for a in (rows, sizes, most, cost, letter, text))
+    return out
+
+
+def place(wanted: list[tuple[bytes, bytes, int]]) -> list[tuple[int, int, int] | None]:
+    """(edits, start, end) of the best place for each (item, region, limit)."""
+    out: list[tuple[int, int, int] | None] = []
+    for item, region, _ in wanted:
+        at = region.find(item)
+        out.append((0, at, at + len(item)) if at >= 0 else None)
+    # Items of like length together, as many as fit into bounded memory.
+    open_ones = sorted((i for i, found in enumerate(out) if not found and wanted[i][2]), key=lambda i: len(wanted[i][0]))
+    while open_ones:
+        rows = max(1, ALIGNED_BYTES // (16 * len(wanted[open_ones[0]][1])))
+        some, open_ones = open_ones[:rows], open_ones[rows:]
+        ends = align(*map(list, zip(*[wanted[i] for i in some])))
+        found = [(i, *end) for i, end in zip(some, ends) if end]
+        if found:
+            # Aligned backwards from its end, the item shows where it starts.
+            back = align([wanted[i][0][::-1] for i, *_ in found], [wanted[i][1][:end][::-1] for i, _, end in found], [wanted[i][2] for i, *_ in found])
+            for (i, edits, end), start in zip(found, back):
+                out[i] = edits, max(0, end - (start[1] if start else len(wanted[i][0]))), end
+    return out
 
 
 def distance(a: bytes, b: bytes) -> int:
@@ -212,27 +259,27 @@ def find_leaks(items: Items, texts: list[str | None]) -> list[list[dict]]:
     data = np.frombuffer(b"\0".join(reduced) + b"\0", np.uint8)
     best: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
     parts: dict[tuple[int, int], dict[int, tuple[int, int, int]]] = {}
-    for i, diagonal in items.candidates(data):  # whole items come first
-        item, limit, owner = items.sought(i), int(items.edits[i]), int(items.owner[i])
-        diagonal += int(items.begins[i])
-        # The band of diagonals and, on both sides, as many letters as there can be edits.
-        begin, stop = diagonal - limit, diagonal + 2 * (limit + 1) + len(item) + limit
-        first, last = (int(np.searchsorted(starts, max(0, p), "right")) - 1 for p in (begin, stop))
-        for d in range(first, min(last, len(texts) - 1) + 1):
-            if i != owner and owner in best[d]:
+    candidates = items.candidates(data)
+    for whole in (True, False):  # parts are looked for where the whole item is not
+        wanted: dict[tuple[int, int, int, bytes], None] = {}
+        for i, diagonal in candidates:
+            owner = int(items.owner[i])
+            if (i == owner) != whole:
                 continue
-            low = max(0, begin - int(starts[d]))
-            region = reduced[d][low: max(0, stop - int(starts[d]))]
-            at = region.find(item)
-            found = (0, at + len(item)) if at >= 0 else align(np.frombuffer(item, np.uint8), np.frombuffer(region, np.uint8), limit)
-            if found and found[0] <= limit:
-                edits, end = found
-                begins = end - len(item)
-                if edits:  # aligned backwards, the passage shows where it starts
-                    back = align(np.frombuffer(item[::-1], np.uint8), np.frombuffer(region[:end][::-1], np.uint8), limit)
-                    begins = end - back[1] if back else begins
-                places = best[d] if i == owner else parts.setdefault((d, owner), {})
-                places[i] = min(places.get(i, (limit + 1, 0, 0)), (edits, low + max(0, begins), low + end))
+            limit, size = int(items.edits[i]), int(items.sizes[i])
+            diagonal += int(items.begins[i])
+            # The band of diagonals and, on both sides, as many letters as there can be edits.
+            begin, stop = diagonal - limit, diagonal + 2 * (limit + 1) + size + limit
+            first, last = (int(np.searchsorted(starts, max(0, p), "right")) - 1 for p in (begin, stop))
+            for d in range(first, min(last, len(texts) - 1) + 1):
+                if whole or owner not in best[d]:
+                    low = max(0, begin - int(starts[d]))
+                    wanted[i, d, low, reduced[d][low: max(0, stop - int(starts[d]))]] = None
+        for (i, d, low, _), found in zip(wanted, place([(items.sought(i), region, int(items.edits[i])) for i, _, _, region in wanted])):
+            if found:
+                edits, start, end = found
+                places = best[d] if whole else parts.setdefault((d, int(items.owner[i])), {})
+                places[i] = min(places.get(i, (edits + 1, 0, 0)), (edits, low + start, low + end))
     for (d, owner), found in parts.items():
         best[d][owner] = longest_part(items.texts[owner], reduced[d], [
             (int(items.begins[i]), int(items.begins[i] + items.sizes[i]), a, b, e) for i, (e, a, b) in found.items()])

@@ -201,17 +201,28 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
     spans = F.array_sort(F.concat(*map(named, kinds)))
 
-    def cover(done: Column, s: Column) -> Column:
-        # Text between the spans is cut out from the last end on.
-        piece = F.struct(
-            F.greatest(done["end"], s["end"]).alias("end"),
-            F.when(s["start"] < done["end"], done["parts"]).otherwise(F.concat(done["parts"], F.array(F.concat(
-                F.substr(F.col(text), (done["end"] + 1).cast("int"), (s["start"] - done["end"]).cast("int")),
-                F.lit("["), F.upper(s["kind"]), F.lit("]"))))).alias("parts"))
-        return piece
-
-    start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(spans, start, cover, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substr(F.col(text), (done["end"] + 1).cast("int"))))
+    # Pieces are joined in blocks, and cut from a list of characters, so that the
+    # work grows with the text and its spans, not with their square.
+    block = 256
+
+    def fill(characters: Column) -> Column:
+        def cut(start: Column, length: Column) -> Column:
+            return F.array_join(F.slice(characters, (start + 1).cast("int"), length.cast("int")), "")
+
+        def cover(done: Column, s: Column) -> Column:
+            piece = F.array(F.concat(cut(done["end"], F.greatest(s["start"] - done["end"], F.lit(0))), F.lit("["), F.upper(s["kind"]), F.lit("]")))
+            inside, full = s["start"] < done["end"], F.size(done["pieces"]) >= block
+            return F.struct(
+                F.greatest(done["end"], s["end"]).alias("end"),
+                F.when(inside, done["pieces"]).when(full, piece).otherwise(F.concat(done["pieces"], piece)).alias("pieces"),
+                F.when(inside | ~full, done["joined"]).otherwise(
+                    F.concat(done["joined"], F.array(F.array_join(done["pieces"], "")))).alias("joined"))
+
+        none = F.array().cast("array<string>")
+        start = F.struct(F.lit(0).cast("long").alias("end"), none.alias("pieces"), none.alias("joined"))
+        return F.aggregate(spans, start, cover, lambda done: F.concat(
+            F.array_join(done["joined"], ""), F.array_join(done["pieces"], ""), cut(done["end"], F.size(characters))))
+
+    masked = let(F.split(F.col(text), ""), fill)
     changed = F.when(F.size(spans) > 0, masked).otherwise(F.col(text))
     return found.withColumn(text, changed).select(*docs.columns)
