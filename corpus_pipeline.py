@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontaminate, jobs, language, personal_data, sentencepiece, simhash
-from tidemark.settings import fresh_folder
+from tidemark.settings import fresh_folder, open_path
 
 #: Mean certainty about the language of its single words that a document must reach.
 CLEAR_LANGUAGE = 0.5
@@ -27,7 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near duplicates."""
+    """Keep the document of smallest id in each group of near duplicates.
+
+    Ids are taken as unique: rows that share the smallest id all stay, and so do
+    rows without an id, which belong to no group."""
     groups = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.SHINGLE_BITS)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -61,10 +64,14 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over ``documents``, each written as Parquet below the
-    cluster's shared folder and read again by the next."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    cluster's shared folder and read again by the next.  What a stage wrote is
+    removed once the next has finished."""
+    docs, last = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, stage in STAGES:
         path = fresh_folder(spark, f"corpus-{name}")
         stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if last:
+            files, done = open_path(spark, last)
+            files.delete(done, True)
+        docs, last = spark.read.parquet(path), path
     return docs
