@@ -37,6 +37,11 @@ def test_alignment_equals_the_whole_table():
         assert got == (best if best[0] <= limit else None)
 
 
+def test_regions_at_the_border_of_a_text():
+    wanted = [(b"abcdef", b"", 2), (b"abcdef", b"ab", 2), (b"abcdef", b"abcd", 2), (b"abcdef", b"xabcdefx", 0), (b"abcdef", b"xabxdefx", 1), (b"abcdef", b"zzzzzz", 5)]
+    assert decontaminate.place(wanted) == [None, None, (2, 0, 4), (0, 1, 7), (1, 1, 7), None]
+
+
 def test_many_items_with_one_opening():
     draw = random.Random(1)
     prose = lambda n: " ".join(draw.choice(WORDS) + draw.choice(["", "s", "ed"]) for _ in range(n))

@@ -180,10 +180,12 @@ def place(wanted: list[tuple[bytes, bytes, int]]) -> list[tuple[int, int, int] |
     for item, region, _ in wanted:
         at = region.find(item)
         out.append((0, at, at + len(item)) if at >= 0 else None)
-    # Items of like length together, as many as fit into bounded memory.
-    open_ones = sorted((i for i, found in enumerate(out) if not found and wanted[i][2]), key=lambda i: len(wanted[i][0]))
+    # Items of like length together, the longest first, as many as fit into bounded
+    # memory.  A region at a text's border can be too short for its item.
+    open_ones = [i for i, (item, region, limit) in enumerate(wanted) if not out[i] and limit and len(region) >= max(1, len(item) - limit)]
+    open_ones.sort(key=lambda i: -len(wanted[i][0]))
     while open_ones:
-        rows = max(1, ALIGNED_BYTES // (16 * len(wanted[open_ones[0]][1])))
+        rows = max(1, ALIGNED_BYTES // (16 * (len(wanted[open_ones[0]][0]) + 1)))
         some, open_ones = open_ones[:rows], open_ones[rows:]
         ends = align(*map(list, zip(*[wanted[i] for i in some])))
         found = [(i, *end) for i, end in zip(some, ends) if end]
