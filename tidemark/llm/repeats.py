@@ -20,8 +20,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.batches import cut_lineage, slices
 
@@ -94,6 +95,11 @@ def runs(data: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield strings[least[first]], hashes.of(first, first + count + size - 1), first + begin, count
 
 
+#: Two tokens, the document's two keys, and the first window with the number of windows.
+NAMES = ["one", "two", "doc", "mark", "span"]
+TOKENS = "one long, two long, doc long, mark int, span long"
+
+
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each row of a sorted partition with the ones before and after.
 
@@ -102,7 +108,6 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     row of a partition may have equals in the next one; they are opened too and
     carry their tokens in ``border``.  Rows that are none of these are dropped.
     """
-    names = ["one", "two", "doc", "start", "n"]
     tokens = pa.struct([("one", pa.int64()), ("two", pa.int64())])
 
     def emit(rows, before, after, edges):
@@ -112,13 +117,13 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         border = pa.StructArray.from_arrays([pa.array(r[kept]) for r in rows[:2]], fields=list(tokens), mask=pa.array(~edges[kept]))
         return pa.RecordBatch.from_arrays(
             [pa.array(r[kept]) for r in rows[2:]] + [pa.array(repeated[kept]), pa.array(opened[kept]), border],
-            names[2:] + ["repeated", "opened", "border"])
+            NAMES[2:] + ["repeated", "opened", "border"])
 
     held, held_before, begun = None, 0, False
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = [batch.column(c).to_numpy() for c in names]
+        rows = [batch.column(c).to_numpy() for c in NAMES]
         if held is not None:
             rows = [np.concatenate([h, r]) for h, r in zip(held, rows)]
         first = rows[0][1:] == rows[0][:-1]
@@ -134,17 +139,13 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield emit(held, np.array([held_before], np.int32), np.zeros(1, np.int32), np.ones(1, bool))
 
 
-TOKENS = "one long, two long, doc long, start long, n int"
-
-
 def _neighbours(rows: DataFrame) -> DataFrame:
     """Sort token rows over the cluster and compare neighbours.
 
     The document and position take part in the order, so that equal tokens
     may spread over many partitions."""
-    order = ["one", "two", "doc", "start"]
-    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        compare_neighbours, "doc long, start long, n int, repeated boolean, opened boolean, border struct<one: bigint, two: bigint>")
+    found = rows.repartitionByRange(*NAMES).sortWithinPartitions(*NAMES).mapInArrow(
+        compare_neighbours, "doc long, mark int, span long, repeated boolean, opened boolean, border struct<one: bigint, two: bigint>")
     return cut_lineage(found)
 
 
@@ -152,67 +153,80 @@ def _bytes(value: str | None) -> np.ndarray:
     return np.frombuffer((value or "").encode(), np.uint8)
 
 
-def _frame(parts: list, schema_names: list[str]) -> pa.RecordBatch:
-    columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 4 + [np.zeros(0, np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema_names)
+def _tokens(doc: int, mark: int, one: np.ndarray, two: np.ndarray, first: np.ndarray, count: np.ndarray | int) -> list[np.ndarray]:
+    n = len(first)
+    return [one.view(np.int64), two.view(np.int64), np.full(n, doc), np.full(n, mark, np.int32), (first << 32) | count]
+
+
+def _frame(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+    none = [np.zeros(0, np.int32 if name == "mark" else np.int64) for name in NAMES]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(none, *parts)], NAMES)
 
 
 def repeated_spans(texts: DataFrame, size: int) -> DataFrame:
-    """(doc, start, n): windows of ``size`` bytes from ``start`` on, ``n`` in
-    a row, that occur elsewhere too.  ``texts`` has ``doc`` and ``text``."""
-    names = ["one", "two", "doc", "start", "n"]
+    """(doc, mark, span): windows of ``size`` bytes that occur elsewhere too.
 
-    def tokens(docs, strings, texts, first, count):
-        return (strings.view(np.int64), texts.view(np.int64), np.full(len(first), docs), first, count.astype(np.int32))
+    ``texts`` has ``text`` and two keys that tell documents apart, ``doc``
+    (long) and ``mark`` (int).  The upper half of ``span`` is the first
+    window's start, the lower half the number of windows in a row.
+    """
+    keys = ["doc", "mark"]
 
     def as_runs(batches):
         for batch in batches:
             for part in slices(batch, "text"):
-                yield _frame([tokens(d, *found) for d, t in zip(part["doc"].to_pylist(), part["text"].to_pylist())
-                              for found in runs(_bytes(t), size)], names)
+                yield _frame([_tokens(doc, mark, *found) for doc, mark, text in zip(*(part[c].to_pylist() for c in [*keys, "text"]))
+                              for found in runs(_bytes(text), size)])
 
     marked = _neighbours(texts.mapInArrow(as_runs, TOKENS))
-    opened = marked.where("opened").groupBy("doc").agg(
-        F.collect_set(F.struct("start", "n")).alias("spans"))
+    opened = marked.where("opened").groupBy(*keys).agg(F.collect_set("span").alias("spans"))
 
     def as_suffixes(batches):
         half = size // 2
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for doc, text, spans in zip(*(part[c].to_pylist() for c in ("doc", "text", "spans"))):
+                for doc, mark, text, spans in zip(*(part[c].to_pylist() for c in [*keys, "text", "spans"])):
                     data = _bytes(text)
                     for span in spans:
-                        start, n = span["start"], span["n"]
+                        start, n = span >> 32, span & 0xFFFFFFFF
                         hashes = Hashes(data[start: start + n + size - 1])
                         at = np.arange(n)
-                        rows.append(tokens(doc, hashes.of(at, at + half), hashes.of(at + half, at + size), at + start, np.ones(n)))
-                yield _frame(rows, names)
+                        rows.append(_tokens(doc, mark, hashes.of(at, at + half), hashes.of(at + half, at + size), at + start, 1))
+                yield _frame(rows)
 
-    single = _neighbours(texts.join(opened, "doc").select("doc", "text", "spans").mapInArrow(as_suffixes, TOKENS))
+    single = _neighbours(texts.join(opened, keys).select(*keys, "text", "spans").mapInArrow(as_suffixes, TOKENS))
     border = single.where("border is not null")
     twice = border.groupBy("border").count().where("count > 1").select("border")
-    columns = ["doc", "start", "n"]
+    columns = [*keys, "span"]
     return (marked.where("repeated").select(*columns)
             .union(single.where("repeated").select(*columns))
             .union(border.join(twice, "border").select(*columns)))
 
 
+def text_mark(text: Column) -> Column:
+    """Tells texts under one id apart."""
+    return F.hash(text)
+
+
 def remove_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every byte of a text that lies in a string of ``size`` bytes
     which also starts anywhere else, in this text or another.
 
     Texts are UTF-8 bytes; a null text is empty.  All copies go, the first one
     included, and overlapping strings are removed together.  Repeated rows are
-    copies of each other.  Returns one row for each input row: the id,
+    copies of each other.  Whole-number ids tell documents apart as they are, any
+    others and null by a hash; rows that share an id differ by their texts' hashes.  Returns one row for each input row: the id,
     n_bytes, n_removed, n_spans (stretches removed), kept_sha256 and the bytes
     ``kept``, laid end to end.
     """
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), value.alias("text"), F.xxhash64(F.col(id_col), value).alias("doc"))
-    spans = repeated_spans(texts.select("doc", "text"), size).groupBy("doc").agg(
-        F.collect_list(F.struct("start", "n")).alias("spans"))
-    joined = texts.join(spans, "doc", "left").select("id", "text", F.col("spans.start").alias("starts"), F.col("spans.n").alias("counts"))
+    key = F.col(f"`{id_col}`")
+    hashed = F.xxhash64(key, value)
+    doc = F.coalesce(key.cast("long"), hashed) if isinstance(docs.schema[id_col].dataType, T.IntegralType) else hashed
+    texts = docs.select(key.alias("id"), value.alias("text"), doc.alias("doc"), text_mark(value).alias("mark"))
+    spans = repeated_spans(texts.select("doc", "mark", "text"), size).groupBy("doc", "mark").agg(F.collect_list("span").alias("spans"))
+    joined = texts.join(spans, ["doc", "mark"], "left").select("id", "text", "spans")
     result = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     id_type = joined.schema["id"].dataType.simpleString()
 
@@ -220,13 +234,14 @@ def remove_repeats(docs: DataFrame, size: int = 200, id_col: str = "doc_id", tex
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
-                for value, starts, counts in zip(*(part[c].to_pylist() for c in ("text", "starts", "counts"))):
+                for value, spans in zip(part["text"].to_pylist(), part["spans"].to_pylist()):
                     data = _bytes(value)
                     edges = np.zeros(len(data) + 1, np.int64)
-                    if starts:
-                        at = np.array(starts)
-                        np.add.at(edges, at, 1)
-                        np.add.at(edges, at + np.array(counts) + size - 1, -1)
+                    if spans:
+                        found = np.array(spans)
+                        start = found >> 32
+                        np.add.at(edges, start, 1)
+                        np.add.at(edges, start + (found & 0xFFFFFFFF) + size - 1, -1)
                     gone = np.cumsum(edges)[:-1] > 0
                     kept = data[~gone].tobytes()
                     begins = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
