@@ -2,8 +2,8 @@
 
 Equal fingerprints collapse first.  The distinct ones are compared exactly,
 tile against tile, with exclusive-or and bit counts; a pair of tiles whose
-population counts differ by more than the radius cannot hold a link and is
-skipped.  Linked fingerprints are then joined into components.
+population counts, half by half, differ by more than the radius cannot hold a
+link and is skipped.  Linked fingerprints are then joined into components.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,46 +113,61 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[moved], nodes[root[moved]]
 
 
+def _tile_pairs(spark: SparkSession, cells: list[Row], radius: int) -> DataFrame:
+    """Numbers (tile, tile2) of the tiles that can hold a link, each pair once."""
+    near = [(a.first, a.first + a.parts - 1, b.first, b.first + b.parts - 1) for a in cells for b in cells
+            if a.first <= b.first and abs(a.upper - b.upper) + abs(a.lower - b.lower) <= radius]
+    ranges = spark.createDataFrame(near, "first long, last long, first2 long, last2 long")
+    tiles = ranges.select(F.explode(F.sequence("first", "last")).alias("tile"), "first2", "last2")
+    spread = tiles.repartition(spark.sparkContext.defaultParallelism, "tile", "first2")
+    return spread.select("tile", F.explode(F.sequence("first2", "last2")).alias("tile2")).where("tile2 >= tile")
+
+
 def fingerprint_links(prints: DataFrame, radius: int, tile: int = TILE) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``radius`` bits.
 
     ``prints`` has distinct ``fingerprint`` and ``node`` values.  Tiles hold
-    fingerprints of one population count.  Every pair of tiles within the
-    radius is one group, which receives two packed tiles of bounded size and
-    returns at most one link for each fingerprint in them.
+    fingerprints whose upper halves have one population count and whose lower
+    halves have one too: 1,089 kinds at most, cut into tiles of about ``tile``
+    rows.  Pairs are chosen from the tiles' numbers alone; only those whose
+    counts differ by no more than the radius fetch the two packed tiles.  Each
+    returns at most one link for each fingerprint in it.
     """
-    counted = prints.withColumn("bits", F.bit_count("fingerprint").cast("int"))
-    sizes = {r["bits"]: r["count"] for r in counted.groupBy("bits").count().collect()}
-    tiles = [(bits, part) for bits in sorted(sizes) for part in range(-(-sizes[bits] // tile))]
-    if not tiles:
-        return prints.select(F.col("node").alias("a"), F.col("node").alias("b"))
     spark = prints.sparkSession
-    parts = F.create_map(*[F.lit(x) for bits, n in sizes.items() for x in (bits, -(-n // tile))])
-    dealt = counted.select(
-        "fingerprint", "node", "bits",
-        F.pmod(F.xxhash64("fingerprint"), parts[F.col("bits")].cast("long")).cast("int").alias("part"))
+    upper = F.bit_count(F.shiftrightunsigned("fingerprint", 32)).cast("int")
+    lower = F.bit_count(F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))).cast("int")
+    counted = prints.select("fingerprint", "node", upper.alias("upper"), lower.alias("lower"))
+    parts = F.ceil(F.col("n") / tile).cast("long")
+    cells = counted.groupBy("upper", "lower").agg(F.count("*").alias("n")).select(
+        "upper", "lower", "n", parts.alias("parts"),
+        (F.sum(parts).over(Window.orderBy("upper", "lower")) - parts).alias("first")).collect()
+    if not cells:
+        return prints.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    kinds = spark.createDataFrame(cells, "upper int, lower int, n long, parts long, first long").drop("n")
+    dealt = counted.join(F.broadcast(kinds), ["upper", "lower"]).select(
+        "fingerprint", "node", (F.col("first") + F.pmod(F.xxhash64("fingerprint"), "parts")).alias("tile"))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"bits": rows["bits"].iloc[:1], "part": rows["part"].iloc[:1],
+        return pd.DataFrame({"tile": rows["tile"].iloc[:1],
                              "prints": [rows["fingerprint"].to_numpy(np.int64).tobytes()],
                              "nodes": [rows["node"].to_numpy(np.int64).tobytes()]})
 
-    packed = cut_lineage(dealt.groupBy("bits", "part").applyInPandas(pack, "bits int, part int, prints binary, nodes binary"))
-    # A tile meets those of its own count that come after it, and all of the next few counts.
+    packed = cut_lineage(dealt.groupBy("tile").applyInPandas(pack, "tile long, prints binary, nodes binary"))
     other = packed.select(*[F.col(c).alias(f"{c}2") for c in packed.columns])
-    near = packed.withColumn("bits2", F.explode(F.sequence("bits", F.col("bits") + radius))).join(other, "bits2")
-    near = near.where((F.col("bits2") > F.col("bits")) | (F.col("part2") >= F.col("part")))
-    near = near.repartition(max(spark.sparkContext.defaultParallelism, min(len(tiles) ** 2 // 8, 100_000)),
-                            "bits", "part", "bits2", "part2")
+    compared = sum(a.n * b.n for a in cells for b in cells if abs(a.upper - b.upper) + abs(a.lower - b.lower) <= radius)
+    tasks = max(2 * spark.sparkContext.defaultParallelism, min(compared // (8 * tile * tile), 100_000))
+    near = _tile_pairs(spark, cells, radius).join(packed, "tile").join(other, "tile2").repartition(tasks, "tile", "tile2")
 
     def compare(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 one, two = (np.frombuffer(row[k], np.int64).view(np.uint64) for k in ("prints", "prints2"))
                 i, j = linked(one, two, radius)
-                nodes = np.frombuffer(row["nodes"] + row["nodes2"], np.int64)
-                a, b = spanning_links(nodes[i], nodes[j])
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                if len(i):
+                    nodes = np.frombuffer(row["nodes"] + row["nodes2"], np.int64)
+                    a, b = spanning_links(nodes[i], nodes[j])
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return near.select("prints", "nodes", "prints2", "nodes2").mapInArrow(compare, "a long, b long")
 
