@@ -90,11 +90,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (part == HELD_OUT).alias("held_out"), "lang_pred", "score")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on every page's URL: page_id, host, path, rule, verdict."""
+def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Verdict on every page's URL: page_id, host, path, rule, verdict.
+
+    ``labelled`` has ``url`` and ``label`` (1: block) to learn from.  Without
+    it, the pages' own URLs are labelled by a list of blocked words."""
     urls = _table(spark, folder, "pages").select("page_id", "url")
-    model = url_filter.train(url_filter.label_by_words(url_filter.with_parts(urls)))
-    return url_filter.filter_urls(urls, URL_RULES, model).select("page_id", "host", "path", "rule", "verdict")
+    known = url_filter.label_by_words(url_filter.with_parts(urls)) if labelled is None else url_filter.with_parts(labelled.select("url", "label"))
+    return url_filter.filter_urls(urls, URL_RULES, url_filter.train(known)).select("page_id", "host", "path", "rule", "verdict")
 
 
 def token_translations(spark: SparkSession, folder: str) -> DataFrame:
