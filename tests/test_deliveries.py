@@ -111,6 +111,16 @@ def test_change_log_and_preview(spark):
     assert all(a == (counts[d] if d is not None else 0) for a, d in top)
 
 
+@pytest.mark.parametrize("job", [D.department_counts_change_log])
+def test_department_counts_keep_a_small_state(spark, scratch, monkeypatch, job):
+    """However wide the session's shuffles are, a micro-batch has few state tasks."""
+    monkeypatch.setattr(D, "fresh_folder", lambda spark, name: scratch)
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    job(spark, os.path.join(data_dir(), "sf0.001"))
+    assert 1 <= sum(name.isdigit() for name in os.listdir(f"{scratch}/checkpoint/state/0")) <= 2 < int(width)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == width
+
+
 def test_subscriptions(spark):
     folder = os.path.join(data_dir(), "sf0.01")
     recs = _table("sf0.01", "messages")

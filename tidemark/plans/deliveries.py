@@ -22,7 +22,7 @@ from tidemark.operators.validation import validate_admissions, validate_device_a
 from tidemark.plans._common import ADMISSION_ARRIVAL, DEVICE_ARRIVAL, departments
 from tidemark.plans.text_lines import ADMISSION_PORT, TEXT_LINE_ARRIVAL, parse_admission_lines
 from tidemark.schemas import ADMISSION, ADMISSION_FILE_ROW, BROKER_RECORD, TICK
-from tidemark.settings import fresh_folder, use_utc
+from tidemark.settings import fresh_folder, small_state, use_utc
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming.run import AVAILABLE_NOW, COMPLETE, drain
 from tidemark.streaming.sinks import (
@@ -183,7 +183,9 @@ def department_counts_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch, the department counts that changed (update mode)."""
     out = fresh_folder(spark, "department-changes")
     counts = agg.count_by_keys(_admission_stream(spark, folder, max_files=1), ["DID"])
-    drain(sink_change_log(counts, f"{out}/changes", f"{out}/checkpoint", trigger=AVAILABLE_NOW))
+    with small_state(spark):
+        query = sink_change_log(counts, f"{out}/changes", f"{out}/checkpoint", trigger=AVAILABLE_NOW)
+    drain(query)
     return read_batches(spark, f"{out}/changes")
 
 
