@@ -111,7 +111,7 @@ def test_change_log_and_preview(spark):
     assert all(a == (counts[d] if d is not None else 0) for a, d in top)
 
 
-@pytest.mark.parametrize("job", [D.department_counts_change_log])
+@pytest.mark.parametrize("job", [D.department_counts_change_log, D.admission_batch_preview])
 def test_department_counts_keep_a_small_state(spark, scratch, monkeypatch, job):
     """However wide the session's shuffles are, a micro-batch has few state tasks."""
     monkeypatch.setattr(D, "fresh_folder", lambda spark, name: scratch)

@@ -166,8 +166,9 @@ def admission_batch_preview(spark: SparkSession, folder: str, rows: int = 50) ->
     out = fresh_folder(spark, "admission-preview")
     counts = agg.count_non_null(_admission_stream(spark, folder, max_files=1), ["DID"], "DID", "Accumulated")
     order = [F.col("Accumulated").desc(), F.col("DID").asc_nulls_last()]
-    drain(sink_preview(counts, f"{out}/preview", f"{out}/checkpoint", rows=rows, mode=COMPLETE,
-                       order=order, trigger=AVAILABLE_NOW))
+    with small_state(spark):
+        query = sink_preview(counts, f"{out}/preview", f"{out}/checkpoint", rows=rows, mode=COMPLETE, order=order, trigger=AVAILABLE_NOW)
+    drain(query)
     return read_batches(spark, f"{out}/preview")
 
 
