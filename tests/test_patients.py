@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.records import parse_json, to_text
 from tidemark.functions.times import parse_admission_time
 from tidemark.operators.silence import silence_alerts
+from tidemark.operators.visits import final_visits, open_visits
 from tidemark.operators.windows import busiest_windows
 from tidemark.plans import feeds, messages, patients, patients_sql
 from tidemark.plans._common import admissions, timed_admissions
@@ -20,7 +21,7 @@ from tidemark.plans.text_lines import lines
 from tidemark.schemas import ADMISSION
 from tidemark.settings import rocksdb_state
 from tidemark.sources.replay import record_arrivals, replay_arrivals
-from tidemark.streaming.run import AVAILABLE_NOW, drain
+from tidemark.streaming.run import APPEND, AVAILABLE_NOW, drain
 from tidemark.streaming.sinks import read_batches, sink_change_log
 
 FIELDS = ADMISSION.fieldNames()
@@ -149,3 +150,30 @@ def test_visits_left_open(spark, scale):
         cutoffs.append(latest - delay)
     want = sorted((repr(p), *v) for p, open_ones in visits.items() for v in open_ones if v[1] > cutoffs[-1])
     assert sorted((repr(r.NSS), r.visit_start, r.visit_end, r["count"]) for r in patients.visits_left_open(spark, _folder(scale)).collect()) == want
+
+
+def test_visits_end_by_file_within_a_micro_batch(spark, scratch):
+    """Spark's own session windows keep the visits apart that a cut-off parts,
+    though all files come in one micro-batch."""
+    minutes = lambda n: START + dt.timedelta(minutes=n)
+    micros = lambda n: int(minutes(n).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    # Made-up rows: file, cut-off, patient, minute, how many.
+    rows = [
+        (1, None, "a", 0, 2), (1, None, None, 0, 1), (1, None, "b", 0, 1), (1, None, "c", 0, 1), (1, None, "c", 25, 1),
+        (4, 30, "a", 10, 1),  # the visit had ended at the cut-off
+        (4, 30, None, 30, 3), (4, 30, "b", 0, 9),  # late: its cover ends at the cut-off
+        (4, 30, "c", 1, 1),  # still open, as it went on until minute 55
+        (5, 31, "a", 40, 1), (5, 31, None, 300, 1), (5, 31, "d", 271, 1)]
+    placed = spark.createDataFrame(
+        [(seq, None if c is None else micros(c), k, minutes(t), n) for seq, c, k, t, n in rows], "seq long, cutoff_us long, NSS string, event_time timestamp, n long")
+    record_arrivals(placed, f"{scratch}/arrivals", ["seq"], 1)
+    final = final_visits(replay_arrivals(spark, f"{scratch}/arrivals"), "NSS", "event_time", "30 minutes", "30 seconds")
+    assert "session_window" in final._jdf.queryExecution().analyzed().toString()
+    with rocksdb_state(spark):
+        query = sink_change_log(final, f"{scratch}/visits", f"{scratch}/progress", AVAILABLE_NOW, APPEND)
+    drain(query)
+    found = lambda df: {(r.NSS, r.visit_start, r.visit_end, r["count"]) for r in df.collect()}
+    assert found(read_batches(spark, f"{scratch}/visits")) == {
+        ("a", minutes(0), minutes(30), 2), ("a", minutes(10), minutes(70), 2), (None, minutes(0), minutes(30), 1),
+        (None, minutes(30), minutes(60), 3), ("b", minutes(0), minutes(30), 1), ("c", minutes(0), minutes(55), 3)}
+    assert found(open_visits(spark, f"{scratch}/progress", "NSS")) == {(None, minutes(300), minutes(330), 1), ("d", minutes(271), minutes(301), 1)}
