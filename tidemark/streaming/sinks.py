admission_clean_load: shuffle less to write the clean table and to read it

Symptom: The job shuffled far more than it read.
Evidence: Over 3.6 M admissions it wrote 678 MB of shuffle data: 166 MB to find a batch's distinct admissions, 267 MB to bring event days together in files of even size, and 246 MB to merge re-deliveries when the table was read.
Fix: The department's name, wing and floor are joined after the second shuffle instead of going through it. Re-deliveries fall on the same event day, so only days that several batches wrote are merged on reading.
Effect: at 1 GB of input CPU 1136 -> 915 s, shuffle 7.45 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.45 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 6043 -> 5361 s, shuffle 45.26 -> 26.08 GB, spill 6.66 -> 6.84 GB, read 9.79 -> 9.89 GB, longest task 46 -> 51 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1075 -> 954 s, shuffle 7.45 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.45 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 772 -> 604 MB.

@@ -243,6 +243,7 @@ def sink_routes(
     mode: str = APPEND,
     by: str | None = None,
     summary: Callable[[DataFrame], DataFrame] | None = None,
+    details: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Write each batch's rows to several tables, one per route predicate, in
     one pass; a row goes to every route it satisfies.  Read a table with
@@ -251,13 +252,16 @@ def sink_routes(
     With ``by`` the tables are partitioned by that column too; its rows are
     brought together first, in files of even size, however many rows one of
     its values has.  With ``summary``, what it makes of each batch is written
-    instead."""
+    instead.  ``details`` adds columns to the rows once they are together, such
+    as those of a small table, which then needn't be shuffled."""
 
     def split(batch: DataFrame, batch_id: int) -> None:
         chosen = F.array_compact(F.array(*[F.when(predicate, F.lit(name)) for name, predicate in routes.items()]))
         routed = (summary(batch) if summary else batch).withColumn("route", F.explode(chosen))
         if by:
             routed = routed.hint("rebalance", "route", by)
+        if details:
+            routed = details(routed)
         columns = ["route", by] if by else ["route"]
         routed.write.mode("overwrite").partitionBy(*columns).parquet(_per_batch(path, batch_id))
 
@@ -265,11 +269,12 @@ def sink_routes(
     return with_trigger(w, trigger).start()
 
 
-def read_route(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
-    """Rows that :func:`sink_routes` sent to the table ``name``."""
+def read_route(spark: SparkSession, path: str, name: str, schema: StructType, batch: bool = False) -> DataFrame:
+    """Rows that :func:`sink_routes` sent to the table ``name``, with their
+    ``batch_id`` if ``batch``."""
     full = StructType([*schema.fields, StructField("batch_id", LongType()), StructField("route", StringType())])
     rows = spark.read.schema(full).option("basePath", path).parquet(path)
-    return rows.where(F.col("route") == name).drop("batch_id", "route")
+    return rows.where(F.col("route") == name).drop("route", *[] if batch else ["batch_id"])
 
 
 def sink_kafka(
